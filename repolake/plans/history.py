@@ -14,6 +14,7 @@ from repolake.operators.zones import (
     PARTITION_COLUMN, append_analytics, append_history, compact, read_analytics, read_history,
     replace_table,
 )
+from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL
 from repolake.schemas import CURATED_FIELDS
 from repolake.sources.tables import read_repo_snapshots, read_scan_runs
 
@@ -168,3 +169,51 @@ def analytics_replay(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     append_analytics(repeated, lake.analytics)
     replace_table(spark, read_analytics(spark, lake.analytics), "repos", lake.tables)
     return summary.select("run_id", "batch_rows", "copies", "dataset_rows")
+
+
+# DuckDB reference SQL of the history jobs (see repolake.plans.sql_parts).
+BACKFILL_HISTORY_SQL = f"""
+WITH {BACKFILL_CTE_SQL}
+SELECT {CURATED_COLUMNS_SQL} FROM backfill"""
+
+CURATE_BATCH_SQL = f"""
+WITH {BACKFILL_CTE_SQL}
+SELECT {CURATED_COLUMNS_SQL} FROM backfill
+WHERE run_id = (SELECT min(run_id) FROM repo_snapshots)"""
+
+HISTORY_REPLACE_DATES_SQL = f"""
+WITH {BACKFILL_CTE_SQL}
+SELECT {CURATED_COLUMNS_SQL} FROM backfill
+WHERE run_id IN (SELECT max(run_id) FROM backfill GROUP BY processed_at)"""
+
+HISTORY_RANGE_SQL = f"""
+WITH {BACKFILL_CTE_SQL}
+SELECT {CURATED_COLUMNS_SQL} FROM backfill
+WHERE processed_at BETWEEN DATE '2024-03-08' AND DATE '2024-03-14'"""
+
+HISTORY_PREVIEW_SQL = f"""
+WITH {BACKFILL_CTE_SQL}
+SELECT {CURATED_COLUMNS_SQL} FROM backfill
+ORDER BY id NULLS FIRST, processed_at NULLS FIRST, organization NULLS FIRST, name NULLS FIRST,
+         language NULLS FIRST, created_at NULLS FIRST, updated_at NULLS FIRST, size NULLS FIRST,
+         stargazers_count NULLS FIRST, watchers_count NULLS FIRST, forks_count NULLS FIRST,
+         open_issues_count NULLS FIRST, archived NULLS FIRST, disabled NULLS FIRST,
+         visibility NULLS FIRST, language_count NULLS FIRST
+LIMIT 20"""
+
+HISTORY_COUNTS_BY_DATE_SQL = """
+SELECT r.run_date AS processed_at, count(*) AS n_rows
+FROM repo_snapshots s JOIN scan_runs r USING (run_id)
+GROUP BY r.run_date"""
+
+LANGUAGE_FREQUENCY_SQL = """
+SELECT run_id, language, count(*) AS n_rows
+FROM repo_snapshots WHERE language IS NOT NULL
+GROUP BY run_id, language"""
+
+ANALYTICS_REPLAY_SQL = """
+WITH per_run AS (SELECT run_id, count(*) AS batch_rows FROM repo_snapshots GROUP BY run_id)
+SELECT run_id, batch_rows,
+       CAST(row_number() OVER (ORDER BY run_id DESC) AS INTEGER) AS copies,
+       batch_rows * row_number() OVER (ORDER BY run_id DESC) AS dataset_rows
+FROM per_run"""

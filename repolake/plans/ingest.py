@@ -12,6 +12,7 @@ from repolake.operators.pages import (
     SCAN_KEYS, newest_scan_per_org, page_verdicts, raw_snapshot, scan_records,
 )
 from repolake.operators.zones import read_raw_snapshot, write_raw_snapshot
+from repolake.plans.sql_parts import SCAN_RECORDS_CTE_SQL
 from repolake.schemas import RAW_SCHEMA
 from repolake.sources.tables import read_api_pages, read_scan_runs
 
@@ -102,3 +103,44 @@ def org_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("_last.n_records") < 100, "short")
               .otherwise("open"))
     return agg.select(*SCAN_KEYS, "pages", "records", "failed_pages", ended.alias("ended"))
+
+
+# DuckDB reference SQL of the ingest jobs (see repolake.plans.sql_parts).
+INGEST_PAGES_SQL = f"""
+WITH {SCAN_RECORDS_CTE_SQL}
+SELECT * EXCLUDE (run_id, org_login) FROM scan_records
+WHERE run_id = (SELECT max(run_id) FROM api_pages)"""
+
+INGEST_RESUME_SQL = f"""
+WITH day_pages AS (
+    SELECT p.* FROM api_pages p JOIN scan_runs r USING (run_id)
+    WHERE r.run_date = (SELECT max(r2.run_date) FROM api_pages p2 JOIN scan_runs r2 USING (run_id))
+),
+newest AS (SELECT org_login, max(run_id) AS run_id FROM day_pages GROUP BY org_login),
+api_pages AS (SELECT d.* FROM day_pages d JOIN newest USING (org_login, run_id)),
+{SCAN_RECORDS_CTE_SQL}
+SELECT * FROM scan_records"""
+
+VALIDATE_PAGES_SQL = """
+WITH parsed AS (
+    SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+                   THEN CAST(json_array_length(body) AS INTEGER) END AS n_parsed
+    FROM api_pages
+)
+SELECT page_id, run_id, org_login, page,
+       CASE WHEN status = 'failed' THEN 'failed'
+            WHEN n_parsed IS NULL THEN 'bad_json'
+            WHEN n_parsed <> n_records THEN 'count_mismatch'
+            ELSE 'ok' END AS verdict,
+       n_parsed
+FROM parsed"""
+
+ORG_FETCH_COUNTS_SQL = """
+SELECT run_id, org_login, count(*) AS pages,
+       coalesce(sum(n_records) FILTER (WHERE status = 'ok'), 0) AS records,
+       count(*) FILTER (WHERE status = 'failed') AS failed_pages,
+       CASE WHEN arg_max(status, page) = 'failed' THEN 'failed'
+            WHEN arg_max(n_records, page) = 0 THEN 'empty'
+            WHEN arg_max(n_records, page) < 100 THEN 'short'
+            ELSE 'open' END AS ended
+FROM api_pages GROUP BY run_id, org_login"""

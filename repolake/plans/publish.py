@@ -14,6 +14,9 @@ from repolake.operators.zones import (
 )
 from repolake.plans.history import backfill, run_date_of
 from repolake.plans.ingest import ingest_run, newest_landed_run
+from repolake.plans.sql_parts import (
+    BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL, SCAN_RECORDS_CTE_SQL, TYPED_COLUMNS_SQL,
+)
 from repolake.sources.tables import read_api_pages, read_scan_runs
 
 log = logging.getLogger(__name__)
@@ -65,3 +68,23 @@ def full_run(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | None
     else:
         log.warning("run %s: nothing ingested; curate and publish skipped", run_id)
     return read_history(spark, lake.history)
+
+
+# DuckDB reference SQL of the publish jobs (see repolake.plans.sql_parts).
+PUBLISH_HISTORY_SQL = f"""
+WITH {BACKFILL_CTE_SQL}
+SELECT {CURATED_COLUMNS_SQL} FROM backfill"""
+
+FULL_RUN_SQL = f"""
+WITH {BACKFILL_CTE_SQL}, {SCAN_RECORDS_CTE_SQL},
+new_batch AS (
+    SELECT {TYPED_COLUMNS_SQL} FROM scan_records
+    WHERE run_id = (SELECT max(run_id) FROM api_pages)
+)
+SELECT {CURATED_COLUMNS_SQL} FROM backfill
+UNION ALL
+SELECT n.*,
+       CAST(CASE WHEN language IS NULL THEN 0
+                 ELSE count(language) OVER (PARTITION BY language) END AS BIGINT),
+       (SELECT run_date FROM scan_runs WHERE run_id = (SELECT max(run_id) FROM api_pages))
+FROM new_batch n"""
