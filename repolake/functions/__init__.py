@@ -1,11 +1,11 @@
 """Column expressions shared by the jobs; all are Spark built-ins, evaluated in the JVM."""
 
 from repolake.functions.columns import (
-    int32, owner_organization, request_name, utc_timestamp, null_safe_differs,
+    int32, null_safe_differs, owner_organization, request_name, utc_date, utc_timestamp,
 )
 from repolake.functions.json_fields import json_array_length, json_records, typed_raw_fields
 
 __all__ = [
-    "int32", "owner_organization", "request_name", "utc_timestamp", "null_safe_differs",
+    "int32", "utc_date", "owner_organization", "request_name", "utc_timestamp", "null_safe_differs",
     "json_array_length", "json_records", "typed_raw_fields",
 ]

@@ -63,3 +63,9 @@ def request_name(login: Column | str) -> Column:
 def null_safe_differs(a: Column, b: Column) -> Column:
     """True when two values differ, treating two NULLs as equal."""
     return ~a.eqNullSafe(b)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))

@@ -4,9 +4,9 @@ An aggregate joined back onto a wide table (counts per language, the date of
 each run, the end page of each scan) is usually tiny, and broadcasting it
 spares a shuffle of the wide side -- which matters because the wide side is
 skewed (one organization, one language may hold a third of the rows). The size
-is never assumed: at most ``max_rows + 1`` rows are taken; when the table fits,
-it becomes a local relation that Spark broadcasts. When it does not, the
-ordinary shuffle join runs and adaptive execution splits skewed partitions.
+is never assumed: at most ``max_rows + 1`` rows are counted; when the table fits,
+Spark broadcasts it. When it does not, the ordinary shuffle join runs and
+adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -21,15 +21,14 @@ DEFAULT_MAX_BROADCAST_ROWS = 100_000
 def bounded_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else ``df`` itself.
 
-    Computes ``df`` once (it should be an aggregate or a small dimension). Within the
-    bound the rows are materialised into a local relation, so the join reads the
-    aggregate's result instead of recomputing it.
+    ``df`` should be a dimension table or an aggregate. Its size is checked with a
+    bounded count (at most ``max_rows + 1`` rows are produced), then the broadcast
+    hint is added only within the bound. Beyond it the caller's join stays a
+    shuffle join, and adaptive execution splits skewed partitions of the wide side.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    if df.limit(max_rows + 1).count() > max_rows:
         return df
-    spark = df.sparkSession
-    return F.broadcast(spark.createDataFrame(rows, df.schema))
+    return F.broadcast(df)
 
 
 def join_lookup(wide: DataFrame, small: DataFrame, on, how: str = "left",

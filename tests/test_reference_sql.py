@@ -2,7 +2,9 @@
 
 import pytest
 
-from repolake.plans import history, ingest, publish
+from repolake.plans import (
+    catalog, changes, history, identity, ingest, publish, quality, reports, scanlog,
+)
 from tests.compare import assert_same_bag
 
 CASES = {
@@ -24,6 +26,42 @@ CASES = {
 }
 
 
+CASES.update({
+    "validate_raw_rows": (quality.validate_raw_rows, quality.VALIDATE_RAW_ROWS_SQL),
+    "completeness_per_run": (quality.completeness_per_run, quality.COMPLETENESS_PER_RUN_SQL),
+    "duplicate_records": (quality.duplicate_records, quality.DUPLICATE_RECORDS_SQL),
+    "late_rows": (quality.late_rows, quality.LATE_ROWS_SQL),
+    "volume_change_by_org": (quality.volume_change_by_org, quality.VOLUME_CHANGE_BY_ORG_SQL),
+    "freshness_by_org": (quality.freshness_by_org, quality.FRESHNESS_BY_ORG_SQL),
+    "org_summary_latest": (reports.org_summary_latest, reports.ORG_SUMMARY_LATEST_SQL),
+    "language_share_by_org": (reports.language_share_by_org, reports.LANGUAGE_SHARE_BY_ORG_SQL),
+    "language_trend": (reports.language_trend, reports.LANGUAGE_TREND_SQL),
+    "top_starred_per_org": (reports.top_starred_per_org, reports.TOP_STARRED_PER_ORG_SQL),
+    "star_totals_by_org": (reports.star_totals_by_org, reports.STAR_TOTALS_BY_ORG_SQL),
+    "stale_repos": (reports.stale_repos, reports.STALE_REPOS_SQL),
+    "repo_age_by_year": (reports.repo_age_by_year, reports.REPO_AGE_BY_YEAR_SQL),
+    "language_rank_per_org": (reports.language_rank_per_org, reports.LANGUAGE_RANK_PER_ORG_SQL),
+    "stars_by_language": (reports.stars_by_language, reports.STARS_BY_LANGUAGE_SQL),
+    "repo_current_merge": (changes.repo_current_merge, changes.REPO_CURRENT_MERGE_SQL),
+    "repo_versions": (changes.repo_versions, changes.REPO_VERSIONS_SQL),
+    "history_as_of": (changes.history_as_of, changes.HISTORY_AS_OF_SQL),
+    "snapshot_diff": (changes.snapshot_diff, changes.SNAPSHOT_DIFF_SQL),
+    "star_growth": (changes.star_growth, changes.STAR_GROWTH_SQL),
+    "fastest_growing": (changes.fastest_growing, changes.FASTEST_GROWING_SQL),
+    "active_repos_per_run": (changes.active_repos_per_run, changes.ACTIVE_REPOS_PER_RUN_SQL),
+    "new_repos_per_run": (changes.new_repos_per_run, changes.NEW_REPOS_PER_RUN_SQL),
+    "vanished_repos": (changes.vanished_repos, changes.VANISHED_REPOS_SQL),
+    "repo_moves": (changes.repo_moves, changes.REPO_MOVES_SQL),
+    "archived_transitions": (changes.archived_transitions, changes.ARCHIVED_TRANSITIONS_SQL),
+    "request_retry_stats": (scanlog.request_retry_stats, scanlog.REQUEST_RETRY_STATS_SQL),
+    "run_health": (scanlog.run_health, scanlog.RUN_HEALTH_SQL),
+    "scan_list": (catalog.scan_list, catalog.SCAN_LIST_SQL),
+    "catalog_coverage": (catalog.catalog_coverage, catalog.CATALOG_COVERAGE_SQL),
+    "repo_identity_components": (identity.repo_identity_components,
+                                 identity.REPO_IDENTITY_COMPONENTS_SQL),
+})
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, folder):
