@@ -5,6 +5,7 @@ import pytest
 from repolake.plans import (
     catalog, changes, history, identity, ingest, publish, quality, reports, scanlog,
 )
+from repolake.streaming import jobs as streams
 from tests.compare import assert_same_bag
 
 CASES = {
@@ -59,6 +60,13 @@ CASES.update({
     "catalog_coverage": (catalog.catalog_coverage, catalog.CATALOG_COVERAGE_SQL),
     "repo_identity_components": (identity.repo_identity_components,
                                  identity.REPO_IDENTITY_COMPONENTS_SQL),
+    "stream_ingest_pages": (streams.stream_ingest_pages, streams.STREAM_INGEST_PAGES_SQL),
+    "stream_curate_runs": (streams.stream_curate_runs, streams.STREAM_CURATE_RUNS_SQL),
+    "stream_language_counts": (streams.stream_language_counts, streams.STREAM_LANGUAGE_COUNTS_SQL),
+    "stream_first_seen": (streams.stream_first_seen, streams.STREAM_FIRST_SEEN_SQL),
+    "stream_fetch_windows": (streams.stream_fetch_windows, streams.STREAM_FETCH_WINDOWS_SQL),
+    "stream_exhausted_pages": (streams.stream_exhausted_pages, streams.STREAM_EXHAUSTED_PAGES_SQL),
+    "stream_scan_progress": (streams.stream_scan_progress, streams.STREAM_SCAN_PROGRESS_SQL),
 })
 
 
