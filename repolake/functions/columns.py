@@ -22,6 +22,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _canonical_utc(s: Column) -> Column:
+    """True for text shaped exactly ``yyyy-MM-ddTHH:mm:ssZ`` (checked without a regex)."""
+    return ((F.length(s) == 20) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+            & (F.substring(s, 11, 1) == "T") & (F.substring(s, 14, 1) == ":")
+            & (F.substring(s, 17, 1) == ":") & (F.substring(s, 20, 1) == "Z"))
+
+
 def utc_timestamp(c: Column | str) -> Column:
     """Parse ISO-8601 text as an instant, reading text without a zone as UTC.
 
@@ -29,7 +36,8 @@ def utc_timestamp(c: Column | str) -> Column:
     place of ``T`` and a date alone (midnight UTC). Anything else, including the
     empty string and impossible dates, is NULL. The text is rewritten to carry an
     explicit zone before the cast, so the result does not depend on the session
-    time zone.
+    time zone. Text already in the canonical UTC shape -- nearly all of it -- is
+    cast directly; only the rest is matched against the full pattern.
     """
     s = F.trim(_col(c))
     date = F.regexp_extract(s, _ISO_TIMESTAMP, 1)
@@ -42,7 +50,8 @@ def utc_timestamp(c: Column | str) -> Column:
         F.when(sec == "", F.lit(":00")).otherwise(sec),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(s.rlike(_ISO_TIMESTAMP), canonical.try_cast("timestamp"))
+    return (F.when(_canonical_utc(s), s.try_cast("timestamp"))
+             .when(s.rlike(_ISO_TIMESTAMP), canonical.try_cast("timestamp")))
 
 
 def int32(c: Column | str) -> Column:

@@ -36,15 +36,16 @@ def split_raw_rows(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_raw_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Raw rows whose values curation would lose, written to quarantine; good rows go on.
+    """Raw rows whose values curation would lose, written to a quarantine table.
 
-    Returns one row per bad record (repeats kept) with the columns at fault.
+    Returns one row per bad record (repeats kept) with the columns at fault. The
+    good rows are :func:`split_raw_rows`' first result, which curation reads as a
+    DataFrame; they are not copied.
     """
     lake = lake or Lake.fresh(spark, "raw-checks")
-    good, bad = split_raw_rows(read_repo_snapshots(spark, data_dir))
+    _, bad = split_raw_rows(read_repo_snapshots(spark, data_dir))
     quarantine = lake.path("quarantine", "raw_rows")
     bad.write.mode("overwrite").partitionBy("run_id").parquet(quarantine)
-    good.write.mode("overwrite").partitionBy("run_id").parquet(lake.path("raw", "checked"))
     return (spark.read.parquet(quarantine)
                  .select("id", F.col("run_id").cast("bigint"), "fetched_at", "failed_columns"))
 
