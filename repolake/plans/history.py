@@ -107,11 +107,11 @@ def history_preview(spark: SparkSession, data_dir: str, n: int = 20,
     """The first ``n`` history rows ordered by id, processed_at, then every other column.
 
     Ascending, NULLs first: a repeatable preview. Spark takes the top ``n`` per
-    partition and merges them, without sorting the history.
+    partition and merges them, without sorting the history. With a ``lake`` the stored
+    history is previewed; without one, the history that backfilling every stored run
+    gives, computed without writing it.
     """
-    lake = lake or Lake.fresh(spark, "preview")
-    append_history(backfill(spark, data_dir), lake.history)
-    history = read_history(spark, lake.history)
+    history = read_history(spark, lake.history) if lake else backfill(spark, data_dir)
     order = ["id", "processed_at"] + [c for c in CURATED_FIELDS if c not in ("id", "processed_at")]
     return history.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolake.lake import Lake
+from repolake.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
 from repolake.operators.pages import (
-    SCAN_KEYS, newest_scan_per_org, page_verdicts, raw_snapshot, scan_records,
+    SCAN_KEYS, newest_scan_per_org, page_verdicts, raw_snapshot, scan_records, scan_summary,
 )
-from repolake.operators.zones import read_raw_snapshot, write_raw_snapshot
+from repolake.operators.zones import read_raw_snapshot
 from repolake.plans.sql_parts import SCAN_RECORDS_CTE_SQL
 from repolake.schemas import RAW_SCHEMA
 from repolake.sources.tables import read_api_pages, read_scan_runs
@@ -25,22 +26,32 @@ def newest_landed_run(pages: DataFrame):
 
 
 def ingest_run(spark: SparkSession, pages: DataFrame, scan_runs: DataFrame, run_id,
-               raw_path: str) -> tuple[DataFrame, bool]:
+               raw_path: str, max_scans: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Ingest the landed pages of one run into the raw snapshot at ``raw_path``.
 
-    Returns the snapshot as stored and whether this run wrote it. With no records
-    nothing is written and the previous snapshot stays.
+    A per-scan summary (end page and records kept, from array lengths only) is taken
+    first: it reports records per organization, decides whether there is anything
+    to write, and is broadcast to select the kept pages, so the bodies are parsed
+    once, by the write. Returns the snapshot as stored and whether this run wrote
+    it; with no records nothing is written and the previous snapshot stays.
     """
     run_pages = pages.where(F.col("run_id") == F.lit(run_id))
-    records = scan_records(run_pages, scan_runs.where(F.col("run_id") == F.lit(run_id)))
-    wrote = write_raw_snapshot(raw_snapshot(records), raw_path)
-    if wrote:
-        per_org = records.groupBy("org_login").agg(F.count(F.lit(1)).alias("n"))
-        for row in per_org.limit(10_000).collect():
-            log.info("run %s: %s records from %s", run_id, row["n"], row["org_login"])
-        return read_raw_snapshot(spark, raw_path), True
-    log.warning("run %s landed no records; the raw snapshot is left as it was", run_id)
-    return spark.createDataFrame([], RAW_SCHEMA), False
+    limits = scan_runs.where(F.col("run_id") == F.lit(run_id))
+    summary = scan_summary(run_pages, limits)
+    scans = summary.limit(max_scans + 1).collect()
+    if len(scans) > max_scans:
+        ends = summary
+        total = summary.agg(F.sum("records")).first()[0] or 0
+    else:
+        for row in scans:
+            log.info("run %s: %s records from %s", run_id, row["records"], row["org_login"])
+        ends = F.broadcast(spark.createDataFrame(scans, summary.schema))
+        total = sum(row["records"] or 0 for row in scans)
+    if total == 0:
+        log.warning("run %s landed no records; the raw snapshot is left as it was", run_id)
+        return spark.createDataFrame([], RAW_SCHEMA), False
+    raw_snapshot(scan_records(run_pages, ends=ends)).write.mode("overwrite").parquet(raw_path)
+    return read_raw_snapshot(spark, raw_path), True
 
 
 def ingest_pages(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | None = None) -> DataFrame:
