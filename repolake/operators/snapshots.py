@@ -43,6 +43,17 @@ def observe(snapshots: DataFrame) -> DataFrame:
     return dedupe(snapshots).select(*typed_columns(), "run_id", "org_login", "fetched_at")
 
 
+def observe_by_id(snapshots: DataFrame) -> DataFrame:
+    """Typed observations hash-partitioned by ``id``.
+
+    Partitioning by ``id`` alone satisfies both the deduplication (by run_id and id)
+    and any later window or aggregate by ``id``, so queries that follow one
+    repository across runs shuffle the records once instead of twice. ``id`` holds
+    at most one observation per run, so no partition is hot.
+    """
+    return observe(snapshots.repartition("id"))
+
+
 def typed_records(snapshots: DataFrame) -> DataFrame:
     """Every stored record (repeats kept), typed as curation types it."""
     return snapshots.select(*typed_columns(), "run_id", "org_login", "fetched_at")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repolake.functions.columns import null_safe_differs
 from repolake.lake import Lake
 from repolake.operators.lookup import bounded_lookup
-from repolake.operators.snapshots import latest_run_id, observe, only_run
+from repolake.operators.snapshots import latest_run_id, observe, observe_by_id, only_run
 from repolake.plans.sql_parts import OBSERVATIONS_CTE_SQL
 from repolake.sources.tables import read_repo_snapshots, read_scan_runs
 
@@ -77,14 +77,14 @@ def repo_current_merge(spark: SparkSession, data_dir: str, lake: Lake | None = N
     """
     lake = lake or Lake.fresh(spark, "current")
     target = lake.path("tables", "repo_current")
-    current_state(observe(read_repo_snapshots(spark, data_dir))).write.mode("overwrite").parquet(target)
+    current_state(observe_by_id(read_repo_snapshots(spark, data_dir))).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
 def repo_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of each repository: stretches of unchanged organization, name, language,
     visibility and archived flag, walking its observations by run."""
-    obs = observe(read_repo_snapshots(spark, data_dir))
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir))
     w = _by_run("id")
     changed = F.lit(False)
     for c in TRACKED_ATTRIBUTES:
@@ -105,7 +105,7 @@ def history_as_of(spark: SparkSession, data_dir: str, as_of: dt.date | str = "20
     runs = (read_scan_runs(spark, data_dir)
             .where(F.col("run_date") <= F.lit(str(as_of)).cast("date")).select("run_id"))
     run_ids = [r[0] for r in bounded_lookup(runs).collect()]
-    obs = observe(read_repo_snapshots(spark, data_dir).where(F.col("run_id").isin(run_ids)))
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir).where(F.col("run_id").isin(run_ids)))
     latest = F.max_by(F.struct("organization", "name", "language", "stargazers_count",
                                "archived", "visibility", "run_id"), "run_id")
     return (obs.groupBy("id").agg(latest.alias("_v"))
@@ -128,8 +128,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str, run_a=None, run_b=None) ->
     snapshots = read_repo_snapshots(spark, data_dir)
     if run_a is None or run_b is None:
         run_a, run_b = _two_newest_runs(snapshots)
-    a = observe(only_run(snapshots, run_a)).select("id", *[F.col(c).alias(f"a_{c}") for c in DIFF_COLUMNS])
-    b = observe(only_run(snapshots, run_b)).select("id", *[F.col(c).alias(f"b_{c}") for c in DIFF_COLUMNS])
+    a = observe_by_id(only_run(snapshots, run_a)).select("id", *[F.col(c).alias(f"a_{c}") for c in DIFF_COLUMNS])
+    b = observe_by_id(only_run(snapshots, run_b)).select("id", *[F.col(c).alias(f"b_{c}") for c in DIFF_COLUMNS])
     a = a.withColumn("_in_a", F.lit(True))
     b = b.withColumn("_in_b", F.lit(True))
     joined = a.join(b, on="id", how="full_outer")
@@ -148,7 +148,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str, run_a=None, run_b=None) ->
 
 def star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository: stars at its first and last observation, the gain, and runs seen."""
-    obs = observe(read_repo_snapshots(spark, data_dir))
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir))
     return _star_growth(obs)
 
 
@@ -165,7 +165,7 @@ def _star_growth(obs: DataFrame) -> DataFrame:
 
 def fastest_growing(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` repositories with the largest star gain, with their latest owner and name."""
-    obs = observe(read_repo_snapshots(spark, data_dir))
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir))
     first = F.min_by(F.struct("stargazers_count"), "run_id")
     last = F.max_by(F.struct("stargazers_count", "organization", "name"), "run_id")
     per_id = (obs.groupBy("id").agg(first.alias("_f"), last.alias("_l"))
@@ -180,7 +180,7 @@ def fastest_growing(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
 
 def active_repos_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and organization: observations, and those updated since the id's previous one."""
-    obs = observe(read_repo_snapshots(spark, data_dir))
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir))
     prev = F.lag("updated_at").over(_by_run("id"))
     active = F.coalesce(F.col("updated_at") > prev, F.lit(False))
     return (obs.withColumn("_active", active)
@@ -191,7 +191,7 @@ def active_repos_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_repos_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and organization (of the first observation): ids seen for the first time."""
-    obs = observe(read_repo_snapshots(spark, data_dir))
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir))
     first = obs.groupBy("id").agg(F.min_by(F.struct("run_id", "organization"), "run_id").alias("_f"))
     return (first.groupBy(F.col("_f.run_id").alias("run_id"), F.col("_f.organization").alias("organization"))
                  .agg(F.count(F.lit(1)).alias("new_repos")))
@@ -202,7 +202,7 @@ def vanished_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_repo_snapshots(spark, data_dir)
     newest = latest_run_id(snapshots)
     last = F.max_by(F.struct("run_id", "organization", "name"), "run_id")
-    per_id = observe(snapshots).groupBy("id").agg(last.alias("_l"))
+    per_id = observe_by_id(snapshots).groupBy("id").agg(last.alias("_l"))
     return (per_id.where(F.col("_l.run_id") < F.lit(newest))
                   .select("id", F.col("_l.run_id").alias("last_run_id"),
                           F.col("_l.organization").alias("organization"),
@@ -211,7 +211,7 @@ def vanished_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renames and transfers between consecutive observations of a repository."""
-    obs = observe(read_repo_snapshots(spark, data_dir))
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir))
     w = _by_run("id")
     moved = (obs.select("id", "run_id",
                         F.lag("organization").over(w).alias("old_organization"),
@@ -230,7 +230,7 @@ def repo_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and unarchive events: archived flag changes between consecutive non-NULL values."""
-    obs = observe(read_repo_snapshots(spark, data_dir)).where(F.col("archived").isNotNull())
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir)).where(F.col("archived").isNotNull())
     prev = F.lag("archived").over(_by_run("id"))
     return (obs.select("id", "run_id", F.col("archived").alias("to_archived"), prev.alias("_prev"))
                .where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("to_archived")))

@@ -16,7 +16,7 @@ from repolake.operators.features import (
 )
 from repolake.lake import ensure_checkpoint_dir
 from repolake.operators.lookup import bounded_lookup
-from repolake.operators.snapshots import latest_run_id, observe
+from repolake.operators.snapshots import latest_run_id, observe, observe_by_id
 from repolake.sources.tables import read_repo_snapshots, read_scan_runs
 
 # Scale of the median absolute deviation that makes it estimate a normal standard deviation.
@@ -50,7 +50,7 @@ def flag_star_anomalies(changes: DataFrame, threshold: float = 5.0, min_change:
 def star_anomaly_flags(spark: SparkSession, data_dir: str, threshold: float = 5.0,
                        min_change: int = 10) -> DataFrame:
     """Run-to-run star changes that are abnormal for their repository."""
-    obs = observe(read_repo_snapshots(spark, data_dir))
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir))
     return flag_star_anomalies(star_changes(obs), threshold, min_change)
 
 
@@ -114,7 +114,7 @@ def language_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpointed once, so fitting and scoring do not recompute it.
     """
     ensure_checkpoint_dir(spark)
-    obs = observe(read_repo_snapshots(spark, data_dir))
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir))
     latest = (obs.groupBy("id").agg(F.max_by(F.struct("organization", "name", "language"), "run_id")
                                      .alias("_l"))
                  .select("id", "_l.organization", "_l.name", "_l.language")
@@ -163,7 +163,7 @@ def archive_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     snapshots = read_repo_snapshots(spark, data_dir)
     newest = latest_run_id(snapshots)
-    obs = observe(snapshots)
+    obs = observe_by_id(snapshots)
     starts = bounded_lookup(read_scan_runs(spark, data_dir).select("run_id", "started_at"))
     columns = ["id", "run_id", "organization", "name", "label", *ACTIVITY_FEATURES]
     examples = archive_examples(obs, starts).select(*columns).checkpoint(eager=True)

@@ -107,3 +107,12 @@ def test_empty_batch_keeps_raw_snapshot(spark):
     assert write_raw_snapshot(_raw(spark, [1, 2]), lake.raw)
     assert not write_raw_snapshot(_raw(spark, []), lake.raw)
     assert read_raw_snapshot(spark, lake.raw).count() == 2
+
+
+def test_replace_dates_history_is_idempotent(spark, sf0001):
+    from repolake.plans.history import HISTORY_REPLACE_DATES_SQL, history_replace_dates
+    from tests.compare import assert_same_bag
+    lake = _lake(spark)
+    history_replace_dates(spark, sf0001, lake=lake)
+    again = history_replace_dates(spark, sf0001, lake=lake)
+    assert_same_bag(again, sf0001, HISTORY_REPLACE_DATES_SQL)
