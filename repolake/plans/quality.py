@@ -11,7 +11,7 @@ from repolake.functions.columns import int32, utc_timestamp
 from repolake.lake import Lake
 from repolake.operators.curate import STANDARD_FIELDS
 from repolake.operators.lookup import bounded_lookup
-from repolake.operators.snapshots import typed_records
+from repolake.operators.snapshots import dedupe, typed_records
 from repolake.plans.sql_parts import TYPED_COLUMNS_SQL, utc_timestamp_sql
 from repolake.schemas import CURATED_INT_FIELDS, SNAPSHOT_FIELDS
 from repolake.sources.tables import read_api_pages, read_repo_snapshots, read_scan_runs
@@ -66,6 +66,15 @@ def completeness_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
                           (F.col("_c.nulls") / F.col("_n")).alias("null_share"))
 
 
+def dedupe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored run reduced to one record per repository: the latest fetched.
+
+    Page-shift repeats (same id, later fetch) and exact repeats are dropped; all 17
+    stored columns are kept as stored.
+    """
+    return dedupe(read_repo_snapshots(spark, data_dir))
+
+
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (run, id) stored more than once: rows, exact copies beyond the first, fetch span.
 
@@ -164,6 +173,10 @@ u AS (UNPIVOT (SELECT run_id,
       ON COLUMNS(* EXCLUDE (run_id)) INTO NAME column_name VALUE is_null)
 SELECT run_id, column_name, avg(is_null) AS null_share FROM u GROUP BY run_id, column_name"""
 
+DEDUPE_SNAPSHOT_SQL = """
+SELECT * FROM repo_snapshots
+QUALIFY row_number() OVER (PARTITION BY run_id, id ORDER BY fetched_at DESC) = 1"""
+
 DUPLICATE_RECORDS_SQL = """
 WITH g AS (SELECT *, count(*) AS copies FROM repo_snapshots GROUP BY ALL)
 SELECT run_id, id, sum(copies)::BIGINT AS n_rows, sum(copies - 1)::BIGINT AS n_exact,

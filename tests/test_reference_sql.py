@@ -30,6 +30,7 @@ CASES = {
 CASES.update({
     "validate_raw_rows": (quality.validate_raw_rows, quality.VALIDATE_RAW_ROWS_SQL),
     "completeness_per_run": (quality.completeness_per_run, quality.COMPLETENESS_PER_RUN_SQL),
+    "dedupe_snapshot": (quality.dedupe_snapshot, quality.DEDUPE_SNAPSHOT_SQL),
     "duplicate_records": (quality.duplicate_records, quality.DUPLICATE_RECORDS_SQL),
     "late_rows": (quality.late_rows, quality.LATE_ROWS_SQL),
     "volume_change_by_org": (quality.volume_change_by_org, quality.VOLUME_CHANGE_BY_ORG_SQL),
