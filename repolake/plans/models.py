@@ -58,8 +58,9 @@ def cluster_language_mix(obs: DataFrame, k: int = 4, top_languages: int = 12, se
     """K-means clusters of organizations by the shares of their repositories' languages.
 
     Features are the shares of the ``top_languages`` most common languages, of all other
-    languages and of no language. Returns organization, cluster, repositories and the
-    organization's dominant language.
+    languages and of no language. Spark ML fits the centers; organizations are assigned
+    to the nearest center by a plain column expression. Returns organization, cluster,
+    repositories and the organization's dominant language.
     """
     top = [r[0] for r in (obs.where(F.col("language").isNotNull()).groupBy("language").count()
                           .orderBy(F.col("count").desc(), F.col("language")).limit(top_languages)
@@ -75,9 +76,19 @@ def cluster_language_mix(obs: DataFrame, k: int = 4, top_languages: int = 12, se
     dominant = F.element_at(F.array(*[F.lit(x) for x in labels]),
                             (F.array_position(F.array(*[F.col(c) for c in shares]),
                                               F.greatest(*[F.col(c) for c in shares]))).cast("int"))
-    return (model.transform(assembled)
-                 .select("organization", F.col("cluster").cast("int"), F.col("repos").cast("bigint"),
-                         dominant.alias("dominant_language")))
+    return (mix.withColumn("cluster", nearest_center(model.clusterCenters(), shares))
+               .select("organization", F.col("cluster").cast("int"), F.col("repos").cast("bigint"),
+                       dominant.alias("dominant_language")))
+
+
+def nearest_center(centers, columns) -> F.Column:
+    """Index of the nearest center (squared Euclidean distance), as a column expression."""
+    distances = [sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(columns, center)), F.lit(0.0))
+                 for center in centers]
+    if len(distances) == 1:
+        return F.lit(0)
+    nearest = F.least(*distances)
+    return F.array_position(F.array(*distances), nearest) - 1
 
 
 def org_language_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
@@ -145,12 +156,20 @@ def fit_archive_model(examples: DataFrame, reg: float = 0.01):
 
 
 def score_archive(fitted, rows: DataFrame) -> DataFrame:
-    """Add ``score``, the predicted chance of being archived later."""
+    """Add ``score``, the predicted chance of being archived later.
+
+    The fitted scaler and coefficients are folded into one column expression,
+    sigmoid(b + sum(w_i / std_i * x_i)), so scoring is plain built-in arithmetic in
+    generated code rather than a model UDF.
+    """
     scaler, model = fitted
-    assembled = VectorAssembler(inputCols=ACTIVITY_FEATURES, outputCol="raw").transform(rows)
-    scored = model.transform(scaler.transform(assembled))
-    return scored.withColumn("score", vector_to_array("probability")[1]).drop(
-        "raw", "features", "rawPrediction", "probability", "prediction")
+    weights = model.coefficients.toArray()
+    stds = scaler.std.toArray()
+    z = F.lit(float(model.intercept))
+    for name, w, sd in zip(ACTIVITY_FEATURES, weights, stds):
+        if sd > 0:
+            z = z + F.lit(float(w / sd)) * F.col(name)
+    return rows.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
 
 
 def archive_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
