@@ -50,6 +50,14 @@ def append_history(batch: DataFrame, path: str, mode: str = "append") -> None:
         raise ValueError(f"unknown mode {mode!r}")
 
 
+def union_batches(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """History plus a batch, matched by column name; repeats are kept and a missing column
+    is an error (an INT column from an older batch widens to the declared type)."""
+    def typed(df):
+        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CURATED_SCHEMA.fields])
+    return typed(history).unionByName(typed(batch), allowMissingColumns=False)
+
+
 def read_history(spark: SparkSession, path: str, date_from=None, date_to=None) -> DataFrame:
     """The curated history, optionally only dates in ``[date_from, date_to]``.
 

@@ -116,3 +116,12 @@ def test_replace_dates_history_is_idempotent(spark, sf0001):
     history_replace_dates(spark, sf0001, lake=lake)
     again = history_replace_dates(spark, sf0001, lake=lake)
     assert_same_bag(again, sf0001, HISTORY_REPLACE_DATES_SQL)
+
+
+def test_union_of_batches_keeps_repeats_and_rejects_missing_columns(spark):
+    a = curate(_raw(spark, [1, 2]), "2024-01-01")
+    b = curate(_raw(spark, [2, 3]), "2024-01-02")
+    from repolake.operators.zones import union_batches
+    assert sorted(r.id for r in union_batches(a, b).collect()) == [1, 2, 2, 3]
+    with pytest.raises(Exception):
+        union_batches(a, b.drop("language_count")).collect()
