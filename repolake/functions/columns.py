@@ -65,8 +65,9 @@ def owner_organization(full_name: Column | str) -> Column:
 
 
 def request_name(login: Column | str) -> Column:
-    """Organization name as the listing accepts it: trimmed and lower-cased."""
-    return F.lower(F.trim(_col(login)))
+    """Organization name as the listing accepts it: white space (blanks, tabs, line breaks)
+    stripped from both ends, lower-cased."""
+    return F.lower(F.regexp_replace(_col(login), r"^\s+|\s+$", ""))
 
 
 def null_safe_differs(a: Column, b: Column) -> Column:

@@ -32,14 +32,14 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB reference SQL of the catalog queries.
-SCAN_LIST_SQL = """
-SELECT org_id, lower(trim(login)) AS request_name,
+SCAN_LIST_SQL = r"""
+SELECT org_id, lower(regexp_replace(login, '^\s+|\s+$', '', 'g')) AS request_name,
        CAST(row_number() OVER (ORDER BY org_id) AS INTEGER) AS position
 FROM tracked_orgs"""
 
-CATALOG_COVERAGE_SQL = """
-WITH t AS (SELECT DISTINCT lower(trim(login)) AS name FROM tracked_orgs),
-d AS (SELECT DISTINCT lower(trim(org_login)) AS name FROM repo_snapshots)
+CATALOG_COVERAGE_SQL = r"""
+WITH t AS (SELECT DISTINCT lower(regexp_replace(login, '^\s+|\s+$', '', 'g')) AS name FROM tracked_orgs),
+d AS (SELECT DISTINCT lower(regexp_replace(org_login, '^\s+|\s+$', '', 'g')) AS name FROM repo_snapshots)
 SELECT name, 'no_data' AS status FROM t WHERE name NOT IN (SELECT name FROM d)
 UNION ALL
 SELECT name, 'not_tracked' AS status FROM d WHERE name NOT IN (SELECT name FROM t)"""
