@@ -1,9 +1,11 @@
 """Streaming jobs: the lake's tables read as streams of arriving files.
 
-Each job reads a table folder as a file stream, processes everything available
-through an exactly-once sink (see :mod:`repolake.streaming.sinks`) and returns
-the sink's current content. Run again with the same lake, a job resumes from its
-checkpoint and only processes files that arrived since.
+Each job reads a table folder as a file stream through an exactly-once sink (see
+:mod:`repolake.streaming.sinks`) and returns the sink's current content. By default
+it processes everything available and stops; run again with the same lake, it
+resumes from its checkpoint and only processes files that arrived since. With
+``processing_time`` (such as ``"1 minute"``) the query keeps running on that
+trigger; find it in ``spark.streams.active`` to stop it.
 """
 
 from __future__ import annotations
@@ -14,15 +16,15 @@ from pyspark.sql import types as T
 
 from repolake.lake import Lake
 from repolake.operators.curate import curate_runs
-from repolake.operators.zones import append_history, read_history
+from repolake.operators.zones import append_history
 from repolake.operators.pages import page_verdicts, scan_records
 from repolake.plans.scanlog import page_outcomes
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL, SCAN_RECORDS_CTE_SQL
 from repolake.schemas import (
-    PAGE_SCHEMA, RAW_SCHEMA, REQUEST_ATTEMPT_SCHEMA, SNAPSHOT_SCHEMA,
+    CURATED_FIELDS, CURATED_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA, REQUEST_ATTEMPT_SCHEMA, SNAPSHOT_SCHEMA,
 )
 from repolake.sources.tables import read_api_pages, read_scan_runs
-from repolake.streaming.sinks import KeyedRefresh, UpsertLog, run_to_end
+from repolake.streaming.sinks import KeyedRefresh, UpsertLog, read_or_empty, run_to_end
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -45,7 +47,8 @@ INGESTED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str, lake: Lake | None = None,
-                        files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int | None = None,
+                        processing_time: str | None = None) -> DataFrame:
     """Raw records of every landed run, kept by the scanner's paging rules, as pages arrive.
 
     Each micro-batch lands its pages, quarantines pages that are not valid arrays,
@@ -65,12 +68,14 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, lake: Lake | None =
         sink.write(batch, batch_id)
 
     run_to_end(stream_table(spark, data_dir, "api_pages", PAGE_SCHEMA, files_per_trigger),
-               each, lake.path("checkpoints", "stream_ingest_pages"))
+               each, lake.path("checkpoints", "stream_ingest_pages"),
+               processing_time=processing_time)
     return sink.read(spark)
 
 
 def stream_curate_runs(spark: SparkSession, data_dir: str, lake: Lake | None = None,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                       files_per_trigger: int | None = None,
+                        processing_time: str | None = None) -> DataFrame:
     """The curated history, kept current while stored records stream in.
 
     Each micro-batch lands its records, then re-curates every run it touched from
@@ -94,26 +99,34 @@ def stream_curate_runs(spark: SparkSession, data_dir: str, lake: Lake | None = N
         append_history(curate_runs(landed, dates), lake.history, mode="replace_dates")
 
     run_to_end(stream_table(spark, data_dir, "repo_snapshots", SNAPSHOT_SCHEMA, files_per_trigger),
-               each, lake.path("checkpoints", "stream_curate_runs"))
-    return read_history(spark, lake.history)
+               each, lake.path("checkpoints", "stream_curate_runs"),
+               processing_time=processing_time)
+    return read_or_empty(spark, CURATED_SCHEMA, lake.history).select(*CURATED_FIELDS)
+
+
+LANGUAGE_COUNT_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("language", T.StringType()),
+    T.StructField("n_rows", T.LongType())])
 
 
 def stream_language_counts(spark: SparkSession, data_dir: str, lake: Lake | None = None,
-                           files_per_trigger: int | None = None) -> DataFrame:
+                           files_per_trigger: int | None = None,
+                        processing_time: str | None = None) -> DataFrame:
     """Running per-run language counts, a streaming aggregation in update mode."""
     lake = _lake(spark, lake, "stream-languages")
-    schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("language", T.StringType()),
-                           T.StructField("n_rows", T.LongType())])
-    sink = UpsertLog(lake.path("stream", "language_counts"), ["run_id", "language"], schema)
+    sink = UpsertLog(lake.path("stream", "language_counts"), ["run_id", "language"],
+                     LANGUAGE_COUNT_SCHEMA)
     counts = (stream_table(spark, data_dir, "repo_snapshots", SNAPSHOT_SCHEMA, files_per_trigger)
               .where(F.col("language").isNotNull())
               .groupBy("run_id", "language").agg(F.count(F.lit(1)).alias("n_rows")))
-    run_to_end(counts, sink.write, lake.path("checkpoints", "stream_language_counts"), "update")
+    run_to_end(counts, sink.write, lake.path("checkpoints", "stream_language_counts"), "update",
+               processing_time=processing_time)
     return sink.read(spark)
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str, lake: Lake | None = None,
-                      files_per_trigger: int | None = None) -> DataFrame:
+                      files_per_trigger: int | None = None,
+                        processing_time: str | None = None) -> DataFrame:
     """First fetch and number of copies of each repository in each run, deduplicated as rows arrive."""
     lake = _lake(spark, lake, "stream-first-seen")
     schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("id", T.LongType()),
@@ -123,13 +136,14 @@ def stream_first_seen(spark: SparkSession, data_dir: str, lake: Lake | None = No
     firsts = (stream_table(spark, data_dir, "repo_snapshots", SNAPSHOT_SCHEMA, files_per_trigger)
               .groupBy("run_id", "id").agg(F.min("fetched_at").alias("first_fetched_at"),
                                            F.count(F.lit(1)).alias("copies")))
-    run_to_end(firsts, sink.write, lake.path("checkpoints", "stream_first_seen"), "update")
+    run_to_end(firsts, sink.write, lake.path("checkpoints", "stream_first_seen"), "update",
+               processing_time=processing_time)
     return sink.read(spark)
 
 
 def stream_fetch_windows(spark: SparkSession, data_dir: str, lake: Lake | None = None,
                          files_per_trigger: int | None = None, window: str = "10 minutes",
-                         lateness: str | None = None) -> DataFrame:
+                         lateness: str | None = None, processing_time: str | None = None) -> DataFrame:
     """Records fetched per organization in event-time windows aligned to UTC.
 
     With no ``lateness`` bound every late record still updates its window; a bound
@@ -146,7 +160,8 @@ def stream_fetch_windows(spark: SparkSession, data_dir: str, lake: Lake | None =
     counts = (rows.groupBy("org_login", F.window("fetched_at", window).alias("w"))
                   .agg(F.count(F.lit(1)).alias("records"))
                   .select("org_login", F.col("w.start").alias("window_start"), "records"))
-    run_to_end(counts, sink.write, lake.path("checkpoints", "stream_fetch_windows"), "update")
+    run_to_end(counts, sink.write, lake.path("checkpoints", "stream_fetch_windows"), "update",
+               processing_time=processing_time)
     return sink.read(spark)
 
 
@@ -170,7 +185,8 @@ def _exhausted(tries: DataFrame) -> DataFrame:
 
 
 def stream_exhausted_pages(spark: SparkSession, data_dir: str, lake: Lake | None = None,
-                           files_per_trigger: int | None = None) -> DataFrame:
+                           files_per_trigger: int | None = None,
+                        processing_time: str | None = None) -> DataFrame:
     """Alerts for pages whose tries were all used up, from the request log stream.
 
     Log lines are landed per run; each batch re-derives the pages of the
@@ -181,7 +197,8 @@ def stream_exhausted_pages(spark: SparkSession, data_dir: str, lake: Lake | None
                         _exhausted)
     run_to_end(stream_table(spark, data_dir, "request_attempts", REQUEST_ATTEMPT_SCHEMA,
                             files_per_trigger),
-               sink.write, lake.path("checkpoints", "stream_exhausted_pages"))
+               sink.write, lake.path("checkpoints", "stream_exhausted_pages"),
+               processing_time=processing_time)
     return sink.read(spark)
 
 
@@ -208,7 +225,8 @@ def _progress(finished: DataFrame, landed_runs: DataFrame):
 
 
 def stream_scan_progress(spark: SparkSession, data_dir: str, lake: Lake | None = None,
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None,
+                        processing_time: str | None = None) -> DataFrame:
     """Live state of each organization's scan from the request log: pages done, last page,
     and ``failed`` (a page ran out of tries), ``done`` (a short page landed, or the run
     landed no pages here) or ``open``."""
@@ -221,7 +239,8 @@ def stream_scan_progress(spark: SparkSession, data_dir: str, lake: Lake | None =
                         _progress(finished, landed_runs))
     run_to_end(stream_table(spark, data_dir, "request_attempts", REQUEST_ATTEMPT_SCHEMA,
                             files_per_trigger),
-               sink.write, lake.path("checkpoints", "stream_scan_progress"))
+               sink.write, lake.path("checkpoints", "stream_scan_progress"),
+               processing_time=processing_time)
     return sink.read(spark)
 
 

@@ -44,7 +44,7 @@ class UpsertLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        log = spark.read.schema(full).parquet(self.root)
+        log = read_or_empty(spark, full, self.root)
         others = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = F.max_by(F.struct(*others), BATCH)
         return (log.groupBy(*self.keys).agg(latest.alias("_v"))
@@ -95,22 +95,47 @@ class KeyedRefresh:
         key_types = {f.name: f for f in self.output_schema.fields}
         version_schema = T.StructType([key_types[k] for k in self.keys]
                                       + [T.StructField(BATCH, T.LongType())])
-        versions = spark.read.schema(version_schema).parquet(f"{self.root}/versions")
+        versions = read_or_empty(spark, version_schema, f"{self.root}/versions")
         current = versions.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
         full = T.StructType(self.output_schema.fields + [T.StructField(BATCH, T.LongType())])
-        results = spark.read.schema(full).parquet(f"{self.root}/results")
+        results = read_or_empty(spark, full, f"{self.root}/results")
         return (results.join(current, on=[*self.keys, BATCH], how="left_semi")
                        .select(*[f.name for f in self.output_schema.fields]))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (as Spark's Hadoop configuration sees it)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``; an empty frame before anything was written."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "append", name: str | None = None) -> None:
-    """Process everything available now through ``sink``, then stop."""
+               output_mode: str = "append", name: str | None = None,
+               processing_time: str | None = None):
+    """Run ``stream`` through ``sink``.
+
+    Without ``processing_time``, everything available now is processed and the query
+    stops (a catch-up run; call again to pick up new files). With it (for example
+    ``"1 minute"``), the query keeps running on that trigger and is returned; stop it
+    with ``query.stop()``.
+    """
     writer = (stream.writeStream.foreachBatch(sink).outputMode(output_mode)
-                    .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+                    .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None

@@ -11,6 +11,7 @@ import pytest
 from repolake.lake import Lake
 from repolake.plans import history
 from repolake.streaming import jobs
+from repolake.streaming.sinks import UpsertLog
 from tests.compare import assert_same_bag
 
 
@@ -67,3 +68,22 @@ def test_resume_from_checkpoint(spark, sf0001, table, job, sql, key, parts):
     assert_same_bag(resumed, sf0001, sql)
     again = job(spark, folder, lake=lake, files_per_trigger=1)
     assert_same_bag(again, sf0001, sql)
+
+
+def test_continuous_trigger_keeps_running_and_picks_up_new_files(spark, sf0001):
+    folder, paths = _split(sf0001, "repo_snapshots", 2, _by_position(2))
+    lake = Lake(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    pq.write_table(paths[0][1], paths[0][0])
+    before = {q.id for q in spark.streams.active}
+    jobs.stream_language_counts(spark, folder, lake=lake, processing_time="1 second")
+    started = [q for q in spark.streams.active if q.id not in before]
+    try:
+        assert len(started) == 1
+        pq.write_table(paths[1][1], paths[1][0])
+        started[0].processAllAvailable()
+        result = UpsertLog(lake.path("stream", "language_counts"), ["run_id", "language"],
+                                jobs.LANGUAGE_COUNT_SCHEMA).read(spark)
+        assert_same_bag(result, sf0001, history.LANGUAGE_FREQUENCY_SQL)
+    finally:
+        for q in started:
+            q.stop()
