@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repolake.schemas import CURATED_FIELDS, CURATED_SCHEMA, RAW_SCHEMA
 
@@ -93,14 +94,61 @@ def compact(history: DataFrame, target: str, files_per_date: int = 1) -> None:
            .parquet(target))
 
 
-def append_analytics(history: DataFrame, path: str) -> None:
-    """Append the whole curated history to the analytics dataset, partitioned by date."""
-    history.select(*CURATED_FIELDS).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+PUBLISH_COLUMN = "publish"
 
 
-def read_analytics(spark: SparkSession, path: str) -> DataFrame:
-    """Every row appended to the analytics dataset."""
-    return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_FIELDS)
+def _publish_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the publish folders (``publish=<n>``) under ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    numbers = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{PUBLISH_COLUMN}="):
+            numbers.append(int(name.split("=", 1)[1]))
+    return sorted(numbers)
+
+
+def append_analytics(history: DataFrame, path: str) -> int:
+    """Append the whole curated history to the analytics dataset; returns the publish number.
+
+    Each publish lands in its own folder ``publish=<n>``, partitioned by ``processed_at``
+    inside. Earlier publishes are never touched, and a failed append leaves no
+    committed files, so every publish number names a fixed set of rows.
+    """
+    spark = history.sparkSession
+    number = (_publish_numbers(spark, path) or [0])[-1] + 1
+    (history.select(*CURATED_FIELDS).write.mode("errorifexists")
+            .partitionBy(PARTITION_COLUMN).parquet(f"{path}/{PUBLISH_COLUMN}={number}"))
+    return number
+
+
+def read_analytics(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """Every row appended to the analytics dataset, or only publishes up to ``upto``."""
+    schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(PUBLISH_COLUMN, T.IntegerType())])
+    df = spark.read.schema(schema).parquet(path)
+    if upto is not None:
+        df = df.where(F.col(PUBLISH_COLUMN) <= F.lit(int(upto)))
+    return df.select(*CURATED_FIELDS)
+
+
+def publish_view(spark: SparkSession, path: str, table: str, upto: int) -> DataFrame:
+    """Drop and recreate ``table`` as the analytics dataset up to publish ``upto``, copying nothing.
+
+    The table is a view over the immutable publish folders, so replacing it is a
+    catalog operation however large the dataset; later or failed appends never
+    change what it shows.
+    """
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"`{c}`" for c in CURATED_FIELDS)
+    location = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{location}` "
+              f"WHERE {PUBLISH_COLUMN} <= {int(upto)}")
+    return spark.table(table)
 
 
 def replace_table(spark: SparkSession, dataset: DataFrame, table: str, versions_dir: str) -> DataFrame:

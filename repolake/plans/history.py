@@ -11,8 +11,7 @@ from repolake.lake import Lake
 from repolake.operators.curate import curate, curate_runs
 from repolake.operators.lookup import bounded_lookup
 from repolake.operators.zones import (
-    PARTITION_COLUMN, append_analytics, append_history, compact, read_analytics, read_history,
-    replace_table,
+    PARTITION_COLUMN, append_analytics, append_history, compact, publish_view, read_history,
 )
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL
 from repolake.schemas import CURATED_FIELDS
@@ -157,7 +156,7 @@ def analytics_replay(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     The default publisher appends the whole history after every run, so the
     dataset holds batch ``i`` of ``k`` exactly ``k - i + 1`` times. The replayed
     dataset is written in one pass (each batch repeated its number of copies)
-    rather than by ``k`` ever-larger appends, and table ``repos`` is replaced from
+    rather than by ``k`` ever-larger appends, and table ``repos`` is recreated over
     it. Returns the per-run summary.
     """
     lake = lake or Lake.fresh(spark, "replay")
@@ -166,8 +165,8 @@ def analytics_replay(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     curated = curate_runs(snapshots, read_scan_runs(spark, data_dir), keep_run_id=True)
     repeated = (curated.join(summary.select("run_id", "copies"), "run_id")
                        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
-    append_analytics(repeated, lake.analytics)
-    replace_table(spark, read_analytics(spark, lake.analytics), "repos", lake.tables)
+    number = append_analytics(repeated, lake.analytics)
+    publish_view(spark, lake.analytics, "repos", number)
     return summary.select("run_id", "batch_rows", "copies", "dataset_rows")
 
 

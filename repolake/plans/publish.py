@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from repolake.lake import Lake
 from repolake.operators.curate import curate
-from repolake.operators.zones import (
-    append_analytics, append_history, read_analytics, read_history, replace_table,
-)
+from repolake.operators.zones import append_analytics, append_history, publish_view, read_history
 from repolake.plans.history import backfill, run_date_of
 from repolake.plans.ingest import ingest_run, newest_landed_run
 from repolake.plans.sql_parts import (
@@ -28,14 +26,15 @@ def publish(spark: SparkSession, lake: Lake, table: str = REPOS_TABLE) -> DataFr
     """Append the whole history to the analytics dataset, then replace ``table`` with the dataset.
 
     The history's row count is taken while the append runs (an observed metric, not
-    a second pass) and logged. Any failure raises; the table is replaced only after
-    its new rows are fully written, so a failed publish leaves the old table.
+    a second pass) and logged. The table is recreated over the dataset up to this
+    publish without copying it; any failure raises before that, so a failed publish
+    leaves the old table as it was.
     """
     history = read_history(spark, lake.history)
     seen = Observation("history")
-    append_analytics(history.observe(seen, F.count(F.lit(1)).alias("rows")), lake.analytics)
-    log.info("published %s history rows", seen.get["rows"])
-    return replace_table(spark, read_analytics(spark, lake.analytics), table, lake.tables)
+    number = append_analytics(history.observe(seen, F.count(F.lit(1)).alias("rows")), lake.analytics)
+    log.info("publish %s: %s history rows", number, seen.get["rows"])
+    return publish_view(spark, lake.analytics, table, number)
 
 
 def publish_history(spark: SparkSession, data_dir: str, lake: Lake | None = None,

@@ -125,3 +125,19 @@ def test_union_of_batches_keeps_repeats_and_rejects_missing_columns(spark):
     assert sorted(r.id for r in union_batches(a, b).collect()) == [1, 2, 2, 3]
     with pytest.raises(Exception):
         union_batches(a, b.drop("language_count")).collect()
+
+
+def test_published_view_is_a_snapshot(spark):
+    from repolake.operators.zones import publish_view
+    lake = _lake(spark)
+    first = curate(_raw(spark, [1, 2, 3]), "2024-01-01")
+    n1 = append_analytics(first, lake.analytics)
+    assert publish_view(spark, lake.analytics, "repos_snap", n1).count() == 3
+    broken = first.withColumn("name", F.raise_error(F.lit("made-up failure for the test")))
+    with pytest.raises(Exception):
+        append_analytics(broken, lake.analytics)
+    assert spark.table("repos_snap").count() == 3
+    n2 = append_analytics(curate(_raw(spark, [4]), "2024-01-02"), lake.analytics)
+    assert spark.table("repos_snap").count() == 3
+    assert publish_view(spark, lake.analytics, "repos_snap", n2).count() == 4
+    assert read_analytics(spark, lake.analytics).count() == 4
