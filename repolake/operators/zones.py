@@ -97,8 +97,9 @@ def compact(history: DataFrame, target: str, files_per_date: int = 1) -> None:
 PUBLISH_COLUMN = "publish"
 
 
-def _publish_numbers(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the publish folders (``publish=<n>``) under ``path``."""
+def _publish_numbers(spark: SparkSession, path: str, committed_only: bool = False) -> list[int]:
+    """Numbers of the publish folders (``publish=<n>``) under ``path``; with
+    ``committed_only``, only those whose write job committed (it left ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -108,10 +109,17 @@ def _publish_numbers(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(f"{PUBLISH_COLUMN}="):
-            numbers.append(int(name.split("=", 1)[1]))
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if not committed_only or fs.exists(marker):
+                numbers.append(int(name.split("=", 1)[1]))
     return sorted(numbers)
 
 
+def _committed_upto(spark: SparkSession, path: str, upto: int | None) -> list[int]:
+    numbers = _publish_numbers(spark, path, committed_only=True)
+    return [n for n in numbers if upto is None or n <= upto]
+
+
 def append_analytics(history: DataFrame, path: str) -> int:
     """Append the whole curated history to the analytics dataset; returns the publish number.
 
@@ -127,27 +135,32 @@ def append_analytics(history: DataFrame, path: str) -> int:
 
 
 def read_analytics(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
-    """Every row appended to the analytics dataset, or only publishes up to ``upto``."""
+    """Every row of committed publishes of the analytics dataset (only up to ``upto`` if given)."""
     schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(PUBLISH_COLUMN, T.IntegerType())])
-    df = spark.read.schema(schema).parquet(path)
-    if upto is not None:
-        df = df.where(F.col(PUBLISH_COLUMN) <= F.lit(int(upto)))
+    numbers = _committed_upto(spark, path, upto)
+    if not numbers:
+        return spark.createDataFrame([], CURATED_SCHEMA)
+    df = spark.read.schema(schema).parquet(path).where(F.col(PUBLISH_COLUMN).isin(numbers))
     return df.select(*CURATED_FIELDS)
 
 
 def publish_view(spark: SparkSession, path: str, table: str, upto: int) -> DataFrame:
     """Drop and recreate ``table`` as the analytics dataset up to publish ``upto``, copying nothing.
 
-    The table is a view over the immutable publish folders, so replacing it is a
-    catalog operation however large the dataset; later or failed appends never
-    change what it shows.
+    The table is a view over the immutable publish folders whose writes committed,
+    listed by number, so replacing it is a catalog operation however large the
+    dataset; later appends, and folders of failed ones, never change what it shows.
     """
+    numbers = _committed_upto(spark, path, upto)
+    if int(upto) not in numbers:
+        raise RuntimeError(f"publish {upto} under {path} did not commit")
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
         spark.sql(f"DROP TABLE {table}")
     columns = ", ".join(f"`{c}`" for c in CURATED_FIELDS)
     location = path.replace("`", "``")
+    listed = ", ".join(str(n) for n in numbers)
     spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{location}` "
-              f"WHERE {PUBLISH_COLUMN} <= {int(upto)}")
+              f"WHERE {PUBLISH_COLUMN} IN ({listed})")
     return spark.table(table)
 
 
@@ -161,6 +174,8 @@ def replace_table(spark: SparkSession, dataset: DataFrame, table: str, versions_
     location = f"{versions_dir.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
     dataset.select(*CURATED_FIELDS).write.mode("errorifexists").parquet(location)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURATED_SCHEMA.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {table}")
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{location}'")
     return spark.table(table)

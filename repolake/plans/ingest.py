@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from repolake.lake import Lake
 from repolake.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
 from repolake.operators.pages import (
-    SCAN_KEYS, newest_scan_per_org, page_verdicts, raw_snapshot, scan_records, scan_summary,
+    SCAN_KEYS, VERDICT_COLUMNS, label_pages, newest_scan_per_org, raw_snapshot, scan_records,
+    scan_summary,
 )
 from repolake.operators.zones import read_raw_snapshot
 from repolake.plans.sql_parts import SCAN_RECORDS_CTE_SQL
@@ -90,12 +91,9 @@ def ingest_resume(spark: SparkSession, data_dir: str, run_date=None) -> DataFram
 def validate_pages(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Verdict per landed page; pages that cannot be used are copied to quarantine."""
     lake = lake or Lake.fresh(spark, "pages")
-    verdicts = page_verdicts(read_api_pages(spark, data_dir))
-    pages = read_api_pages(spark, data_dir)
-    bad = pages.join(verdicts.where(F.col("verdict") != "ok").select("page_id", "verdict"),
-                     on="page_id", how="inner")
-    bad.write.mode("append").parquet(lake.path("quarantine", "pages"))
-    return verdicts
+    labelled = label_pages(read_api_pages(spark, data_dir))
+    labelled.where(F.col("verdict") != "ok").write.mode("append").parquet(lake.path("quarantine", "pages"))
+    return labelled.select(*VERDICT_COLUMNS)
 
 
 def org_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:

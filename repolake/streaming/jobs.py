@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from repolake.lake import Lake
 from repolake.operators.curate import curate_runs
 from repolake.operators.zones import append_history
-from repolake.operators.pages import page_verdicts, scan_records
+from repolake.operators.pages import label_pages, scan_records
 from repolake.plans.scanlog import page_outcomes
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL, SCAN_RECORDS_CTE_SQL
 from repolake.schemas import (
@@ -51,7 +51,8 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, lake: Lake | None =
                         processing_time: str | None = None) -> DataFrame:
     """Raw records of every landed run, kept by the scanner's paging rules, as pages arrive.
 
-    Each micro-batch lands its pages, quarantines pages that are not valid arrays,
+    Each micro-batch lands its pages, quarantines pages whose body is not a valid array
+    (failed pages and unreadable bodies),
     and re-derives the records of every (run, organization) scan it touched from
     all pages landed for that scan -- so a late page is included and a late failed
     page correctly truncates its scan.
@@ -62,9 +63,8 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, lake: Lake | None =
     quarantine = lake.path("quarantine", "pages")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        bad = page_verdicts(batch).where(F.col("verdict") == "bad_json").select("page_id", "verdict")
-        (batch.join(bad, "page_id").write.mode("overwrite")
-              .parquet(f"{quarantine}/batch_id={batch_id}"))
+        (label_pages(batch).where(F.col("verdict").isin("failed", "bad_json"))
+              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
         sink.write(batch, batch_id)
 
     run_to_end(stream_table(spark, data_dir, "api_pages", PAGE_SCHEMA, files_per_trigger),

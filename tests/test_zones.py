@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from repolake.lake import Lake
 from repolake.operators.curate import curate
 from repolake.operators.zones import (
-    append_analytics, append_history, compact, read_analytics, read_history, read_raw_snapshot,
-    replace_table, write_raw_snapshot,
+    append_analytics, append_history, compact, publish_view, read_analytics, read_history,
+    read_raw_snapshot, replace_table, write_raw_snapshot,
 )
 from repolake.schemas import RAW_SCHEMA
 
@@ -47,11 +47,10 @@ def test_multi_run_scenario(spark, mode, expected):
             append_history(batch, lake.history, mode=mode)
             history = read_history(spark, lake.history)
             if mode == "append":
-                append_analytics(history, lake.analytics)
+                number = append_analytics(history, lake.analytics)
+                publish_view(spark, lake.analytics, "repos_scenario", number)
             else:
-                history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                    .partitionBy("processed_at").parquet(lake.analytics)
-            replace_table(spark, read_analytics(spark, lake.analytics), "repos_scenario", lake.tables)
+                replace_table(spark, history, "repos_scenario", lake.tables)
         got.append((read_raw_snapshot(spark, lake.raw).count(), read_history(spark, lake.history).count(),
                     spark.table("repos_scenario").count()))
     assert got == expected
