@@ -35,3 +35,22 @@ def join_lookup(wide: DataFrame, small: DataFrame, on, how: str = "left",
                 max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Join a wide table with a derived table through :func:`bounded_lookup`."""
     return wide.join(bounded_lookup(small, max_rows), on=on, how=how)
+
+
+# Most values a filter lists literally (so it is pushed into the Parquet scan).
+DEFAULT_MAX_FILTER_VALUES = 10_000
+
+
+def keep_values(df: DataFrame, column: str, values: DataFrame,
+                max_values: int = DEFAULT_MAX_FILTER_VALUES) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the first column of ``values``.
+
+    Within ``max_values`` distinct values the filter is a literal list, which reaches
+    the Parquet scan and skips row groups; beyond it, a semi-join through
+    :func:`bounded_lookup` does the same work without gathering the values.
+    """
+    distinct = values.select(F.col(values.columns[0]).alias(column)).distinct()
+    rows = distinct.limit(max_values + 1).collect()
+    if len(rows) <= max_values:
+        return df.where(F.col(column).isin([r[0] for r in rows]))
+    return df.join(bounded_lookup(distinct), on=column, how="left_semi").select(*df.columns)

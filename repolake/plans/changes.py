@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repolake.functions.columns import null_safe_differs
 from repolake.lake import Lake
-from repolake.operators.lookup import bounded_lookup
+from repolake.operators.lookup import keep_values
 from repolake.operators.snapshots import latest_run_id, observe, observe_by_id, only_run
 from repolake.plans.sql_parts import OBSERVATIONS_CTE_SQL
 from repolake.sources.tables import read_repo_snapshots, read_scan_runs
@@ -104,8 +104,7 @@ def history_as_of(spark: SparkSession, data_dir: str, as_of: dt.date | str = "20
     """Each repository as last observed by a run dated on or before ``as_of``."""
     runs = (read_scan_runs(spark, data_dir)
             .where(F.col("run_date") <= F.lit(str(as_of)).cast("date")).select("run_id"))
-    run_ids = [r[0] for r in bounded_lookup(runs).collect()]
-    obs = observe_by_id(read_repo_snapshots(spark, data_dir).where(F.col("run_id").isin(run_ids)))
+    obs = observe_by_id(keep_values(read_repo_snapshots(spark, data_dir), "run_id", runs))
     latest = F.max_by(F.struct("organization", "name", "language", "stargazers_count",
                                "archived", "visibility", "run_id"), "run_id")
     return (obs.groupBy("id").agg(latest.alias("_v"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolake.functions.columns import utc_date
-from repolake.operators.lookup import bounded_lookup
+from repolake.operators.lookup import bounded_lookup, keep_values
 from repolake.operators.snapshots import latest_run_id, observe, only_run
 from repolake.plans.history import latest_run_per_date
 from repolake.plans.sql_parts import OBSERVATIONS_CTE_SQL
@@ -68,8 +68,7 @@ def language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date (its latest stored run only) and language: observations."""
     snapshots = read_repo_snapshots(spark, data_dir)
     winners = bounded_lookup(latest_run_per_date(snapshots, read_scan_runs(spark, data_dir)))
-    run_ids = [r["run_id"] for r in winners.select("run_id").collect()]
-    obs = observe(snapshots.where(F.col("run_id").isin(run_ids)))
+    obs = observe(keep_values(snapshots, "run_id", winners.select("run_id")))
     return (obs.where(F.col("language").isNotNull())
                .join(winners, "run_id")
                .groupBy("run_date", "language")

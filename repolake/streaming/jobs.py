@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from repolake.lake import Lake
 from repolake.operators.curate import curate_runs
+from repolake.operators.lookup import keep_values
 from repolake.operators.zones import append_history
 from repolake.operators.pages import label_pages, scan_records
 from repolake.plans.scanlog import page_outcomes
@@ -93,9 +94,8 @@ def stream_curate_runs(spark: SparkSession, data_dir: str, lake: Lake | None = N
               .partitionBy("run_id", "batch_id").parquet(landing))
         touched = batch.select("run_id").distinct().join(dates, "run_id")
         day_runs = dates.join(touched.select("run_date").distinct(), "run_date")
-        run_ids = [r[0] for r in day_runs.select("run_id").collect()]
-        landed = (spark.read.schema(SNAPSHOT_SCHEMA).parquet(landing)
-                       .where(F.col("run_id").isin(run_ids)).drop("batch_id"))
+        landed = keep_values(spark.read.schema(SNAPSHOT_SCHEMA).parquet(landing), "run_id",
+                             day_runs.select("run_id")).drop("batch_id")
         append_history(curate_runs(landed, dates), lake.history, mode="replace_dates")
 
     run_to_end(stream_table(spark, data_dir, "repo_snapshots", SNAPSHOT_SCHEMA, files_per_trigger),

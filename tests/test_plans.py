@@ -32,3 +32,14 @@ def test_pages_join_end_pages_by_broadcast(spark, sf0001):
 def test_per_repository_queries_shuffle_once(spark, sf0001):
     plan = _plan(changes.repo_versions(spark, sf0001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_value_filter_is_literal_within_bound_and_a_semi_join_beyond(spark):
+    from repolake.operators.lookup import keep_values
+    df = spark.createDataFrame([(i, i % 7) for i in range(100)], "id bigint, k bigint")
+    values = spark.createDataFrame([(1,), (3,), (3,)], "k bigint")
+    small = keep_values(df, "k", values)
+    large = keep_values(df, "k", values, max_values=1)
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert {r.k for r in small.collect()} == {1, 3}
+    assert "LeftSemi" in _plan(large) and "LeftSemi" not in _plan(small)
