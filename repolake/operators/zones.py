@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,19 @@ def read_history(spark: SparkSession, path: str, date_from=None, date_to=None) -
     return df.select(*CURATED_FIELDS)
 
 
+
+def history_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per data file of a curated history: its date, path, bytes and rows.
+
+    Uses the file source's hidden ``_metadata`` column, so no data column is read:
+    Parquet answers the row counts from its footers.
+    """
+    df = spark.read.schema(CURATED_SCHEMA).parquet(path)
+    return (df.select(PARTITION_COLUMN, F.col("_metadata.file_path").alias("file_path"),
+                      F.col("_metadata.file_size").alias("file_bytes"))
+              .groupBy(PARTITION_COLUMN, "file_path")
+              .agg(F.max("file_bytes").alias("file_bytes"), F.count(F.lit(1)).alias("rows")))
+
 def compact(history: DataFrame, target: str, files_per_date: int = 1) -> None:
     """Rewrite a curated history at ``target`` with at most ``files_per_date`` files per date.
 
@@ -144,6 +157,32 @@ def read_analytics(spark: SparkSession, path: str, upto: int | None = None) -> D
     return df.select(*CURATED_FIELDS)
 
 
+
+def analytics_versions(spark: SparkSession, path: str) -> DataFrame:
+    """One row per publish folder of the analytics dataset: whether its write committed,
+    the rows and processing dates it added, and ``table_rows``, the rows a table over
+    the committed publishes up to it holds (what a rollback to that publish restores;
+    NULL for a publish that did not commit, which no table can show).
+    """
+    numbers = _publish_numbers(spark, path)
+    committed = set(_publish_numbers(spark, path, committed_only=True))
+    folders = spark.createDataFrame([(n, n in committed) for n in numbers],
+                                    f"{PUBLISH_COLUMN} int, committed boolean")
+    if not numbers:
+        added = spark.createDataFrame([], f"{PUBLISH_COLUMN} int, rows bigint, dates bigint, "
+                                          f"first_date date, last_date date")
+    else:
+        schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(PUBLISH_COLUMN, T.IntegerType())])
+        added = (spark.read.schema(schema).parquet(path).groupBy(PUBLISH_COLUMN).agg(
+            F.count(F.lit(1)).alias("rows"), F.countDistinct(PARTITION_COLUMN).alias("dates"),
+            F.min(PARTITION_COLUMN).alias("first_date"), F.max(PARTITION_COLUMN).alias("last_date")))
+    upto = Window.orderBy(PUBLISH_COLUMN).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = folders.join(added, PUBLISH_COLUMN, "left").select(
+        PUBLISH_COLUMN, "committed", F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("dates", F.lit(0)).alias("dates"), "first_date", "last_date")
+    cumulative = F.sum(F.when(F.col("committed"), F.col("rows")).otherwise(0)).over(upto)
+    return out.withColumn("table_rows", F.when(F.col("committed"), cumulative))
+
 def publish_view(spark: SparkSession, path: str, table: str, upto: int) -> DataFrame:
     """Drop and recreate ``table`` as the analytics dataset up to publish ``upto``, copying nothing.
 

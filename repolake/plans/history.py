@@ -11,7 +11,8 @@ from repolake.lake import Lake
 from repolake.operators.curate import curate, curate_runs
 from repolake.operators.lookup import bounded_lookup
 from repolake.operators.zones import (
-    PARTITION_COLUMN, append_analytics, append_history, compact, publish_view, read_history,
+    PARTITION_COLUMN, append_analytics, append_history, compact, history_files, publish_view,
+    read_history,
 )
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL
 from repolake.schemas import CURATED_FIELDS
@@ -93,6 +94,33 @@ def compact_history(spark: SparkSession, data_dir: str, files_per_date: int = 1,
     return read_history(spark, target)
 
 
+
+# Size a compacted file should reach: Spark's default split size for file scans.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def history_partition_files(spark: SparkSession, data_dir: str,
+                            target_file_bytes: int = TARGET_FILE_BYTES,
+                            lake: Lake | None = None) -> DataFrame:
+    """Per processing-date folder of the history: files, rows, bytes and mean file size,
+    with the number of files compaction should leave (``ceil(bytes / target)``, at least
+    one) and whether the date needs compacting.
+
+    With a ``lake`` its stored history is measured; without one, the history that
+    backfilling every stored run gives is written to a fresh lake and measured there.
+    """
+    if lake is None:
+        lake = Lake.fresh(spark, "files")
+        append_history(backfill(spark, data_dir), lake.history)
+    per_file = history_files(spark, lake.history)
+    target = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).cast("bigint")
+    return (per_file.groupBy(PARTITION_COLUMN)
+                    .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"),
+                         F.sum("file_bytes").alias("bytes"))
+                    .withColumn("avg_file_bytes", (F.col("bytes") / F.col("files")).cast("bigint"))
+                    .withColumn("target_files", target)
+                    .withColumn("needs_compaction", F.col("files") > F.col("target_files")))
+
 def history_range(spark: SparkSession, data_dir: str, date_from="2024-03-08",
                   date_to="2024-03-14", lake: Lake | None = None) -> DataFrame:
     """History rows with ``processed_at`` in ``[date_from, date_to]``, read by partition."""

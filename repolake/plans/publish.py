@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from repolake.lake import Lake
 from repolake.operators.curate import curate
-from repolake.operators.zones import append_analytics, append_history, publish_view, read_history
+from repolake.operators.zones import (
+    analytics_versions, append_analytics, append_history, publish_view, read_history,
+)
 from repolake.plans.history import backfill, run_date_of
 from repolake.plans.ingest import ingest_run, newest_landed_run
 from repolake.plans.sql_parts import (
@@ -56,6 +58,15 @@ def full_run(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | None
     """
     lake = lake or Lake.fresh(spark, "full-run")
     append_history(backfill(spark, data_dir), lake.history)
+    run_landed(spark, data_dir, lake, run_id, table)
+    return read_history(spark, lake.history)
+
+
+def run_landed(spark: SparkSession, data_dir: str, lake: Lake, run_id=None,
+               table: str = REPOS_TABLE) -> bool:
+    """Ingest one landed run (default: the newest) into ``lake``, curate it onto the
+    history and publish; returns False, doing nothing after the ingest, when it had
+    no records."""
     pages = read_api_pages(spark, data_dir)
     scan_runs = read_scan_runs(spark, data_dir)
     if run_id is None:
@@ -66,8 +77,31 @@ def full_run(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | None
         publish(spark, lake, table)
     else:
         log.warning("run %s: nothing ingested; curate and publish skipped", run_id)
-    return read_history(spark, lake.history)
+    return wrote
+
+
+def publish_versions(spark: SparkSession, data_dir: str, lake: Lake | None = None,
+                     table: str = REPOS_TABLE) -> DataFrame:
+    """Every publish of table ``repos``: committed or not, the rows and dates it added,
+    and the rows the table holds at that version, so a failed or bad publish can be
+    rolled back (:func:`rollback_publish`) to the version before it.
+
+    With a ``lake`` its publishes are reported. Without one, the stored runs are
+    backfilled and published, then the newest landed run is ingested, curated and
+    published again, and those publishes are reported.
+    """
+    if lake is None:
+        lake = Lake.fresh(spark, "versions")
+        append_history(backfill(spark, data_dir), lake.history)
+        publish(spark, lake, table)
+        run_landed(spark, data_dir, lake, None, table)
+    return analytics_versions(spark, lake.analytics)
+
 
+def rollback_publish(spark: SparkSession, lake: Lake, to: int, table: str = REPOS_TABLE) -> DataFrame:
+    """Point ``table`` back at the analytics dataset up to publish ``to`` (which must have
+    committed); later publish folders stay on disk and can be restored the same way."""
+    return publish_view(spark, lake.analytics, table, to)
 
 # DuckDB reference SQL of the publish jobs (see repolake.plans.sql_parts).
 PUBLISH_HISTORY_SQL = f"""

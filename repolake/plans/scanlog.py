@@ -87,6 +87,28 @@ def approx_request_latency(spark: SparkSession, data_dir: str, accuracy: int = 1
              F.col("_p")[1].cast("int").alias("p95_ms"))
 
 
+
+def scan_latency_by_page(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per page number: how many organizations reached it, its tries and failures, and
+    the latency of its requests (mean, mean of successful tries, approximate median and
+    95th percentile, maximum), to show whether deep pages of large organizations slow down.
+
+    Every organization requests page 1, so that group holds a large share of all tries;
+    it is still one partial aggregate per task and a bounded quantile summary per group.
+    """
+    ok = F.col("http_status") == 200
+    return attempts(spark, data_dir).groupBy("page").agg(
+        F.countDistinct("run_id", "org_login").alias("scans"),
+        F.count(F.lit(1)).alias("tries"),
+        F.count(F.when(_failed(), 1)).alias("failed_tries"),
+        F.avg("elapsed_ms").alias("avg_ms"),
+        F.avg(F.when(ok, F.col("elapsed_ms"))).alias("ok_avg_ms"),
+        F.percentile_approx("elapsed_ms", [0.5, 0.95], accuracy).alias("_p"),
+        F.max("elapsed_ms").alias("max_ms"),
+    ).select("page", "scans", "tries", "failed_tries", "avg_ms", "ok_avg_ms",
+             F.col("_p")[0].cast("int").alias("p50_ms"), F.col("_p")[1].cast("int").alias("p95_ms"),
+             "max_ms")
+
 # DuckDB reference SQL of the request-log queries.
 REQUEST_RETRY_STATS_SQL = """
 WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM request_attempts),

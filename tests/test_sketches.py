@@ -84,3 +84,25 @@ def test_sample_is_a_sub_bag_with_per_org_rates(spark, data_dir):
     for org, n in per_org_in.items():
         assert abs(per_org_out.get(org, 0) - n * f) <= 3 * math.sqrt(n * f * (1 - f)) + 1
     assert sum(rows.values()) > 0
+
+
+def test_latency_by_page_against_brute_force(spark, data_dir):
+    rows = duck(data_dir).execute("""SELECT page, run_id, org_login, http_status, elapsed_ms FROM
+        (SELECT DISTINCT ON (attempt_id) * FROM request_attempts)""").fetchall()
+    by_page = {}
+    for page, run_id, org, status, ms in rows:
+        by_page.setdefault(page, []).append((run_id, org, status, ms))
+    out = scanlog.scan_latency_by_page(spark, data_dir).collect()
+    assert {r.page for r in out} == set(by_page)
+    for r in out:
+        tries = by_page[r.page]
+        assert r.scans == len({(run_id, org) for run_id, org, _, _ in tries})
+        assert r.tries == len(tries)
+        assert r.failed_tries == sum(1 for _, _, s, _ in tries if s != 200)
+        ms = [m for _, _, _, m in tries]
+        assert r.avg_ms == pytest.approx(sum(ms) / len(ms))
+        ok = [m for _, _, s, m in tries if s == 200]
+        assert r.ok_avg_ms == (pytest.approx(sum(ok) / len(ok)) if ok else None)
+        assert r.max_ms == max(ms)
+        assert _rank_ok(ms, r.p50_ms, 0.5)
+        assert _rank_ok(ms, r.p95_ms, 0.95)

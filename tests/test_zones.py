@@ -140,3 +140,64 @@ def test_published_view_is_a_snapshot(spark):
     assert spark.table("repos_snap").count() == 3
     assert publish_view(spark, lake.analytics, "repos_snap", n2).count() == 4
     assert read_analytics(spark, lake.analytics).count() == 4
+
+
+def _files_on_disk(history_dir):
+    """Brute force: walk the date folders and read each Parquet footer."""
+    import pyarrow.parquet as pq
+    out = {}
+    for folder in sorted(glob.glob(os.path.join(history_dir, "processed_at=*"))):
+        date = folder.rsplit("=", 1)[1]
+        files = glob.glob(os.path.join(folder, "*.parquet"))
+        out[date] = (len(files), sum(pq.ParquetFile(f).metadata.num_rows for f in files),
+                     sum(os.path.getsize(f) for f in files))
+    return out
+
+
+def test_partition_files_match_the_files_on_disk(spark, sf0001):
+    from repolake.plans.history import backfill, history_partition_files
+    lake = _lake(spark)
+    append_history(backfill(spark, sf0001).repartition(3), lake.history)
+    append_history(backfill(spark, sf0001).repartition(2), lake.history)
+    got = {str(r.processed_at): r for r in history_partition_files(spark, sf0001, lake=lake).collect()}
+    disk = _files_on_disk(lake.history)
+    assert set(got) == set(disk)
+    for date, (files, rows, size) in disk.items():
+        r = got[date]
+        assert (r.files, r.rows, r.bytes) == (files, rows, size)
+        assert r.target_files == 1
+        assert r.needs_compaction == (files > 1)
+    small = {str(r.processed_at): r.target_files
+             for r in history_partition_files(spark, sf0001, target_file_bytes=1000, lake=lake).collect()}
+    assert small == {d: -(-size // 1000) for d, (_, _, size) in disk.items()}
+    compacted = Lake(lake.path("after"))
+    compact(read_history(spark, lake.history), compacted.history, 1)
+    after = history_partition_files(spark, sf0001, lake=compacted).collect()
+    assert all(r.files == 1 and not r.needs_compaction for r in after)
+    assert sum(r.rows for r in after) == sum(rows for _, rows, _ in disk.values())
+
+
+def test_publish_versions_and_rollback(spark):
+    from repolake.operators.zones import analytics_versions
+    from repolake.plans.publish import rollback_publish
+    lake = _lake(spark)
+    assert analytics_versions(spark, lake.analytics).count() == 0
+    n1 = append_analytics(curate(_raw(spark, [1, 2, 3]), "2024-01-01"), lake.analytics)
+    broken = curate(_raw(spark, [9]), "2024-01-02").withColumn(
+        "name", F.raise_error(F.lit("made-up failure for the test")))
+    with pytest.raises(Exception):
+        append_analytics(broken, lake.analytics)
+    both = curate(_raw(spark, [1, 2, 3]), "2024-01-01").unionByName(curate(_raw(spark, [4, 5]), "2024-01-03"))
+    n3 = append_analytics(both, lake.analytics)
+    assert (n1, n3) == (1, 3)
+    got = [(r.publish, r.committed, r.rows, r.dates, str(r.first_date), str(r.last_date), r.table_rows)
+           for r in analytics_versions(spark, lake.analytics).orderBy("publish").collect()]
+    assert got == [(1, True, 3, 1, "2024-01-01", "2024-01-01", 3),
+                   (2, False, 0, 0, "None", "None", None),
+                   (3, True, 5, 2, "2024-01-01", "2024-01-03", 8)]
+    assert publish_view(spark, lake.analytics, "repos_versions", n3).count() == 8
+    assert rollback_publish(spark, lake, 1, "repos_versions").count() == 3
+    assert spark.table("repos_versions").count() == 3
+    with pytest.raises(RuntimeError):
+        rollback_publish(spark, lake, 2, "repos_versions")
+    assert spark.table("repos_versions").count() == 3
