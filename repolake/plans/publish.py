@@ -103,6 +103,7 @@ def rollback_publish(spark: SparkSession, lake: Lake, to: int, table: str = REPO
     committed); later publish folders stay on disk and can be restored the same way."""
     return publish_view(spark, lake.analytics, table, to)
 
+
 # DuckDB reference SQL of the publish jobs (see repolake.plans.sql_parts).
 PUBLISH_HISTORY_SQL = f"""
 WITH {BACKFILL_CTE_SQL}
@@ -121,3 +122,21 @@ SELECT n.*,
                  ELSE count(language) OVER (PARTITION BY language) END AS BIGINT),
        (SELECT run_date FROM scan_runs WHERE run_id = (SELECT max(run_id) FROM api_pages))
 FROM new_batch n"""
+
+# Publish 1 holds the backfilled history; publish 2, made only when the newest landed run
+# had records, holds the history after the full run. Both commit.
+PUBLISH_VERSIONS_SQL = f"""
+WITH first_publish AS ({PUBLISH_HISTORY_SQL}),
+second_publish AS ({FULL_RUN_SQL}),
+v AS (
+    SELECT 1 AS publish, count(*) AS rows, count(DISTINCT processed_at) AS dates,
+           min(processed_at) AS first_date, max(processed_at) AS last_date
+    FROM first_publish
+    UNION ALL
+    SELECT 2, count(*), count(DISTINCT processed_at), min(processed_at), max(processed_at)
+    FROM second_publish
+    HAVING count(*) > (SELECT count(*) FROM first_publish)
+)
+SELECT CAST(publish AS INTEGER) AS publish, true AS committed, rows, dates, first_date, last_date,
+       CAST(sum(rows) OVER (ORDER BY publish) AS BIGINT) AS table_rows
+FROM v"""
