@@ -236,6 +236,18 @@ def archived_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
                .drop("_prev"))
 
 
+
+def language_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories whose detected language changed between consecutive observations that
+    name one (an observation without a language is skipped, not counted as a change),
+    with the repository's organization and name at the change."""
+    obs = observe_by_id(read_repo_snapshots(spark, data_dir)).where(F.col("language").isNotNull())
+    prev = F.lag("language").over(_by_run("id"))
+    return (obs.select("id", "run_id", "organization", "name", prev.alias("from_language"),
+                       F.col("language").alias("to_language"))
+               .where(F.col("from_language").isNotNull()
+                      & (F.col("from_language") != F.col("to_language"))))
+
 # DuckDB reference SQL of the change queries (see repolake.plans.sql_parts).
 REPO_CURRENT_MERGE_SQL = f"""WITH {OBSERVATIONS_CTE_SQL},
 spans AS (SELECT id, min(run_id) AS first_run_id, max(run_id) AS last_run_id,
@@ -351,3 +363,10 @@ m AS (SELECT id, run_id, archived AS to_archived,
              lag(archived) OVER (PARTITION BY id ORDER BY run_id) AS prev
       FROM obs WHERE archived IS NOT NULL)
 SELECT id, run_id, to_archived FROM m WHERE prev IS NOT NULL AND prev <> to_archived"""
+
+LANGUAGE_CHANGES_SQL = f"""WITH {OBSERVATIONS_CTE_SQL},
+m AS (SELECT id, run_id, organization, name,
+             lag(language) OVER (PARTITION BY id ORDER BY run_id) AS from_language,
+             language AS to_language
+      FROM obs WHERE language IS NOT NULL)
+SELECT * FROM m WHERE from_language IS NOT NULL AND from_language <> to_language"""

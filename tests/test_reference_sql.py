@@ -56,6 +56,7 @@ CASES.update({
     "vanished_repos": (changes.vanished_repos, changes.VANISHED_REPOS_SQL),
     "repo_moves": (changes.repo_moves, changes.REPO_MOVES_SQL),
     "archived_transitions": (changes.archived_transitions, changes.ARCHIVED_TRANSITIONS_SQL),
+    "language_changes": (changes.language_changes, changes.LANGUAGE_CHANGES_SQL),
     "request_retry_stats": (scanlog.request_retry_stats, scanlog.REQUEST_RETRY_STATS_SQL),
     "run_health": (scanlog.run_health, scanlog.RUN_HEALTH_SQL),
     "scan_list": (catalog.scan_list, catalog.SCAN_LIST_SQL),
