@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repolake.operators.lookup import bounded_lookup
 from repolake.schemas import CURATED_FIELDS, CURATED_SCHEMA, RAW_SCHEMA
 
 PARTITION_COLUMN = "processed_at"
@@ -107,6 +108,44 @@ def compact(history: DataFrame, target: str, files_per_date: int = 1) -> None:
            .parquet(target))
 
 
+
+# Size a compacted file should reach: Spark's default split size for file scans.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def compact_to_size(spark: SparkSession, source: str, target: str,
+                    target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the curated history at ``source`` into ``target`` in files of about
+    ``target_file_bytes``.
+
+    Each date gets ``ceil(bytes / target_file_bytes)`` slots (at least one), measured
+    from its files' sizes without reading data; rows are spread over their date's slots
+    by a hash of the whole row, and each slot is shuffled to one task. A hot date is so
+    written by many tasks in parallel, and a small date still becomes one file.
+    """
+    if target_file_bytes < 1:
+        raise ValueError("target_file_bytes must be at least 1")
+    slots = F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_file_bytes))).cast("int")
+    per_date = (history_files(spark, source).groupBy(PARTITION_COLUMN)
+                .agg(F.sum("file_bytes").alias("_bytes"))
+                .select(F.col(PARTITION_COLUMN).alias("_date"), slots.alias("_slots")))
+    earlier = Window.orderBy("_date").rowsBetween(Window.unboundedPreceding, -1)
+    plan = bounded_lookup(per_date.withColumn(
+        "_first", F.coalesce(F.sum("_slots").over(earlier), F.lit(0)).cast("int")))
+    total = plan.agg(F.sum("_slots")).first()[0]
+    if not total:
+        return
+    history = read_history(spark, source)
+    slot = F.col("_first") + F.pmod(F.xxhash64(*[F.col(c) for c in CURATED_FIELDS]), F.col("_slots"))
+    (history.join(plan, history[PARTITION_COLUMN].eqNullSafe(plan["_date"]))
+            .withColumn("_slot", slot)
+            .repartition(int(total), "_slot")
+            .select(*CURATED_FIELDS)
+            .write.mode("errorifexists")
+            .option("maxRecordsPerFile", 0)
+            .partitionBy(PARTITION_COLUMN)
+            .parquet(target))
+
 PUBLISH_COLUMN = "publish"
 
 

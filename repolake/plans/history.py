@@ -11,8 +11,8 @@ from repolake.lake import Lake
 from repolake.operators.curate import curate, curate_runs
 from repolake.operators.lookup import bounded_lookup
 from repolake.operators.zones import (
-    PARTITION_COLUMN, append_analytics, append_history, compact, history_files, publish_view,
-    read_history,
+    PARTITION_COLUMN, TARGET_FILE_BYTES, append_analytics, append_history, compact, compact_to_size,
+    history_files, publish_view, read_history,
 )
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL
 from repolake.schemas import CURATED_FIELDS
@@ -81,24 +81,23 @@ def history_replace_dates(spark: SparkSession, data_dir: str, lake: Lake | None
     return read_history(spark, lake.history)
 
 
-def compact_history(spark: SparkSession, data_dir: str, files_per_date: int = 1,
-                    lake: Lake | None = None) -> DataFrame:
-    """Rewrite the stored history into at most ``files_per_date`` files per date.
+def compact_history(spark: SparkSession, data_dir: str, files_per_date: int | None = None,
+                    target_file_bytes: int = TARGET_FILE_BYTES, lake: Lake | None = None) -> DataFrame:
+    """Rewrite the stored history into fewer, larger files; returns the rows read back.
 
-    Writes to a new folder beside the history and returns the rows read from there.
+    By default each date is rewritten into files of about ``target_file_bytes`` (one
+    file for a date smaller than that); ``files_per_date`` instead fixes at most that
+    many files per date. Writes to a new folder beside the history.
     """
     lake = lake or Lake.fresh(spark, "compact")
     append_history(backfill(spark, data_dir), lake.history)
     target = lake.path("curated", "history-compacted")
-    compact(read_history(spark, lake.history), target, files_per_date)
+    if files_per_date is None:
+        compact_to_size(spark, lake.history, target, target_file_bytes)
+    else:
+        compact(read_history(spark, lake.history), target, files_per_date)
     return read_history(spark, target)
 
-
-
-# Size a compacted file should reach: Spark's default split size for file scans.
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
-
 def history_partition_files(spark: SparkSession, data_dir: str,
                             target_file_bytes: int = TARGET_FILE_BYTES,
                             lake: Lake | None = None) -> DataFrame:

@@ -201,3 +201,27 @@ def test_publish_versions_and_rollback(spark):
     with pytest.raises(RuntimeError):
         rollback_publish(spark, lake, 2, "repos_versions")
     assert spark.table("repos_versions").count() == 3
+
+
+def test_compaction_to_size_splits_large_dates_and_keeps_rows(spark, sf0001):
+    from repolake.operators.zones import compact_to_size
+    from repolake.plans.history import backfill
+    lake = _lake(spark)
+    for parts in (4, 3, 5):
+        append_history(backfill(spark, sf0001).repartition(parts), lake.history)
+    before = _files_on_disk(lake.history)
+    rows_before = Counter(map(tuple, read_history(spark, lake.history).collect()))
+    target_bytes = max(size for _, _, size in before.values()) // 3
+    out = lake.path("sized")
+    compact_to_size(spark, lake.history, out, target_bytes)
+    assert Counter(map(tuple, read_history(spark, out).collect())) == rows_before
+    after = _files_on_disk(out)
+    assert set(after) == set(before)
+    for date, (files, rows, _) in after.items():
+        slots = max(1, -(-before[date][2] // target_bytes))
+        assert 1 <= files <= slots
+        assert rows == before[date][1]
+    assert max(files for files, _, _ in after.values()) > 1
+    whole = lake.path("whole")
+    compact_to_size(spark, lake.history, whole)
+    assert all(files == 1 for files, _, _ in _files_on_disk(whole).values())
