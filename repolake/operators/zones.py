@@ -74,7 +74,6 @@ def read_history(spark: SparkSession, path: str, date_from=None, date_to=None) -
     return df.select(*CURATED_FIELDS)
 
 
-
 def history_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file of a curated history: its date, path, bytes and rows.
 
@@ -87,6 +86,7 @@ def history_files(spark: SparkSession, path: str) -> DataFrame:
               .groupBy(PARTITION_COLUMN, "file_path")
               .agg(F.max("file_bytes").alias("file_bytes"), F.count(F.lit(1)).alias("rows")))
 
+
 def compact(history: DataFrame, target: str, files_per_date: int = 1) -> None:
     """Rewrite a curated history at ``target`` with at most ``files_per_date`` files per date.
 
@@ -108,7 +108,6 @@ def compact(history: DataFrame, target: str, files_per_date: int = 1) -> None:
            .parquet(target))
 
 
-
 # Size a compacted file should reach: Spark's default split size for file scans.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -146,6 +145,7 @@ def compact_to_size(spark: SparkSession, source: str, target: str,
             .partitionBy(PARTITION_COLUMN)
             .parquet(target))
 
+
 PUBLISH_COLUMN = "publish"
 
 
@@ -196,7 +196,6 @@ def read_analytics(spark: SparkSession, path: str, upto: int | None = None) -> D
     return df.select(*CURATED_FIELDS)
 
 
-
 def analytics_versions(spark: SparkSession, path: str) -> DataFrame:
     """One row per publish folder of the analytics dataset: whether its write committed,
     the rows and processing dates it added, and ``table_rows``, the rows a table over
@@ -222,6 +221,7 @@ def analytics_versions(spark: SparkSession, path: str) -> DataFrame:
     cumulative = F.sum(F.when(F.col("committed"), F.col("rows")).otherwise(0)).over(upto)
     return out.withColumn("table_rows", F.when(F.col("committed"), cumulative))
 
+
 def publish_view(spark: SparkSession, path: str, table: str, upto: int) -> DataFrame:
     """Drop and recreate ``table`` as the analytics dataset up to publish ``upto``, copying nothing.
 

@@ -236,7 +236,6 @@ def archived_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
                .drop("_prev"))
 
 
-
 def language_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories whose detected language changed between consecutive observations that
     name one (an observation without a language is skipped, not counted as a change),
@@ -248,6 +247,7 @@ def language_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                .where(F.col("from_language").isNotNull()
                       & (F.col("from_language") != F.col("to_language"))))
 
+
 # DuckDB reference SQL of the change queries (see repolake.plans.sql_parts).
 REPO_CURRENT_MERGE_SQL = f"""WITH {OBSERVATIONS_CTE_SQL},
 spans AS (SELECT id, min(run_id) AS first_run_id, max(run_id) AS last_run_id,

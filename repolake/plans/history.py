@@ -98,6 +98,7 @@ def compact_history(spark: SparkSession, data_dir: str, files_per_date: int | No
         compact(read_history(spark, lake.history), target, files_per_date)
     return read_history(spark, target)
 
+
 def history_partition_files(spark: SparkSession, data_dir: str,
                             target_file_bytes: int = TARGET_FILE_BYTES,
                             lake: Lake | None = None) -> DataFrame:
@@ -120,6 +121,7 @@ def history_partition_files(spark: SparkSession, data_dir: str,
                     .withColumn("target_files", target)
                     .withColumn("needs_compaction", F.col("files") > F.col("target_files")))
 
+
 def history_range(spark: SparkSession, data_dir: str, date_from="2024-03-08",
                   date_to="2024-03-14", lake: Lake | None = None) -> DataFrame:
     """History rows with ``processed_at`` in ``[date_from, date_to]``, read by partition."""

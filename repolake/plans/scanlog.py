@@ -87,7 +87,6 @@ def approx_request_latency(spark: SparkSession, data_dir: str, accuracy: int = 1
              F.col("_p")[1].cast("int").alias("p95_ms"))
 
 
-
 def scan_latency_by_page(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per page number: how many organizations reached it, its tries and failures, and
     the latency of its requests (mean, mean of successful tries, approximate median and
@@ -109,6 +108,7 @@ def scan_latency_by_page(spark: SparkSession, data_dir: str, accuracy: int = 10_
              F.col("_p")[0].cast("int").alias("p50_ms"), F.col("_p")[1].cast("int").alias("p95_ms"),
              "max_ms")
 
+
 # DuckDB reference SQL of the request-log queries.
 REQUEST_RETRY_STATS_SQL = """
 WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM request_attempts),
