@@ -47,11 +47,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = (edges.select("u", "v").where(F.col("u") != F.col("v"))
                     .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                     .distinct().checkpoint(eager=True))
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = (nxt.exceptAll(current).limit(1).count() > 0
-                   or current.exceptAll(nxt).limit(1).count() > 0)
-        current = nxt
+        # Both are sets of edges, so they are equal when they are the same size and
+        # nothing in one is missing from the other: one anti-join, run only when the
+        # sizes agree.
+        next_size = nxt.count()
+        changed = (next_size != size
+                   or nxt.join(current, ["u", "v"], "left_anti").limit(1).count() > 0)
+        current, size = nxt, next_size
         if not changed:
             break
     else:
