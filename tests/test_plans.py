@@ -43,3 +43,14 @@ def test_value_filter_is_literal_within_bound_and_a_semi_join_beyond(spark):
     assert sorted(small.collect()) == sorted(large.collect())
     assert {r.k for r in small.collect()} == {1, 3}
     assert "LeftSemi" in _plan(large) and "LeftSemi" not in _plan(small)
+
+
+def test_file_report_reads_no_data_columns(spark, sf0001):
+    plan = _plan(history.history_partition_files(spark, sf0001))
+    assert "ReadSchema: struct<>" in plan
+
+
+def test_latency_by_page_aggregates_before_the_page_shuffle(spark, sf0001):
+    from repolake.plans import scanlog
+    plan = _plan(scanlog.scan_latency_by_page(spark, sf0001))
+    assert "partial_percentile_approx" in plan and "BatchEvalPython" not in plan
