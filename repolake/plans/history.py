@@ -179,6 +179,10 @@ def batch_copies(snapshots: DataFrame) -> DataFrame:
                  .withColumn("dataset_rows", F.col("batch_rows") * F.col("copies")))
 
 
+# Rows of the replayed analytics dataset one write task should produce.
+ROWS_PER_WRITE_TASK = 1_000_000
+
+
 def analytics_replay(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """What the analytics dataset holds after curating and publishing every stored run in order.
 
@@ -192,7 +196,12 @@ def analytics_replay(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     snapshots = read_repo_snapshots(spark, data_dir)
     summary = bounded_lookup(batch_copies(snapshots))
     curated = curate_runs(snapshots, read_scan_runs(spark, data_dir), keep_run_id=True)
-    repeated = (curated.join(summary.select("run_id", "copies"), "run_id")
+    # Copies multiply each run's rows where they are made, and early runs get the most:
+    # spread the curated rows (not the copies) over enough tasks for the output first.
+    out_rows = summary.agg(F.sum("dataset_rows")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-out_rows // ROWS_PER_WRITE_TASK))
+    repeated = (curated.repartition(int(tasks), "run_id", "id")
+                       .join(summary.select("run_id", "copies"), "run_id")
                        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
     number = append_analytics(repeated, lake.analytics)
     publish_view(spark, lake.analytics, "repos", number)

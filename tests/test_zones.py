@@ -225,3 +225,20 @@ def test_compaction_to_size_splits_large_dates_and_keeps_rows(spark, sf0001):
     whole = lake.path("whole")
     compact_to_size(spark, lake.history, whole)
     assert all(files == 1 for files, _, _ in _files_on_disk(whole).values())
+
+
+def test_replayed_dataset_holds_each_batch_once_per_later_publish(spark, sf0001):
+    from repolake.plans.history import analytics_replay, backfill
+    from tests.compare import duck
+    lake = _lake(spark)
+    analytics_replay(spark, sf0001, lake=lake)
+    got = {str(r.processed_at): r[1] for r in
+           read_analytics(spark, lake.analytics).groupBy("processed_at").count().collect()}
+    expected = dict(duck(sf0001).execute("""
+        WITH per_run AS (SELECT run_id, count(*) AS n FROM repo_snapshots GROUP BY run_id),
+        copies AS (SELECT run_id, n, row_number() OVER (ORDER BY run_id DESC) AS k FROM per_run)
+        SELECT CAST(r.run_date AS VARCHAR), sum(n * k) FROM copies JOIN scan_runs r USING (run_id)
+        GROUP BY r.run_date""").fetchall())
+    assert got == {d: int(n) for d, n in expected.items()}
+    assert set(map(tuple, read_analytics(spark, lake.analytics).distinct().collect())) == \
+        set(map(tuple, backfill(spark, sf0001).distinct().collect()))
