@@ -132,9 +132,10 @@ def compact_to_size(spark: SparkSession, source: str, target: str,
     plan = bounded_lookup(per_date.withColumn(
         "_first", F.coalesce(F.sum("_slots").over(earlier), F.lit(0)).cast("int")))
     total = plan.agg(F.sum("_slots")).first()[0]
+    history = read_history(spark, source)
     if not total:
+        history.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(target)
         return
-    history = read_history(spark, source)
     slot = F.col("_first") + F.pmod(F.xxhash64(*[F.col(c) for c in CURATED_FIELDS]), F.col("_slots"))
     (history.join(plan, history[PARTITION_COLUMN].eqNullSafe(plan["_date"]))
             .withColumn("_slot", slot)

@@ -242,3 +242,11 @@ def test_replayed_dataset_holds_each_batch_once_per_later_publish(spark, sf0001)
     assert got == {d: int(n) for d, n in expected.items()}
     assert set(map(tuple, read_analytics(spark, lake.analytics).distinct().collect())) == \
         set(map(tuple, backfill(spark, sf0001).distinct().collect()))
+
+
+def test_compaction_to_size_of_an_empty_history_is_empty(spark):
+    from repolake.operators.zones import compact_to_size
+    lake = _lake(spark)
+    append_history(curate(_raw(spark, []), "2024-01-01"), lake.history)
+    compact_to_size(spark, lake.history, lake.path("sized"))
+    assert read_history(spark, lake.path("sized")).count() == 0
