@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from repolake.operators.lookup import bounded_lookup
 from repolake.sources.tables import (
@@ -109,6 +110,52 @@ def scan_latency_by_page(spark: SparkSession, data_dir: str, accuracy: int = 10_
              "max_ms")
 
 
+def scan_budget_by_org(spark: SparkSession, data_dir: str, recent_scans: int = 5) -> DataFrame:
+    """Per organization: the requests, backoff seconds and wall time to budget for its
+    next scan, from its ``recent_scans`` most recent scans in the request log.
+
+    The next scan is planned for the most pages any recent scan requested (scans that
+    stopped early request fewer). With ``p`` the share of failed tries, a page costs
+    ``1 + p + ... + p**4`` tries and ``2p + 4p**2 + 8p**3 + 16p**4`` seconds of backoff
+    (a page is tried at most five times, waiting ``2**k`` s after the k-th failed try);
+    the wall time adds the mean latency of a try.
+
+    The log is first reduced to one row per (run, organization) -- partial aggregates
+    before the shuffle, so the hot organization is never one task's input -- and the
+    recency window ranks those few rows per organization.
+    """
+    per_scan = attempts(spark, data_dir).groupBy("run_id", "org_login").agg(
+        F.max("page").alias("pages"),
+        F.count(F.lit(1)).alias("tries"),
+        F.count(F.when(_failed(), 1)).alias("failed_tries"),
+        F.sum("elapsed_ms").alias("ms"),
+        F.count("elapsed_ms").alias("timed_tries"),
+    )
+    newest_first = Window.partitionBy("org_login").orderBy(F.col("run_id").desc())
+    recent = per_scan.withColumn("_n", F.row_number().over(newest_first)).where(F.col("_n") <= recent_scans)
+    per_org = recent.groupBy("org_login").agg(
+        F.count(F.lit(1)).alias("scans"),
+        F.max("pages").cast("int").alias("pages"),
+        F.avg("pages").alias("avg_pages"),
+        F.sum("tries").cast("bigint").alias("tries"),
+        F.sum("failed_tries").cast("bigint").alias("failed_tries"),
+        (F.sum("ms") / F.sum("timed_tries")).alias("avg_ms"),
+    )
+    p = F.col("failed_tries") / F.col("tries")
+    tries_per_page = sum((p ** k for k in range(1, MAX_TRIES)), F.lit(1.0))
+    backoff_per_page = sum((F.lit(2.0 ** k) * p ** k for k in range(1, MAX_TRIES)), F.lit(0.0))
+    out = per_org.select(
+        "org_login", "scans", "pages", "avg_pages", "tries", "failed_tries",
+        p.alias("fail_rate"), "avg_ms",
+        (F.col("pages") * tries_per_page).alias("expected_requests"),
+        (F.col("pages") * backoff_per_page).alias("expected_backoff_s"),
+    )
+    return out.withColumn(
+        "expected_seconds",
+        F.col("expected_requests") * F.coalesce(F.col("avg_ms"), F.lit(0.0)) / 1000.0
+        + F.col("expected_backoff_s"))
+
+
 # DuckDB reference SQL of the request-log queries.
 REQUEST_RETRY_STATS_SQL = """
 WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM request_attempts),
@@ -140,3 +187,27 @@ SELECT r.run_id, r.run_date, r.status,
        coalesce(t.orgs, 0) AS orgs, coalesce(t.failed_tries, 0) AS failed_tries,
        CAST(coalesce(s.n, 0) + coalesce(l.n, 0) AS BIGINT) AS records
 FROM scan_runs r LEFT JOIN t USING (run_id) LEFT JOIN s USING (run_id) LEFT JOIN l USING (run_id)"""
+
+SCAN_BUDGET_BY_ORG_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM request_attempts),
+s AS (
+    SELECT run_id, org_login, max(page) AS pages, count(*) AS tries,
+           count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed_tries,
+           sum(elapsed_ms) AS ms, count(elapsed_ms) AS timed_tries
+    FROM a GROUP BY run_id, org_login
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY org_login ORDER BY run_id DESC) AS n FROM s),
+o AS (
+    SELECT org_login, count(*) AS scans, CAST(max(pages) AS INTEGER) AS pages,
+           avg(pages) AS avg_pages, sum(tries)::BIGINT AS tries,
+           sum(failed_tries)::BIGINT AS failed_tries,
+           sum(ms)::DOUBLE / sum(timed_tries) AS avg_ms,
+           sum(failed_tries)::DOUBLE / sum(tries) AS p
+    FROM r WHERE n <= 5 GROUP BY org_login
+)
+SELECT org_login, scans, pages, avg_pages, tries, failed_tries, p AS fail_rate, avg_ms,
+       pages * (1 + p + p^2 + p^3 + p^4) AS expected_requests,
+       pages * (2*p + 4*p^2 + 8*p^3 + 16*p^4) AS expected_backoff_s,
+       pages * (1 + p + p^2 + p^3 + p^4) * coalesce(avg_ms, 0) / 1000
+           + pages * (2*p + 4*p^2 + 8*p^3 + 16*p^4) AS expected_seconds
+FROM o"""
