@@ -54,3 +54,11 @@ def test_latency_by_page_aggregates_before_the_page_shuffle(spark, sf0001):
     from repolake.plans import scanlog
     plan = _plan(scanlog.scan_latency_by_page(spark, sf0001))
     assert "partial_percentile_approx" in plan and "BatchEvalPython" not in plan
+
+
+def test_scan_budget_reduces_per_scan_and_limits_before_the_org_shuffle(spark, sf0001):
+    from repolake.plans import scanlog
+    plan = _plan(scanlog.scan_budget_by_org(spark, sf0001))
+    assert plan.count("WindowGroupLimit") == 2
+    assert "ReadSchema: struct<attempt_id:bigint,run_id:bigint,org_login:string,page:int," \
+           "http_status:int,elapsed_ms:int>" in plan
