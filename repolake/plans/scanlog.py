@@ -156,6 +156,36 @@ def scan_budget_by_org(spark: SparkSession, data_dir: str, recent_scans: int = 5
         + F.col("expected_backoff_s"))
 
 
+def rate_limit_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scan run: how close it came to the API's rate limit -- tries, tries that
+    reported the remaining allowance, the lowest allowance with the organization and
+    time it was seen, the allowance at the run's last reporting try, and the 403
+    (forbidden, as sent when the limit is hit) responses.
+
+    Ties on the lowest allowance or the last time are broken by the smaller attempt_id,
+    so the result is repeatable. The aggregates are partial per task before the shuffle
+    by run, so a run holding most of the log is never one task's input.
+    """
+    known = F.col("rate_remaining").isNotNull()
+    low = F.struct("rate_remaining", "requested_at", "attempt_id", "org_login")
+    last = F.struct("requested_at", (-F.col("attempt_id")).alias("_tie"), "rate_remaining")
+    per_run = attempts(spark, data_dir).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("tries"),
+        F.count("rate_remaining").alias("reported"),
+        F.min(F.when(known, low)).alias("_low"),
+        F.max(F.when(known, last)).alias("_last"),
+        F.count(F.when(F.col("http_status") == 403, 1)).alias("forbidden"),
+    )
+    return per_run.select(
+        "run_id", "tries", "reported",
+        F.col("_low.rate_remaining").alias("min_remaining"),
+        F.col("_low.requested_at").alias("min_at"),
+        F.col("_low.org_login").alias("min_org"),
+        F.col("_last.rate_remaining").alias("last_remaining"),
+        "forbidden",
+    )
+
+
 # DuckDB reference SQL of the request-log queries.
 REQUEST_RETRY_STATS_SQL = """
 WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM request_attempts),
@@ -211,3 +241,25 @@ SELECT org_login, scans, pages, avg_pages, tries, failed_tries, p AS fail_rate,
        pages * (1 + p + p^2 + p^3 + p^4) * coalesce(avg_ms, 0) / 1000
            + pages * (2*p + 4*p^2 + 8*p^3 + 16*p^4) AS expected_seconds
 FROM o"""
+
+RATE_LIMIT_BY_RUN_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM request_attempts),
+lo AS (
+    SELECT run_id, rate_remaining, requested_at, org_login,
+           row_number() OVER (PARTITION BY run_id ORDER BY rate_remaining, requested_at, attempt_id) AS n
+    FROM a WHERE rate_remaining IS NOT NULL
+),
+la AS (
+    SELECT run_id, rate_remaining,
+           row_number() OVER (PARTITION BY run_id ORDER BY requested_at DESC, attempt_id) AS n
+    FROM a WHERE rate_remaining IS NOT NULL
+),
+t AS (
+    SELECT run_id, count(*) AS tries, count(rate_remaining) AS reported,
+           count(*) FILTER (WHERE http_status = 403) AS forbidden
+    FROM a GROUP BY run_id
+)
+SELECT t.run_id, t.tries, t.reported, lo.rate_remaining AS min_remaining, lo.requested_at AS min_at,
+       lo.org_login AS min_org, la.rate_remaining AS last_remaining, t.forbidden
+FROM t LEFT JOIN lo ON lo.run_id = t.run_id AND lo.n = 1
+       LEFT JOIN la ON la.run_id = t.run_id AND la.n = 1"""

@@ -60,6 +60,7 @@ CASES.update({
     "request_retry_stats": (scanlog.request_retry_stats, scanlog.REQUEST_RETRY_STATS_SQL),
     "run_health": (scanlog.run_health, scanlog.RUN_HEALTH_SQL),
     "scan_budget_by_org": (scanlog.scan_budget_by_org, scanlog.SCAN_BUDGET_BY_ORG_SQL),
+    "rate_limit_by_run": (scanlog.rate_limit_by_run, scanlog.RATE_LIMIT_BY_RUN_SQL),
     "scan_list": (catalog.scan_list, catalog.SCAN_LIST_SQL),
     "catalog_coverage": (catalog.catalog_coverage, catalog.CATALOG_COVERAGE_SQL),
     "repo_identity_components": (identity.repo_identity_components,
