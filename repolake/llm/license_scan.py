@@ -64,11 +64,14 @@ see <https://www.gnu.org/licenses/>."""),
 ]
 
 
+def normalized(text: Column) -> Column:
+    """Lower-case text with ASCII punctuation read as blanks."""
+    return F.translate(F.lower(text), PUNCTUATION, " " * len(PUNCTUATION))
+
+
 def bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words (lower case, ASCII punctuation read as blanks), as
-    hashes."""
-    words = split_words(F.translate(F.lower(text), PUNCTUATION, " " * len(PUNCTUATION)))
-    return bind(words, lambda w: F.array_distinct(F.zip_with(
+    """Distinct pairs of neighbouring words of a normalized text, as hashes."""
+    return bind(split_words(text), lambda w: F.array_distinct(F.zip_with(
         F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))),
         F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(0))),
         lambda first, second: F.xxhash64(first, second))))
@@ -80,7 +83,7 @@ def template_sizes(spark: SparkSession, templates: list[tuple[str, str]] = TEMPL
     reach = (2 - min_dice) / min_dice
     size = F.size("template")
     return (spark.createDataFrame(templates, "license string, text string")
-                 .select("license", bigrams(F.col("text")).alias("template"))
+                 .select("license", bigrams(normalized(F.col("text"))).alias("template"))
                  .where(size > 0)
                  .select("license", "template", F.explode(F.sequence(
                      F.ceil(size / reach - 1e-9), F.floor(size * reach + 1e-9))).alias("n_bigrams")))
@@ -94,9 +97,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     Null and empty texts match nothing. Rows that repeat a doc_id are counted together. An
     empty table gives an empty result.
     """
-    text = text_or_empty()
-    passages = docs.select("doc_id", F.explode(F.array_distinct(F.concat(
-        F.array(text), F.split(text, "\n\\s*\n"), F.split(text, "\n")))).alias("passage"))
+    passages = docs.select("doc_id", F.explode(bind(normalized(text_or_empty()), lambda text: (
+        F.array_distinct(F.concat(F.array(text), F.split(text, "\n\\s*\n"), F.split(text, "\n"))))))
+        .alias("passage"))
     sets = passages.select("doc_id", bigrams(F.col("passage")).alias("pairs")).withColumn(
         "n_bigrams", F.size("pairs").cast("long"))
     dice = (2 * F.size(F.array_intersect("pairs", "template"))

@@ -20,19 +20,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolake.llm.text import (
-    WHITE_SPACE, bind, has_word, line_key, split_words, text_or_empty, without,
-)
+from repolake.llm.text import bind, has_word, line_key, split_words, text_or_empty
 from repolake.operators.lookup import bounded_lookup
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A line is boilerplate of its host when it is in more texts than both of these.
 MIN_LINE_TEXTS = 20
 MAX_LINE_SHARE = 0.02
-# A document is depleted when less than this share of its words is left.
-MIN_WORDS_LEFT = 0.3
+# A document is depleted when less than this share of its characters is left.
+MIN_TEXT_LEFT = 0.3
 # Most hosts whose line lists are broadcast; beyond it the join shuffles by host.
 MAX_BROADCAST_HOSTS = 10_000
 
@@ -72,8 +70,8 @@ def text_statistics(text: Column) -> dict[str, Column]:
     words = split_words(text)
     return {
         "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(without(text, WHITE_SPACE)).cast("long"),
-        "n_symbols": (F.length(text) - F.length(without(text, SYMBOLS))).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": repeated_lines(text).cast("long"),
         "n_repeat_words": repeated_words(words).cast("long"),
     }
@@ -122,10 +120,11 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", max_share: float
     clean = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(F.split("text", "\n"), stays), "\n"))
     measured = (keyed.join(boilerplate, F.col("host").eqNullSafe(F.col("line_host")), "left")
-                     .select("row", *[c.alias(n) for n, c in stats.items()], clean.alias("clean_text")))
+                     .select("row", *[c.alias(n) for n, c in stats.items()], clean.alias("clean_text"),
+                             F.length("text").alias("length")))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    left = F.length(without(F.col("clean_text"), WHITE_SPACE))
     return (measured.withColumn("base_failed", failed)
                     .withColumn("kept", ~F.col("base_failed")
-                                & (left >= MIN_WORDS_LEFT * F.col("word_chars"))))
+                                & (F.length("clean_text") >= MIN_TEXT_LEFT * F.col("length")))
+                    .drop("length"))

@@ -22,11 +22,6 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, "[\\x20\\x09-\\x0D]+"), "")
 
 
-def without(text: Column, characters: str) -> Column:
-    """``text`` with every one of ``characters`` deleted."""
-    return F.translate(text, characters, "")
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body and its
     lambdas refer to it (an expression named inside a lambda is otherwise computed again for
@@ -35,10 +30,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line that ignores case and white space."""
-    return F.xxhash64(without(F.lower(line), WHITE_SPACE))
+    """Hash of a line that ignores case and white space around it."""
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(WHITE_SPACE))))
 
 
 def has_word(line: Column) -> Column:
     """Whether a line holds anything but white space."""
-    return without(line, WHITE_SPACE) != ""
+    return F.btrim(line, F.lit(WHITE_SPACE)) != ""
