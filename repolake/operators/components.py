@@ -1,10 +1,16 @@
 """Connected components of a large undirected graph, as iterated DataFrame joins.
 
-The alternating large-star / small-star rounds of Kiveris et al., "Connected
-Components in MapReduce and Beyond" (SoCC 2014): every round is a group-by and a
-join keyed by node, and after O(log^2 n) rounds every node points at the least
-node of its component. Edges are checkpointed to the shared folder every round,
-so the lineage stays short and a lost executor costs at most one round.
+Every node carries a label, at first the least node next to it. Each round lowers labels in
+two ways: a node takes the least label among its neighbours and hands it on to the node it was
+labelled with before, and then every label is replaced by that node's own label, which halves
+the distances to go. Labels only ever fall, so a round that leaves their sum unchanged has
+changed nothing, and all nodes of a component then carry its least node.
+
+A node may have a third of all edges, and a component a third of all nodes. Joins therefore
+read plain tables in which the node's label is one row, so adaptive execution can split the
+side with the many rows, and aggregates combine before they shuffle. Each round is
+checkpointed to the shared folder: the lineage stays short and a lost executor costs at most
+one round.
 """
 
 from __future__ import annotations
@@ -15,52 +21,39 @@ from pyspark.sql import functions as F
 from repolake.lake import ensure_checkpoint_dir
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+def _lowered(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labels after each node and its former label have seen the labels next to the node."""
+    near = (pairs.join(labels, pairs["v"] == labels["node"])
+                 .groupBy("u").agg(F.min("label").alias("near")))
+    offers = labels.join(near, labels["node"] == near["u"]).select(F.inline(F.array(
+        F.struct("node", F.least("label", "near").alias("label")),
+        F.struct(F.col("label").alias("node"), F.least("label", "near").alias("label")))))
+    return offers.groupBy("node").agg(F.min("label").alias("label"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = _undirected(edges)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (both.join(low, "u").where(F.col("v") > F.col("u"))
-                .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+def _shortcut(labels: DataFrame) -> DataFrame:
+    """Labels replaced by their own labels."""
+    parents = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+    return labels.join(parents, "label").select("node", F.col("next").alias("label"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    both = _undirected(edges)
-    down = both.where(F.col("v") <= F.col("u"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    return (down.join(low, "u")
-                .select(F.col("v").alias("u"), F.col("m").alias("v"))
-                .unionByName(low.select("u", F.col("m").alias("v")))
-                .where(F.col("u") != F.col("v")).distinct())
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(u, v)``; component is its least node.
 
     Nodes are BIGINT. Self-loops ``(n, n)`` are allowed and make isolated nodes appear.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = _undirected(edges).select(F.col("u").alias("node")).distinct()
-    current = (edges.select("u", "v").where(F.col("u") != F.col("v"))
-                    .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-                    .distinct().checkpoint(eager=True))
-    size = current.count()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        # Both are sets of edges, so they are equal when they are the same size and
-        # nothing in one is missing from the other: one anti-join, run only when the
-        # sizes agree.
-        next_size = nxt.count()
-        changed = (next_size != size
-                   or nxt.join(current, ["u", "v"], "left_anti").limit(1).count() > 0)
-        current, size = nxt, next_size
-        if not changed:
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = (edges.select(F.inline(F.array(F.struct("u", "v"),
+                                           F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+                  .distinct().checkpoint(eager=True))
+    labels = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label"))
+    labels = labels.withColumnRenamed("u", "node").checkpoint(eager=True)
+    total = F.sum(F.col("label").cast("decimal(38,0)"))
+    before = labels.agg(total).first()[0]
+    while before is not None:
+        labels = _shortcut(_lowered(pairs, labels).checkpoint(eager=True)).checkpoint(eager=True)
+        after = labels.agg(total).first()[0]
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    parent = current.groupBy("u").agg(F.min("v").alias("component"))
-    return (nodes.join(parent, nodes["node"] == parent["u"], "left")
-                 .select("node", F.coalesce("component", "node").alias("component")))
+        before = after
+    return labels.select("node", F.col("label").alias("component"))
