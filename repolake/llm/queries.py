@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolake.llm import license_scan, line_dedup, quality_rules, source_mixing
+from repolake.llm import (
+    exact_dedup, language_id, license_scan, line_dedup, quality_rules, simhash_dedup, source_mixing,
+)
 from repolake.sources.tables import read_table
 
 
@@ -34,3 +36,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses found in the documents."""
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return simhash_dedup.near_duplicates(docs).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays for every document, texts compared without white space."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return exact_dedup.exact_duplicates(docs).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, by a model fitted on three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.predict(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
