@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolake.llm import (
-    exact_dedup, language_id, license_scan, line_dedup, quality_rules, simhash_dedup, source_mixing,
+    exact_dedup, language_id, license_scan, line_dedup, quality_rules, repeated_text, simhash_dedup,
+    source_mixing,
 )
 from repolake.sources.tables import read_table
 
@@ -59,3 +60,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out))
     return language_id.predict(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["hi"] - r["lo"])
+    return repeated_text.remove_repeated_text(docs).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("runs").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
