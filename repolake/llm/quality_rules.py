@@ -100,7 +100,8 @@ def frequent_lines(docs: DataFrame, max_share: float = MAX_LINE_SHARE,
 def apply_quality_rules(docs: DataFrame, host: str = "source", max_share: float = MAX_LINE_SHARE,
                         min_texts: int = MIN_LINE_TEXTS) -> DataFrame:
     """One row per row of ``docs``: ``row`` (its columns), the text statistics, ``base_failed``,
-    ``clean_text`` (the text without its host's frequent lines) and ``kept``.
+    ``clean_text`` (the text without its host's frequent lines, or the whole text of a document
+    kept for holding them) and ``kept``.
 
     A null text is read as empty and fails; null hosts form one host. Repeated rows get the
     same verdict; an empty table gives an empty result.
@@ -112,19 +113,33 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", max_share: float
         frequent_lines(keyed.select("doc_id", "host", "text"), max_share, min_texts),
         MAX_BROADCAST_HOSTS)
 
-    def stays(line: Column) -> Column:
-        return bind(F.array_position("frequent", line_key(line)), lambda at: (at == 0)
-                    | (F.get(F.col("holders"), at.cast("int") - 1) == F.col("doc_id")))
+    def left(also_held: bool) -> Column:
+        """The text without frequent lines, or with those that this document is to keep."""
+        def stays(line: Column) -> Column:
+            return bind(F.array_position("frequent", line_key(line)), lambda at: (at == 0) | (
+                F.lit(also_held) & (F.get(F.col("holders"), at.cast("int") - 1) == F.col("doc_id"))))
+        return F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
 
-    stats = text_statistics(F.col("text"))
-    clean = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(F.split("text", "\n"), stays), "\n"))
+    enough = MIN_TEXT_LEFT * F.length("text")
+    plain = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(left(also_held=False))
     measured = (keyed.join(boilerplate, F.col("host").eqNullSafe(F.col("line_host")), "left")
-                     .select("row", *[c.alias(n) for n, c in stats.items()], clean.alias("clean_text"),
-                             F.length("text").alias("length")))
+                     .withColumn("plain", plain)
+                     .withColumn("depleted", F.length("plain") < enough)
+                     .withColumn("holder", F.when(F.col("depleted"), F.length(left(also_held=True)) >= enough)
+                                            .otherwise(False))
+                     .select("row", *[c.alias(n) for n, c in text_statistics(F.col("text")).items()],
+                             F.when(F.col("holder"), F.col("text")).otherwise(F.col("plain")).alias("clean_text"),
+                             (~F.col("depleted") | F.col("holder")).alias("enough_left")))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     return (measured.withColumn("base_failed", failed)
-                    .withColumn("kept", ~F.col("base_failed")
-                                & (F.length("clean_text") >= MIN_TEXT_LEFT * F.col("length")))
-                    .drop("length"))
+                    .withColumn("kept", ~F.col("base_failed") & F.col("enough_left")).drop("enough_left"))
+
+
+def keep_good(docs: DataFrame, **options) -> DataFrame:
+    """The kept rows of ``docs`` with their clean texts; ``n_chars``, where there is one, follows."""
+    kept = apply_quality_rules(docs, **options).where("kept")
+    row = F.col("row").withField("text", F.col("clean_text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("clean_text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(row.alias("row")).select("row.*")

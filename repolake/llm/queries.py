@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolake.lake import Lake
 from repolake.llm import (
-    exact_dedup, language_id, license_scan, line_dedup, quality_rules, repeated_text, simhash_dedup,
-    source_mixing,
+    exact_dedup, language_id, license_scan, line_dedup, packing, quality_rules, repeated_text,
+    simhash_dedup, source_mixing, warc,
 )
 from repolake.sources.tables import read_table
 
@@ -69,3 +72,30 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_text.remove_repeated_text(docs).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("runs").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 4096 tokens."""
+    return packed(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents packed with the tokenizer ``word_bpe_49k.json`` of folder ``$TOKENIZER_DIR``;
+    each piece's tokens are told by their CRC-32."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(docs, tokenizer)
+    return packing.pack_pieces(pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives written to a fresh folder."""
+    folder = Lake.fresh(spark, "warc").root
+    warc.write_archives(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), folder)
+    page = lambda name: F.regexp_extract(name, "<urn:page:(-?\\d+)>", 1).cast("long")
+    response = F.col("record_type") == "response"
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.when(response, warc.base32_sha1(F.col("payload")))
+         .otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", F.when(~response, page("refers_to")).alias("refers_to"))

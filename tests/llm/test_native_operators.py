@@ -64,9 +64,13 @@ def test_documents_made_of_frequent_lines_are_rejected(spark):
     got = {r["row"]["doc_id"]: r for r in quality_rules.apply_quality_rules(documents(spark, rows)).collect()}
     rejected = {i for i, r in got.items() if not r.kept}
     assert rejected == set(range(101, 130))
-    assert got[100].clean_text == f"{menu}\nown 0"
+    assert got[100].clean_text == f"{menu}\nown 0"  # the first holder stays whole
     assert got[105].clean_text == "own 5"
     assert got[201].clean_text == prose(201, 200)
+    good = quality_rules.keep_good(documents(spark, rows))
+    assert ", ".join(" ".join(x).replace("bigint", "long") for x in good.dtypes) == DOCS
+    assert {(r.doc_id, r.text, r.n_chars) for r in good.collect()} == {
+        (i, r.clean_text, len(r.clean_text)) for i, r in got.items() if r.kept}
 
 
 def test_lines_on_many_sites_are_removed_except_once(spark):
