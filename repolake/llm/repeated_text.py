@@ -12,7 +12,8 @@ and the verdict on all others is induced from it:
 2. Phrases are grouped by anchor and by the hash of all bytes they cover. Where the whole
    phrase occurs again, all its strings do. This settles copies and the inside of passages.
 3. What is left are phrases at the edge of repeated passages, which share an anchor but not all
-   bytes. One phrase of each content is looked at string by string.
+   bytes. One phrase of each content is looked at string by string, all phrases of an anchor
+   together; where an anchor has too many, their strings are dealt out instead.
 
 Strings are compared by two 64-bit hashes: in step 2 those of anchor and content, in step 3 two of
 the string. No
@@ -37,6 +38,8 @@ SPAN = 200
 GRAM = 32
 # Most rows of anchors, phrases or removed runs that are broadcast, at up to 40 bytes each.
 MAX_BROADCAST = 1_000_000
+# Most phrases of one anchor that are compared in one task.
+MAX_TOGETHER = 5_000
 
 
 def _gram_hashes(data: bytes) -> np.ndarray:
@@ -108,9 +111,9 @@ def _lookup(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST else df
 
 
-def _string_hashes(data: bytes, starts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+def _string_hashes(grams: np.ndarray, starts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Two 64-bit hashes of the ``span``-byte string at each start, joined from its grams."""
-    grams, total, other = _gram_hashes(data), np.uint64(0), np.uint64(0)
+    total, other = np.uint64(0), np.uint64(0)
     for at in [*range(0, span - GRAM, GRAM), span - GRAM]:
         gram = grams[starts + at]
         total = (total ^ gram) * np.uint64(0x9FB21C651E98DF25)
@@ -120,27 +123,80 @@ def _string_hashes(data: bytes, starts: np.ndarray, span: int) -> tuple[np.ndarr
     return total.view(np.int64), other.view(np.int64)
 
 
-def _strings(docs: DataFrame, edges: DataFrame, n_edges: int, span: int) -> DataFrame:
-    """``(string, check, doc_id, copy, start)``: hashes of every string of the ``edges`` phrases."""
+def _strings(part: pd.DataFrame, span: int) -> pd.DataFrame:
+    """``(string, check, row, start)``: hashes of every string of the phrases in ``part``, whose
+    ``data`` are the bytes they cover, with the phrase's row number."""
+    sizes = part["data"].map(len).to_numpy()
+    counts = sizes - span + 1
+    row = np.repeat(np.arange(len(part)), counts)
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    grams = _gram_hashes(b"".join(part["data"]))
+    string, check = _string_hashes(grams, (np.cumsum(sizes) - sizes)[row] + within, span)
+    return pd.DataFrame({"string": string, "check": check, "row": row,
+                         "start": part["first"].to_numpy()[row] + within})
+
+
+def _edge_data(docs: DataFrame, edges: DataFrame, span: int) -> DataFrame:
+    """``edges`` with ``data``, the bytes that each phrase covers."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):  # a part at a time bounds the rows held
-                part, starts, hashes = batch[at:at + 500], [], []
-                for data, firsts, lasts in zip(part["data"], part["firsts"], part["lasts"]):
-                    starts.append(np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts, lasts)]))
-                    hashes.append(_string_hashes(data, starts[-1], span))
-                counts = [len(s) for s in starts]
-                string, check = map(np.concatenate, zip(*hashes))
-                yield pd.DataFrame({"string": string, "check": check,
-                                    "doc_id": part["doc_id"].repeat(counts).to_numpy(),
-                                    "copy": part["copy"].repeat(counts).to_numpy(),
-                                    "start": np.concatenate(starts)})
+            rows = [(doc_id, copy, r["first"], r["anchor"], r["contents"], data[r["first"]:r["last"] + span])
+                    for doc_id, copy, data, found in batch.itertuples(index=False) for r in found]
+            yield pd.DataFrame(rows, columns=["doc_id", "copy", "first", "anchor", "contents", "data"])
 
     lists = edges.groupBy("doc_id", "copy").agg(
-        F.collect_list(F.struct("first", "last")).alias("runs")).select(
-        "doc_id", "copy", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts"))
-    return _keyed(docs).join(_lookup(lists, n_edges), ["doc_id", "copy"]).mapInPandas(
-        run, "string long, check long, doc_id long, copy long, start int")
+        F.collect_list(F.struct("first", "last", "anchor", "contents")).alias("found"))
+    return _keyed(docs).join(_lookup(lists, edges.count()), ["doc_id", "copy"]).mapInPandas(
+        run, "doc_id long, copy long, first int, anchor long, contents long, data binary")
+
+
+def _repeated_near(edges: DataFrame, span: int) -> DataFrame:
+    """Ranges of the repeated strings of ``edges``, comparing the phrases of an anchor in one task.
+
+    A task reads its phrases in order of anchor and holds those of one anchor, and a batch, at
+    a time.
+    """
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        found = _strings(part, span)
+        order = np.lexsort((found["check"], found["string"]))
+        string, check = found["string"].to_numpy()[order], found["check"].to_numpy()[order]
+        same = (string[1:] == string[:-1]) & (check[1:] == check[:-1])
+        again = np.zeros(len(found), bool)
+        again[order] = np.append(same, False) | np.append(False, same)
+        row, start = found["row"].to_numpy()[again], found["start"].to_numpy()[again]
+        new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
+        ends = np.append(new[1:], len(row)) - 1 if len(row) else new
+        own = part.iloc[row[new]]
+        return pd.DataFrame({"doc_id": own["doc_id"].to_numpy(), "copy": own["copy"].to_numpy(),
+                             "lo": start[new], "hi": start[ends] + span})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            open_anchor = held["anchor"] == held["anchor"].iloc[-1]
+            if not open_anchor.all():
+                yield compare(held[~open_anchor])
+                held = held[open_anchor]
+        if held is not None:
+            yield compare(held)
+
+    return edges.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+        run, "doc_id long, copy long, lo int, hi int")
+
+
+def _repeated_far(edges: DataFrame, span: int) -> DataFrame:
+    """The same for anchors with so many phrases that their strings are dealt out one by one."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = _strings(batch, span)
+            own = batch.iloc[found.pop("row")]
+            yield found.assign(doc_id=own["doc_id"].to_numpy(), copy=own["copy"].to_numpy())
+
+    strings = edges.mapInPandas(run, "string long, check long, start int, doc_id long, copy long")
+    again = strings.groupBy("string", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (strings.join(stored(again.select("string", "check"), "strings"), ["string", "check"], "left_semi")
+                   .select("doc_id", "copy", F.col("start").alias("lo"), (F.col("start") + span).alias("hi")))
 
 
 def repeated_runs(docs: DataFrame, span: int = SPAN) -> DataFrame:
@@ -156,12 +212,11 @@ def repeated_runs(docs: DataFrame, span: int = SPAN) -> DataFrame:
     whole = (shared.join(_lookup(copied, copied.count()), ["anchor", "content"], "left_semi")
                    .select("doc_id", "copy", F.col("first").alias("lo"), (F.col("last") + span).alias("hi")))
 
-    varied = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    edges = stored(contents.join(varied, "anchor", "left_semi").select("one.*"), "edges")
-    strings = _strings(docs, edges, edges.count(), span)
-    again = strings.groupBy("string", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    partly = (strings.join(stored(again.select("string", "check"), "strings"), ["string", "check"], "left_semi")
-                     .select("doc_id", "copy", F.col("start").alias("lo"), (F.col("start") + span).alias("hi")))
+    varied = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
+    edges = stored(contents.join(varied, "anchor").select("one.*", "anchor", "contents"), "edges")
+    data = stored(_edge_data(docs, edges, span), "edge-data")
+    partly = _repeated_near(data.where(F.col("contents") <= MAX_TOGETHER), span).unionByName(
+        _repeated_far(data.where(F.col("contents") > MAX_TOGETHER), span))
     return stored(_merged(whole.unionByName(partly)), "runs")
 
 

@@ -22,8 +22,9 @@ def expected(rows, span):
         yield doc_id, len(t), sum(gone), starts, bytes(b for b, g in zip(t, gone) if not g)
 
 
-@pytest.mark.parametrize("span", [200, 48])
-def test_all_repeated_strings_are_removed(spark, span):
+@pytest.mark.parametrize("span, together", [(200, 5000), (48, 5000), (200, 3)])
+def test_all_repeated_strings_are_removed(spark, monkeypatch, span, together):
+    monkeypatch.setattr(repeated_text, "MAX_TOGETHER", together)
     rng = random.Random(span)
     prose = lambda n: "".join(rng.choices("abcdefgh éü\n", k=n))
     passages = [prose(n) for n in (span - 30, span, span + 1, 3 * span, 1500)]
