@@ -14,8 +14,11 @@ whose waste leaves no room for a better plan. The best plan found so far is kept
 from __future__ import annotations
 
 import bisect
+import re
+import string
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +31,8 @@ from repolake.operators.lookup import bounded_lookup
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-MAX_REMEMBERED = 300_000
+# Words, and parts of words, whose tokens a Python worker remembers.
+MAX_REMEMBERED = 500_000
 # Fillings tried per sequence, and steps of the search for a better plan.
 MAX_FILLINGS = 4
 MAX_STEPS = 100_000
@@ -40,16 +44,63 @@ Plan = list[tuple[tuple[int, ...], int]]
 
 
 class _WordTokens(dict):
-    """Token ids of each white-space-separated word as little-endian bytes, worked out once."""
+    """Token ids of each white-space-separated word as little-endian bytes, worked out when first
+    asked for.
 
-    def __init__(self, tokenizer):
-        super().__init__({"": b""})
-        self.tokenizer = tokenizer
+    Nearly all words are Latin letters followed by punctuation, which the tokenizer splits there
+    after lower-casing. For those, letters and punctuation are remembered apart, and letters go
+    to the merges without the search for word boundaries. All others take the usual way.
+    """
 
-    def learn(self, words: set[str]) -> None:
-        words = list(words)
-        for word, found in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+    PUNCTUATION = string.punctuation.replace("'", "")
+    LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        super().__init__({"": b""})
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.merge = self.tokenizer.model.tokenize
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.parts = {"": b""}
+        # Byte-level vocabularies write printable bytes as themselves, the others from U+0100 on.
+        hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+        self.visible = {byte: 0x100 + i for i, byte in enumerate(hidden)}
+
+    def _encoded(self, part: str) -> bytes:
+        if part not in self.parts:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            self.parts[part] = b"".join([self.packed[i] for i in ids])
+        return self.parts[part]
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(self.PUNCTUATION)
+        ascii_only = letters.isascii()
+        if not (letters.isalpha() if ascii_only else self.LATIN.fullmatch(letters)):
+            found = self._encoded(word)
+        else:
+            lower = letters.lower()
+            found = self.parts.get(lower)
+            if found is None:
+                symbols = lower if ascii_only else lower.encode().decode("latin-1").translate(self.visible)
+                found = self.parts[lower] = b"".join([self.packed[t.id] for t in self.merge(symbols)])
+            if len(letters) < len(word):
+                found += self._encoded(word[len(letters):])
+        self[word] = found
+        return found
+
+    def forget(self) -> None:
+        """Bound the memory held, between documents."""
+        for held in (self, self.parts):
+            if len(held) > MAX_REMEMBERED:
+                held.clear()
+                held[""] = b""
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(definition: str) -> _WordTokens:
+    """One per Python worker, so that later tasks find the words of earlier ones."""
+    return _WordTokens(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
@@ -57,8 +108,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
     """``(doc_id, piece, start, length, ids)``: every document's tokens and the end mark, cut into
     pieces of at most ``sequence_tokens``; ``ids`` holds little-endian 32-bit integers.
 
-    The tokenizer must treat white space as a boundary and drop it, so that each word always
-    gives the same tokens. A null text counts as empty and gives the end mark alone. Repeated
+    The tokenizer must lower-case, and split letters from punctuation and at white space, which it
+    drops: each word then gives the same tokens wherever it stands. A null text counts as empty and gives the end mark alone. Repeated
     rows give their pieces again.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -66,19 +117,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
     end = np.array([end_of_document], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        known = _WordTokens(Tokenizer.from_str(definition.value))
+        known = _word_tokens(definition.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch[at:at + 500]
-                texts = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-                         for t in part["text"]]
-                if len(known) > MAX_REMEMBERED:
-                    known = _WordTokens(known.tokenizer)
-                known.learn(set().union(*texts) - known.keys())
                 rows = []
-                for doc_id, words in zip(part["doc_id"], texts):
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    known.forget()
+                    words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
                     ids = b"".join(map(known.__getitem__, words)) + end
                     for piece, start in enumerate(range(0, len(ids) // 4, sequence_tokens)):
                         own = ids[4 * start:4 * (start + sequence_tokens)]
