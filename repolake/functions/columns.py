@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # fraction optional) and a zone designator (Z or a numeric offset).
 _ISO_TIMESTAMP = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 
@@ -39,7 +39,7 @@ def utc_timestamp(c: Column | str) -> Column:
     time zone. Text already in the canonical UTC shape -- nearly all of it -- is
     cast directly; only the rest is matched against the full pattern.
     """
-    s = F.trim(_col(c))
+    s = _col(c)
     date = F.regexp_extract(s, _ISO_TIMESTAMP, 1)
     hm = F.regexp_extract(s, _ISO_TIMESTAMP, 2)
     sec = F.regexp_extract(s, _ISO_TIMESTAMP, 3)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolake.lake import Lake
-from repolake.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
+from repolake.operators.lookup import bounded_lookup, keep_values
 from repolake.operators.pages import (
     SCAN_KEYS, VERDICT_COLUMNS, label_pages, newest_scan_per_org, raw_snapshot, scan_records,
     scan_summary,
@@ -27,7 +27,7 @@ def newest_landed_run(pages: DataFrame):
 
 
 def ingest_run(spark: SparkSession, pages: DataFrame, scan_runs: DataFrame, run_id,
-               raw_path: str, max_scans: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+               raw_path: str) -> tuple[DataFrame, bool]:
     """Ingest the landed pages of one run into the raw snapshot at ``raw_path``.
 
     A per-scan summary (end page and records kept, from array lengths only) is taken
@@ -38,20 +38,14 @@ def ingest_run(spark: SparkSession, pages: DataFrame, scan_runs: DataFrame, run_
     """
     run_pages = pages.where(F.col("run_id") == F.lit(run_id))
     limits = scan_runs.where(F.col("run_id") == F.lit(run_id))
-    summary = scan_summary(run_pages, limits)
-    scans = summary.limit(max_scans + 1).collect()
-    if len(scans) > max_scans:
-        ends = summary
-        total = summary.agg(F.sum("records")).first()[0] or 0
-    else:
-        for row in scans:
-            log.info("run %s: %s records from %s", run_id, row["records"], row["org_login"])
-        ends = F.broadcast(spark.createDataFrame(scans, summary.schema))
-        total = sum(row["records"] or 0 for row in scans)
+    summary = bounded_lookup(scan_summary(run_pages, limits))
+    for row in summary.toLocalIterator():
+        log.info("run %s: %s records from %s", run_id, row["records"], row["org_login"])
+    total = summary.agg(F.sum("records")).first()[0] or 0
     if total == 0:
         log.warning("run %s landed no records; the raw snapshot is left as it was", run_id)
         return spark.createDataFrame([], RAW_SCHEMA), False
-    raw_snapshot(scan_records(run_pages, ends=ends)).write.mode("overwrite").parquet(raw_path)
+    raw_snapshot(scan_records(run_pages, ends=summary)).write.mode("overwrite").parquet(raw_path)
     return read_raw_snapshot(spark, raw_path), True
 
 
@@ -84,7 +78,7 @@ def ingest_resume(spark: SparkSession, data_dir: str, run_date=None) -> DataFram
                          .join(runs.select("run_id", "run_date"), "run_id")
                          .agg(F.max("run_date")).first()[0])
     date_runs = runs.where(F.col("run_date") == F.lit(str(run_date)).cast("date"))
-    day_pages = pages.join(date_runs.select("run_id"), on="run_id", how="left_semi")
+    day_pages = keep_values(pages, "run_id", date_runs.select("run_id"))
     return scan_records(newest_scan_per_org(day_pages), date_runs)
 
 
@@ -92,7 +86,7 @@ def validate_pages(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     """Verdict per landed page; pages that cannot be used are copied to quarantine."""
     lake = lake or Lake.fresh(spark, "pages")
     labelled = label_pages(read_api_pages(spark, data_dir))
-    labelled.where(F.col("verdict") != "ok").write.mode("append").parquet(lake.path("quarantine", "pages"))
+    labelled.where(F.col("verdict") != "ok").write.mode("overwrite").parquet(lake.path("quarantine", "pages"))
     return labelled.select(*VERDICT_COLUMNS)
 
 
