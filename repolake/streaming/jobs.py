@@ -15,28 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repolake.lake import Lake
-from repolake.operators.curate import curate_runs
-from repolake.operators.lookup import keep_values
-from repolake.operators.zones import append_history
+from repolake.operators.curate import STANDARD_FIELDS, finish_runs, standardize
 from repolake.operators.pages import label_pages, scan_records
 from repolake.plans.scanlog import page_outcomes
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL, SCAN_RECORDS_CTE_SQL
 from repolake.schemas import (
-    CURATED_FIELDS, CURATED_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA, REQUEST_ATTEMPT_SCHEMA, SNAPSHOT_SCHEMA,
+    CURATED_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA, REQUEST_ATTEMPT_SCHEMA, SNAPSHOT_SCHEMA,
 )
 from repolake.sources.tables import read_api_pages, read_scan_runs
-from repolake.streaming.sinks import KeyedRefresh, UpsertLog, read_or_empty, run_to_end
+from repolake.streaming.sinks import BATCH, KeyedRefresh, UpsertLog, read_or_empty, run_to_end
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Files of table ``name`` in ``folder`` (``name.parquet`` or ``name*.parquet``) as a stream."""
-    reader = (spark.readStream.schema(schema)
-                   .option("pathGlobFilter", f"{name}*.parquet")
-                   .option("recursiveFileLookup", "true"))
+    """Table ``name`` of ``folder`` as a stream of its files.
+
+    The table may be one file or a folder of part files (``name.parquet``), or several of
+    either (``name*.parquet``); whatever arrives later under those names is read too.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _lake(spark, lake, label):
@@ -79,29 +79,22 @@ def stream_curate_runs(spark: SparkSession, data_dir: str, lake: Lake | None = N
                         processing_time: str | None = None) -> DataFrame:
     """The curated history, kept current while stored records stream in.
 
-    Each micro-batch lands its records, then re-curates every run it touched from
-    all records landed for that run -- so late rows join their run's batch and
-    counts -- and replaces those runs' dates in the history (dynamic partition
-    overwrite), which a replayed batch simply repeats.
+    Each micro-batch types its records and appends them once, in a folder of its own that a
+    replay rewrites. What depends on the whole run is added when the history is read: its
+    date, which may become known after its records, and the language counts, which late rows
+    change. So no batch rewrites what earlier ones stored.
     """
     lake = _lake(spark, lake, "stream-curate")
-    landing = lake.path("stream", "snapshots")
-    dates = read_scan_runs(spark, data_dir).select("run_id", "run_date")
+    rows = lake.path("stream", "curated")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("run_id", "batch_id").parquet(landing))
-        touched = batch.select("run_id").distinct().join(dates, "run_id")
-        day_runs = dates.join(touched.select("run_date").distinct(), "run_date")
-        landed = keep_values(spark.read.schema(SNAPSHOT_SCHEMA).parquet(landing), "run_id",
-                             day_runs.select("run_id")).drop("batch_id")
-        append_history(curate_runs(landed, dates), lake.history, mode="replace_dates")
+        standardize(batch, keep=["run_id"]).write.mode("overwrite").parquet(f"{rows}/{BATCH}={batch_id}")
 
     run_to_end(stream_table(spark, data_dir, "repo_snapshots", SNAPSHOT_SCHEMA, files_per_trigger),
                each, lake.path("checkpoints", "stream_curate_runs"),
                processing_time=processing_time)
-    return read_or_empty(spark, CURATED_SCHEMA, lake.history).select(*CURATED_FIELDS)
+    schema = T.StructType(CURATED_SCHEMA.fields[:len(STANDARD_FIELDS)] + [T.StructField("run_id", T.LongType())])
+    return finish_runs(read_or_empty(spark, schema, rows), read_scan_runs(spark, data_dir))
 
 
 LANGUAGE_COUNT_SCHEMA = T.StructType([
@@ -205,23 +198,14 @@ def stream_exhausted_pages(spark: SparkSession, data_dir: str, lake: Lake | None
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("org_login", T.StringType()),
     T.StructField("pages_ok", T.LongType()), T.StructField("last_page", T.IntegerType()),
-    T.StructField("state", T.StringType())])
+    T.StructField("failed", T.BooleanType())])
 
 
-def _progress(finished: DataFrame, landed_runs: DataFrame):
-    def refresh(tries: DataFrame) -> DataFrame:
-        pages = page_outcomes(tries.dropDuplicates(["attempt_id"]))
-        per_scan = pages.groupBy("run_id", "org_login").agg(
-            F.count(F.when(F.col("successes") > 0, 1)).alias("pages_ok"),
-            F.max("page").cast("int").alias("last_page"),
-            F.max(F.col("exhausted").cast("int")).alias("_failed"))
-        state = (F.when(F.col("_failed") == 1, "failed")
-                  .when(F.col("_done").isNotNull() | F.col("_landed").isNull(), "done")
-                  .otherwise("open"))
-        return (per_scan.join(finished, ["run_id", "org_login"], "left")
-                        .join(landed_runs, "run_id", "left")
-                        .select("run_id", "org_login", "pages_ok", "last_page", state.alias("state")))
-    return refresh
+def _progress(tries: DataFrame) -> DataFrame:
+    pages = page_outcomes(tries.dropDuplicates(["attempt_id"]))
+    return pages.groupBy("run_id", "org_login").agg(
+        F.count(F.when(F.col("successes") > 0, 1)).alias("pages_ok"),
+        F.max("page").cast("int").alias("last_page"), F.max("exhausted").alias("failed"))
 
 
 def stream_scan_progress(spark: SparkSession, data_dir: str, lake: Lake | None = None,
@@ -229,19 +213,22 @@ def stream_scan_progress(spark: SparkSession, data_dir: str, lake: Lake | None =
                         processing_time: str | None = None) -> DataFrame:
     """Live state of each organization's scan from the request log: pages done, last page,
     and ``failed`` (a page ran out of tries), ``done`` (a short page landed, or the run
-    landed no pages here) or ``open``."""
+    landed no pages here) or ``open``. Landed pages are looked up when the result is read, so
+    one that lands after the log lines of its scan still counts."""
     lake = _lake(spark, lake, "stream-progress")
-    pages = read_api_pages(spark, data_dir)
-    finished = (pages.where((F.col("status") == "ok") & (F.col("n_records") < 100))
-                     .select("run_id", "org_login").distinct().withColumn("_done", F.lit(True)))
-    landed_runs = pages.select("run_id").distinct().withColumn("_landed", F.lit(True))
-    sink = KeyedRefresh(lake.path("stream", "progress"), ["run_id", "org_login"], PROGRESS_SCHEMA,
-                        _progress(finished, landed_runs))
+    sink = KeyedRefresh(lake.path("stream", "progress"), ["run_id", "org_login"], PROGRESS_SCHEMA, _progress)
     run_to_end(stream_table(spark, data_dir, "request_attempts", REQUEST_ATTEMPT_SCHEMA,
                             files_per_trigger),
                sink.write, lake.path("checkpoints", "stream_scan_progress"),
                processing_time=processing_time)
-    return sink.read(spark)
+    pages = read_api_pages(spark, data_dir)
+    finished = (pages.where((F.col("status") == "ok") & (F.col("n_records") < 100))
+                     .select("run_id", "org_login").distinct().withColumn("_done", F.lit(True)))
+    landed_runs = pages.select("run_id").distinct().withColumn("_landed", F.lit(True))
+    state = (F.when(F.col("failed"), "failed")
+              .when(F.col("_done").isNotNull() | F.col("_landed").isNull(), "done").otherwise("open"))
+    return (sink.read(spark).join(finished, ["run_id", "org_login"], "left").join(landed_runs, "run_id", "left")
+                .select("run_id", "org_login", "pages_ok", "last_page", state.alias("state")))
 
 
 # DuckDB reference SQL of the streaming jobs' final results (see repolake.plans.sql_parts).

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repolake.lake import path_exists
+
 BATCH = "batch_id"
 
 # Most values of the landing zone's partition column a refresh lists explicitly.
@@ -79,9 +81,7 @@ class KeyedRefresh:
         (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(prune, BATCH).parquet(self.landing))
-        versions = _batch_path(f"{self.root}/versions", batch_id)
-        batch.select(*self.keys).distinct().write.mode("overwrite").parquet(versions)
-        affected = spark.read.parquet(versions)
+        affected = batch.select(*self.keys).distinct()
         values = [r[0] for r in affected.select(prune).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
         landed = spark.read.schema(batch.schema).parquet(self.landing)
         if len(values) <= MAX_PRUNE_VALUES:
@@ -90,6 +90,8 @@ class KeyedRefresh:
         out = self.refresh(scope)
         out.select(*[f.name for f in self.output_schema.fields]).write.mode("overwrite").parquet(
             _batch_path(f"{self.root}/results", batch_id))
+        # Only now do readers look for these keys in this batch's results.
+        affected.write.mode("overwrite").parquet(_batch_path(f"{self.root}/versions", batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
         key_types = {f.name: f for f in self.output_schema.fields}
@@ -103,14 +105,6 @@ class KeyedRefresh:
                        .select(*[f.name for f in self.output_schema.fields]))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (as Spark's Hadoop configuration sees it)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """Parquet at ``path`` read with ``schema``; an empty frame before anything was written."""
     if path_exists(spark, path):
