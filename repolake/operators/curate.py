@@ -108,7 +108,13 @@ def curate_runs(snapshots: DataFrame, run_dates: DataFrame,
     runs of the same date keep separate counts though they share ``processed_at``.
     With ``keep_run_id`` the run is kept as a 17th column.
     """
-    typed = standardize(snapshots, keep=["run_id"])
+    return finish_runs(standardize(snapshots, keep=["run_id"]), run_dates, strategy, keep_run_id)
+
+
+def finish_runs(typed: DataFrame, run_dates: DataFrame, strategy: str = "aggregate",
+                keep_run_id: bool = False) -> DataFrame:
+    """Typed records of many runs with each run's language counts and date. Runs whose date is
+    not known yet have none."""
     counted = with_language_count(typed, batch_keys=["run_id"], strategy=strategy)
     dates = bounded_lookup(run_dates.select("run_id", F.col("run_date").alias("processed_at")))
     extra = ["run_id"] if keep_run_id else []

@@ -51,12 +51,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_lookup(wide: DataFrame, small: DataFrame, on, how: str = "left",
-                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a wide table with a derived table through :func:`bounded_lookup`."""
-    return wide.join(bounded_lookup(small, max_rows), on=on, how=how)
-
-
 # Most values a filter lists literally (so it is pushed into the Parquet scan).
 DEFAULT_MAX_FILTER_VALUES = 10_000
 

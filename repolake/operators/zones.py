@@ -150,9 +150,9 @@ def compact_to_size(spark: SparkSession, source: str, target: str,
 PUBLISH_COLUMN = "publish"
 
 
-def _publish_numbers(spark: SparkSession, path: str, committed_only: bool = False) -> list[int]:
-    """Numbers of the publish folders (``publish=<n>``) under ``path``; with
-    ``committed_only``, only those whose write job committed (it left ``_SUCCESS``)."""
+def _numbered(spark: SparkSession, path: str, column: str, committed_only: bool = False) -> list[int]:
+    """Numbers of the folders ``<column>=<n>`` under ``path``; with ``committed_only``, only those
+    whose write job committed (it left ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -161,13 +161,23 @@ def _publish_numbers(spark: SparkSession, path: str, committed_only: bool = Fals
     numbers = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{PUBLISH_COLUMN}="):
+        if status.isDirectory() and name.startswith(f"{column}="):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if not committed_only or fs.exists(marker):
                 numbers.append(int(name.split("=", 1)[1]))
     return sorted(numbers)
 
 
+def _publish_numbers(spark: SparkSession, path: str, committed_only: bool = False) -> list[int]:
+    """Numbers of the publish folders under ``path``."""
+    return _numbered(spark, path, PUBLISH_COLUMN, committed_only)
+
+
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The greatest complete version (folder ``version=<n>``) of a table under ``path``."""
+    return max(_numbered(spark, path, "version", committed_only=True), default=None)
+
+
 def _committed_upto(spark: SparkSession, path: str, upto: int | None) -> list[int]:
     numbers = _publish_numbers(spark, path, committed_only=True)
     return [n for n in numbers if upto is None or n <= upto]
@@ -233,13 +243,18 @@ def publish_view(spark: SparkSession, path: str, table: str, upto: int) -> DataF
     numbers = _committed_upto(spark, path, upto)
     if int(upto) not in numbers:
         raise RuntimeError(f"publish {upto} under {path} did not commit")
+    if read_analytics(spark, path, upto).isEmpty():  # publishes without a row leave no file to read
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in CURATED_SCHEMA.fields)
+        rows = f"SELECT {columns} WHERE false"
+    else:
+        columns = ", ".join(f"`{c}`" for c in CURATED_FIELDS)
+        location = path.replace("`", "``")
+        listed = ", ".join(str(n) for n in numbers)
+        rows = f"SELECT {columns} FROM parquet.`{location}` WHERE {PUBLISH_COLUMN} IN ({listed})"
+    spark.sql(rows).limit(1).collect()  # an unreadable dataset raises before the old table goes
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
         spark.sql(f"DROP TABLE {table}")
-    columns = ", ".join(f"`{c}`" for c in CURATED_FIELDS)
-    location = path.replace("`", "``")
-    listed = ", ".join(str(n) for n in numbers)
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{location}` "
-              f"WHERE {PUBLISH_COLUMN} IN ({listed})")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {rows}")
     return spark.table(table)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from repolake.functions.columns import null_safe_differs
 from repolake.lake import Lake
 from repolake.operators.lookup import keep_values
+from repolake.operators.zones import newest_version
 from repolake.operators.snapshots import latest_run_id, observe, observe_by_id, only_run
 from repolake.plans.sql_parts import OBSERVATIONS_CTE_SQL
 from repolake.sources.tables import read_repo_snapshots, read_scan_runs
@@ -68,16 +69,42 @@ def merge_run(current: DataFrame | None, run_obs: DataFrame) -> DataFrame:
     )
 
 
+def merge_newer(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """Upsert the state that later runs add up to (see :func:`current_state`) into a current-state
+    table that holds none of them."""
+    c, n = current.alias("c"), newer.alias("n")
+    values = [F.when(F.col("n.last_run_id").isNotNull(), F.col(f"n.{x}")).otherwise(F.col(f"c.{x}")).alias(x)
+              for x in CURRENT_VALUES]
+    return c.join(n, on="id", how="full_outer").select(
+        "id", *values, F.coalesce("c.first_run_id", "n.first_run_id").alias("first_run_id"),
+        F.coalesce("n.last_run_id", "c.last_run_id").alias("last_run_id"),
+        (F.coalesce("c.runs_seen", F.lit(0)) + F.coalesce("n.runs_seen", F.lit(0))).alias("runs_seen"))
+
+
 def repo_current_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Current-state table, one row per repository ever observed, after merging every run.
+    """The lake's current-state table, one row per repository ever observed, after merging every
+    stored run newer than those it holds.
 
-    Merging runs one by one in ascending order ends in each id's latest observation
-    with its first and last run and the runs seen; that end state is computed in one
-    aggregation keyed by id and stored as the current table.
+    Runs are merged in ascending order, so what several runs add is computed in one aggregation
+    keyed by id and upserted at once; runs merged before change nothing, and repositories
+    missing from new runs keep their row. Each merge writes a new version of the table; the
+    newest complete one is current, so a failed merge leaves the table as it was.
     """
     lake = lake or Lake.fresh(spark, "current")
-    target = lake.path("tables", "repo_current")
-    current_state(observe_by_id(read_repo_snapshots(spark, data_dir))).write.mode("overwrite").parquet(target)
+    versions = lake.path("tables", "repo_current")
+    snapshots = read_repo_snapshots(spark, data_dir)
+    number = newest_version(spark, versions)
+    if number is None:
+        merged = current_state(observe_by_id(snapshots))
+    else:
+        current = spark.read.parquet(f"{versions}/version={number}")
+        last = current.agg(F.max("last_run_id")).first()[0]
+        new = snapshots if last is None else snapshots.where(F.col("run_id") > F.lit(last))
+        if new.isEmpty():
+            return current
+        merged = merge_newer(current, current_state(observe_by_id(new)))
+    target = f"{versions}/version={(number or 0) + 1}"
+    merged.write.mode("overwrite").parquet(target)  # over what a failed merge left, if anything
     return spark.read.parquet(target)
 
 
@@ -126,7 +153,9 @@ def snapshot_diff(spark: SparkSession, data_dir: str, run_a=None, run_b=None) ->
     """
     snapshots = read_repo_snapshots(spark, data_dir)
     if run_a is None or run_b is None:
-        run_a, run_b = _two_newest_runs(snapshots)
+        newest = _two_newest_runs(snapshots)
+        run_a = newest[0] if run_a is None else run_a
+        run_b = newest[1] if run_b is None else run_b
     a = observe_by_id(only_run(snapshots, run_a)).select("id", *[F.col(c).alias(f"a_{c}") for c in DIFF_COLUMNS])
     b = observe_by_id(only_run(snapshots, run_b)).select("id", *[F.col(c).alias(f"b_{c}") for c in DIFF_COLUMNS])
     a = a.withColumn("_in_a", F.lit(True))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repolake.lake import Lake
+from repolake.lake import Lake, path_exists
 from repolake.operators.curate import curate, curate_runs
-from repolake.operators.lookup import bounded_lookup
+from repolake.operators.lookup import bounded_lookup, keep_values
 from repolake.operators.zones import (
     PARTITION_COLUMN, TARGET_FILE_BYTES, append_analytics, append_history, compact, compact_to_size,
     history_files, publish_view, read_history,
@@ -33,7 +34,8 @@ def curate_batch(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | N
     """Curate every stored record of one run (default: the earliest stored run) as one batch.
 
     The batch is appended to the history partitioned by ``processed_at``; earlier
-    history rows are not touched. Returns the batch as stored.
+    history rows are not touched. Returns the rows of this batch only, also where other runs
+    share its date.
     """
     lake = lake or Lake.fresh(spark, "curate")
     snapshots = read_repo_snapshots(spark, data_dir)
@@ -42,7 +44,7 @@ def curate_batch(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | N
     run_date = run_date_of(read_scan_runs(spark, data_dir), run_id)
     batch = curate(snapshots.where(F.col("run_id") == F.lit(run_id)), run_date)
     append_history(batch, lake.history)
-    return read_history(spark, lake.history, run_date, run_date)
+    return batch
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,12 @@ def backfill_history(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return read_history(spark, lake.history)
 
 
+def ensure_history(spark: SparkSession, data_dir: str, lake: Lake) -> None:
+    """Fill an empty lake's history with every stored run; leave a history that exists alone."""
+    if not path_exists(spark, lake.history):
+        append_history(backfill(spark, data_dir), lake.history)
+
+
 def latest_run_per_date(snapshots: DataFrame, scan_runs: DataFrame) -> DataFrame:
     """``(run_id, run_date)`` of the greatest stored run of each date."""
     stored = snapshots.select("run_id").distinct()
@@ -75,23 +83,22 @@ def history_replace_dates(spark: SparkSession, data_dir: str, lake: Lake | None
     lake = lake or Lake.fresh(spark, "replace-dates")
     snapshots = read_repo_snapshots(spark, data_dir)
     scan_runs = read_scan_runs(spark, data_dir)
-    winners = bounded_lookup(latest_run_per_date(snapshots, scan_runs).select("run_id"))
-    kept = snapshots.join(winners, on="run_id", how="left_semi")
+    kept = keep_values(snapshots, "run_id", latest_run_per_date(snapshots, scan_runs).select("run_id"))
     append_history(curate_runs(kept, scan_runs), lake.history, mode="replace_dates")
     return read_history(spark, lake.history)
 
 
-def compact_history(spark: SparkSession, data_dir: str, files_per_date: int | None = None,
+def compact_history(spark: SparkSession, data_dir: str, files_per_date: int | None = 1,
                     target_file_bytes: int = TARGET_FILE_BYTES, lake: Lake | None = None) -> DataFrame:
     """Rewrite the stored history into fewer, larger files; returns the rows read back.
 
-    By default each date is rewritten into files of about ``target_file_bytes`` (one
-    file for a date smaller than that); ``files_per_date`` instead fixes at most that
-    many files per date. Writes to a new folder beside the history.
+    Each date gets at most ``files_per_date`` files; with None, it gets files of about
+    ``target_file_bytes`` instead, so that many tasks write a large date. Writes to a new
+    folder beside the history.
     """
     lake = lake or Lake.fresh(spark, "compact")
-    append_history(backfill(spark, data_dir), lake.history)
-    target = lake.path("curated", "history-compacted")
+    ensure_history(spark, data_dir, lake)
+    target = lake.path("curated", f"history-compacted-{uuid.uuid4().hex[:12]}")
     if files_per_date is None:
         compact_to_size(spark, lake.history, target, target_file_bytes)
     else:
@@ -111,7 +118,7 @@ def history_partition_files(spark: SparkSession, data_dir: str,
     """
     if lake is None:
         lake = Lake.fresh(spark, "files")
-        append_history(backfill(spark, data_dir), lake.history)
+        ensure_history(spark, data_dir, lake)
     per_file = history_files(spark, lake.history)
     target = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_file_bytes))).cast("bigint")
     return (per_file.groupBy(PARTITION_COLUMN)
@@ -124,9 +131,15 @@ def history_partition_files(spark: SparkSession, data_dir: str,
 
 def history_range(spark: SparkSession, data_dir: str, date_from="2024-03-08",
                   date_to="2024-03-14", lake: Lake | None = None) -> DataFrame:
-    """History rows with ``processed_at`` in ``[date_from, date_to]``, read by partition."""
-    lake = lake or Lake.fresh(spark, "range")
-    append_history(backfill(spark, data_dir), lake.history)
+    """History rows with ``processed_at`` in ``[date_from, date_to]``, read by partition.
+
+    Without a ``lake`` that holds a history, only the runs of those dates are curated.
+    """
+    if lake is None or not path_exists(spark, lake.history):
+        dates = read_scan_runs(spark, data_dir).where(
+            F.col("run_date").between(F.lit(str(date_from)).cast("date"), F.lit(str(date_to)).cast("date")))
+        snapshots = keep_values(read_repo_snapshots(spark, data_dir), "run_id", dates.select("run_id"))
+        return curate_runs(snapshots, dates)
     return read_history(spark, lake.history, date_from, date_to)
 
 

@@ -12,7 +12,7 @@ from repolake.operators.curate import curate
 from repolake.operators.zones import (
     analytics_versions, append_analytics, append_history, publish_view, read_history,
 )
-from repolake.plans.history import backfill, run_date_of
+from repolake.plans.history import ensure_history, run_date_of
 from repolake.plans.ingest import ingest_run, newest_landed_run
 from repolake.plans.sql_parts import (
     BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL, SCAN_RECORDS_CTE_SQL, TYPED_COLUMNS_SQL,
@@ -41,9 +41,10 @@ def publish(spark: SparkSession, lake: Lake, table: str = REPOS_TABLE) -> DataFr
 
 def publish_history(spark: SparkSession, data_dir: str, lake: Lake | None = None,
                     table: str = REPOS_TABLE) -> DataFrame:
-    """Build the history from all stored runs and publish it once; returns table ``repos``."""
+    """Publish the stored history once (an empty lake's is first built from all stored runs);
+    returns table ``repos``."""
     lake = lake or Lake.fresh(spark, "publish")
-    append_history(backfill(spark, data_dir), lake.history)
+    ensure_history(spark, data_dir, lake)
     return publish(spark, lake, table)
 
 
@@ -51,13 +52,13 @@ def full_run(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | None
              table: str = REPOS_TABLE) -> DataFrame:
     """Ingest, curate and publish the newest landed run on top of the stored history.
 
-    The history starts as every stored run curated as its own batch. The landed run
+    An empty lake's history starts as every stored run curated as its own batch. The landed run
     (default: the newest) is ingested into the raw snapshot, curated as one batch
     dated by its run and appended, and the history is published. When the ingest
     finds no records, curation and publishing are skipped. Returns the history.
     """
     lake = lake or Lake.fresh(spark, "full-run")
-    append_history(backfill(spark, data_dir), lake.history)
+    ensure_history(spark, data_dir, lake)
     run_landed(spark, data_dir, lake, run_id, table)
     return read_history(spark, lake.history)
 
@@ -92,7 +93,7 @@ def publish_versions(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """
     if lake is None:
         lake = Lake.fresh(spark, "versions")
-        append_history(backfill(spark, data_dir), lake.history)
+        ensure_history(spark, data_dir, lake)
         publish(spark, lake, table)
         run_landed(spark, data_dir, lake, None, table)
     return analytics_versions(spark, lake.analytics)

@@ -6,12 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repolake.functions.columns import int32, utc_timestamp
 from repolake.lake import Lake
-from repolake.operators.curate import STANDARD_FIELDS
+from repolake.operators.curate import STANDARD_FIELDS, curate_runs
 from repolake.operators.lookup import bounded_lookup
 from repolake.operators.snapshots import dedupe, typed_records
+from repolake.operators.zones import append_history, read_history
 from repolake.plans.sql_parts import TYPED_COLUMNS_SQL, utc_timestamp_sql
 from repolake.schemas import CURATED_INT_FIELDS, SNAPSHOT_FIELDS
 from repolake.sources.tables import read_api_pages, read_repo_snapshots, read_scan_runs
@@ -46,10 +48,21 @@ def validate_raw_rows(spark: SparkSession, data_dir: str, lake: Lake | None = No
     _, bad = split_raw_rows(read_repo_snapshots(spark, data_dir))
     quarantine = lake.path("quarantine", "raw_rows")
     bad.write.mode("overwrite").partitionBy("run_id").parquet(quarantine)
-    return (spark.read.parquet(quarantine)
+    schema = T.StructType(bad.schema.fields)
+    return (spark.read.schema(schema).parquet(quarantine)
                  .select("id", F.col("run_id").cast("bigint"), "fetched_at", "failed_columns"))
 
 
+def curate_checked_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The history built from good rows only, each run as its own batch; the others go to
+    quarantine with the columns at fault. Returns the history as stored."""
+    lake = lake or Lake.fresh(spark, "checked")
+    good, bad = split_raw_rows(read_repo_snapshots(spark, data_dir))
+    bad.write.mode("overwrite").partitionBy("run_id").parquet(lake.path("quarantine", "raw_rows"))
+    append_history(curate_runs(good, read_scan_runs(spark, data_dir)), lake.history)
+    return read_history(spark, lake.history)
+
+
 def completeness_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and curated column, the share of stored records whose typed value is NULL.
 

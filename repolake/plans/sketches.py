@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolake.operators.lookup import bounded_lookup
 from repolake.plans.reports import latest_observations
 from repolake.sources.tables import read_repo_snapshots
 
@@ -51,12 +52,18 @@ def approx_top_languages(spark: SparkSession, data_dir: str, share: float = 0.01
 
 
 def sample_by_org(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of stored records: each row kept with probability ``fraction``.
+    """The share ``fraction`` of each organization's stored records, chosen by a seeded hash.
 
-    Rows are kept independently of their values, so every organization is sampled at
-    the same rate -- a stratified sample with no per-organization bookkeeping.
+    Every record draws a number from a hash of its keys; each organization keeps the records
+    below its own ``fraction`` quantile. Its share is so met to within 1 / 100,000 of its
+    records, where independent draws would stray from it in some organization.
     """
-    return read_repo_snapshots(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64("id", "run_id", "fetched_at", F.lit(seed))
+    records = read_repo_snapshots(spark, data_dir)
+    limits = (records.groupBy(F.col("org_login").alias("_org"))
+                     .agg(F.percentile_approx(draw, fraction, 100_000).alias("_limit")))
+    return (records.join(bounded_lookup(limits), F.col("org_login") == F.col("_org"))
+                   .where(draw <= F.col("_limit")).select(*records.columns))
 
 
 # DuckDB reference SQL for the exact counterparts used to check the estimates.

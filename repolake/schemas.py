@@ -136,8 +136,3 @@ TRACKED_ORG_SCHEMA = T.StructType([
 # Listing defaults: records per page and tries per page.
 DEFAULT_PER_PAGE = 100
 DEFAULT_RETRIES = 5
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, for readers and pandas-backed operators."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
