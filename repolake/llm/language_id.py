@@ -44,18 +44,18 @@ class Model:
     words: dict[str, list[float]] = field(default_factory=dict)
     grams: dict[str, list[float]] = field(default_factory=dict)
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def word_scores(self, word: str) -> list[float]:
         """Log frequency of one lower-case word in each language."""
         known = self.words.get(word)
         if known is not None:
-            return np.array(known)
+            return known
         marked = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
             found = [self.grams[g] for i in range(len(marked) - n + 1)
                      if (g := marked[i:i + n]) in self.grams and g != " "]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return [sum(scores) / len(found) for scores in zip(*found)]
+        return [0.0] * len(self.languages)
 
 
 class _TokenScores(dict):
@@ -70,8 +70,8 @@ class _TokenScores(dict):
         row = len(self)
         if row == len(self.table):
             self.table = np.vstack([self.table, np.zeros_like(self.table)])
-        self.table[row] = sum((self.model.word_scores(w) for w in LETTERS.findall(token.lower())),
-                              np.zeros(len(self.model.languages)))
+        words = [self.model.word_scores(w) for w in LETTERS.findall(token.lower())]
+        self.table[row] = words[0] if len(words) == 1 else [sum(s) for s in zip(*words)] or 0.0
         self[token] = row
         return row
 

@@ -33,10 +33,10 @@ def test_held_out_texts_and_odd_rows(spark):
 
 def test_unseen_words_back_off_to_the_longest_known_grams():
     model = language_id.Model(["a", "b"], [0.0, 0.0], {"word": [-1.0, -2.0]}, {"xy": [-3.0, -4.0], "x": [-9.0, -9.0]})
-    assert model.word_scores("word").tolist() == [-1.0, -2.0]
-    assert model.word_scores("axyb").tolist() == [-3.0, -4.0]
-    assert model.word_scores("ax").tolist() == [-9.0, -9.0]
-    assert model.word_scores("q").tolist() == [0.0, 0.0]
+    assert model.word_scores("word") == [-1.0, -2.0]
+    assert model.word_scores("axyb") == [-3.0, -4.0]
+    assert model.word_scores("ax") == [-9.0, -9.0]
+    assert model.word_scores("q") == [0.0, 0.0]
 
 
 def test_nothing_to_learn_from(spark):
