@@ -22,7 +22,7 @@ def star_changes(obs: DataFrame) -> DataFrame:
 
 
 def language_mix(obs: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """Per organization: repositories and the share of each listed language, plus
+    """Per organization: repositories and the share of each listed language (``share_0``, ...), plus
     ``share_other`` (other languages) and ``share_none`` (no language)."""
     bucket = (F.when(F.col("language").isNull(), F.lit("__none__"))
                .when(F.col("language").isin(*languages), F.col("language"))

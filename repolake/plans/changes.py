@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repolake.functions.columns import null_safe_differs
 from repolake.lake import Lake
-from repolake.operators.lookup import keep_values
+from repolake.operators.lookup import bounded_lookup, keep_values
 from repolake.operators.zones import newest_version
 from repolake.operators.snapshots import latest_run_id, observe, observe_by_id, only_run
 from repolake.plans.sql_parts import OBSERVATIONS_CTE_SQL
@@ -277,6 +277,28 @@ def language_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                       & (F.col("from_language") != F.col("to_language"))))
 
 
+PANEL_VALUES = ["organization", "name", "language", "stargazers_count", "forks_count", "open_issues_count",
+                "archived", "run_id"]
+
+
+def daily_repo_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per repository and day from its first to its last observation; days without one
+    (``observed`` is false) repeat the values of the day before.
+
+    Each observation is spread over the days until the next, so nothing is joined with a
+    calendar, and one shuffle by id serves every step.
+    """
+    dates = bounded_lookup(read_scan_runs(spark, data_dir).select("run_id", F.col("run_date").alias("seen")))
+    daily = (observe_by_id(read_repo_snapshots(spark, data_dir)).join(dates, "run_id")
+             .groupBy("id", "seen").agg(F.max_by(F.struct(*PANEL_VALUES), "run_id").alias("v")))
+    following = F.lead("seen").over(Window.partitionBy("id").orderBy("seen"))
+    until = F.coalesce(F.date_sub(following, 1), F.col("seen"))
+    values = [F.col(f"v.{c}") for c in PANEL_VALUES]
+    return (daily.withColumn("until", until)
+                 .select("id", "seen", "v", F.explode(F.sequence("seen", "until")).alias("date"))
+                 .select("id", "date", *values, (F.col("date") == F.col("seen")).alias("observed")))
+
+
 # DuckDB reference SQL of the change queries (see repolake.plans.sql_parts).
 REPO_CURRENT_MERGE_SQL = f"""WITH {OBSERVATIONS_CTE_SQL},
 spans AS (SELECT id, min(run_id) AS first_run_id, max(run_id) AS last_run_id,
@@ -399,3 +421,16 @@ m AS (SELECT id, run_id, organization, name,
              language AS to_language
       FROM obs WHERE language IS NOT NULL)
 SELECT * FROM m WHERE from_language IS NOT NULL AND from_language <> to_language"""
+
+DAILY_REPO_PANEL_SQL = f"""WITH {OBSERVATIONS_CTE_SQL},
+dated AS (
+    SELECT obs.*, r.run_date AS date FROM obs JOIN scan_runs r USING (run_id)
+    QUALIFY row_number() OVER (PARTITION BY id, r.run_date ORDER BY run_id DESC) = 1
+),
+days AS (
+    SELECT id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+    FROM dated GROUP BY id
+)
+SELECT d.id, d.date, o.organization, o.name, o.language, o.stargazers_count, o.forks_count,
+       o.open_issues_count, o.archived, o.run_id, o.date = d.date AS observed
+FROM days d ASOF JOIN dated o ON d.id = o.id AND d.date >= o.date"""

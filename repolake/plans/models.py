@@ -15,7 +15,7 @@ from repolake.operators.features import (
     ACTIVITY_FEATURES, activity_features, language_mix, name_tokens, star_changes,
 )
 from repolake.lake import ensure_checkpoint_dir
-from repolake.operators.lookup import bounded_lookup
+from repolake.operators.lookup import bounded_lookup, keep_values
 from repolake.operators.snapshots import latest_run_id, observe, observe_by_id
 from repolake.sources.tables import read_repo_snapshots, read_scan_runs
 
@@ -54,41 +54,28 @@ def star_anomaly_flags(spark: SparkSession, data_dir: str, threshold: float = 5.
     return flag_star_anomalies(star_changes(obs), threshold, min_change)
 
 
-def cluster_language_mix(obs: DataFrame, k: int = 4, top_languages: int = 12, seed: int = 7) -> DataFrame:
+def cluster_language_mix(obs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of organizations by the shares of their repositories' languages.
 
-    Features are the shares of the ``top_languages`` most common languages, of all other
-    languages and of no language. Spark ML fits the centers; organizations are assigned
-    to the nearest center by a plain column expression. Returns organization, cluster,
-    repositories and the organization's dominant language.
+    Features are the shares of every language and of no language. Returns organization,
+    cluster, repositories and the organization's dominant language: the most frequent one,
+    of equally frequent ones the most common overall, and NULL where no repository has one.
     """
-    top = [r[0] for r in (obs.where(F.col("language").isNotNull()).groupBy("language").count()
-                          .orderBy(F.col("count").desc(), F.col("language")).limit(top_languages)
-                          .collect())]
+    languages = [r[0] for r in (obs.where(F.col("language").isNotNull()).groupBy("language").count()
+                                .orderBy(F.col("count").desc(), F.col("language")).collect())]
     ensure_checkpoint_dir(obs.sparkSession)
-    mix = language_mix(obs, top).checkpoint(eager=True)
+    mix = language_mix(obs, languages).checkpoint(eager=True)
     shares = [c for c in mix.columns if c.startswith("share_")]
     n_orgs = mix.count()
     assembled = VectorAssembler(inputCols=shares, outputCol="features").transform(mix)
     model = KMeans(k=max(1, min(k, n_orgs)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(assembled)
-    labels = top + ["(other)", "(none)"]
-    dominant = F.element_at(F.array(*[F.lit(x) for x in labels]),
-                            (F.array_position(F.array(*[F.col(c) for c in shares]),
-                                              F.greatest(*[F.col(c) for c in shares]))).cast("int"))
-    return (mix.withColumn("cluster", nearest_center(model.clusterCenters(), shares))
-               .select("organization", F.col("cluster").cast("int"), F.col("repos").cast("bigint"),
-                       dominant.alias("dominant_language")))
-
-
-def nearest_center(centers, columns) -> F.Column:
-    """Index of the nearest center (squared Euclidean distance), as a column expression."""
-    distances = [sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(columns, center)), F.lit(0.0))
-                 for center in centers]
-    if len(distances) == 1:
-        return F.lit(0)
-    nearest = F.least(*distances)
-    return F.array_position(F.array(*distances), nearest) - 1
+    named = F.array(*shares[:len(languages)])
+    dominant = F.when(F.array_max(named) > 0, F.get(
+        F.lit(languages), F.array_position(named, F.array_max(named)).cast("int") - 1)) if languages else F.lit(None)
+    return model.transform(assembled).select(
+        "organization", F.col("cluster").cast("int"), F.col("repos").cast("bigint"),
+        dominant.cast("string").alias("dominant_language"))
 
 
 def org_language_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
@@ -136,6 +123,33 @@ def language_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     "confidence")
 
 
+def forecast_stars(series: DataFrame, horizon: int) -> DataFrame:
+    """``(id, last_stars, predicted_stars)``: each repository's stars ``horizon`` days after ``as_of``.
+
+    ``series`` holds ``(id, run_id, date, as_of, stargazers_count)``. The line fitted to a
+    repository's observations gives its growth per day, which continues from its last one. A
+    repository seen on one date only keeps its stars.
+    """
+    day = F.datediff("date", F.lit("2000-01-01").cast("date"))
+    ahead = F.datediff("as_of", "date") + F.lit(horizon)
+    fitted = series.groupBy("id").agg(
+        F.max_by(F.struct("stargazers_count", ahead.alias("ahead")), "run_id").alias("last"),
+        F.regr_slope(F.col("stargazers_count").cast("double"), day.cast("double")).alias("slope"))
+    slope = F.coalesce(F.nanvl("slope", F.lit(0.0)), F.lit(0.0))
+    return fitted.select("id", F.col("last.stargazers_count").alias("last_stars"), F.greatest(
+        F.lit(0.0), F.col("last.stargazers_count") + slope * F.col("last.ahead")).alias("predicted_stars"))
+
+
+def star_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-23", horizon: int = 7) -> DataFrame:
+    """Every repository's expected stars ``horizon`` days after ``cutoff``, from its observations up to then."""
+    day = F.lit(str(cutoff)).cast("date")
+    runs = read_scan_runs(spark, data_dir).where(F.col("run_date") <= day).select("run_id", F.col("run_date").alias("date"))
+    obs = observe_by_id(keep_values(read_repo_snapshots(spark, data_dir), "run_id", runs.select("run_id")))
+    series = obs.where(F.col("stargazers_count").isNotNull()).join(bounded_lookup(runs), "run_id")
+    return forecast_stars(series.withColumn("as_of", day), horizon).select(
+        "id", "last_stars", F.date_add(day, horizon).alias("forecast_date"), "predicted_stars")
+
+
 def archive_examples(obs: DataFrame, run_starts: DataFrame) -> DataFrame:
     """Observations of active repositories with features and ``label``: 1 when a later
     observation of the repository is archived."""

@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 
 from repolake.functions.columns import int32, utc_timestamp
 from repolake.lake import Lake
-from repolake.operators.curate import STANDARD_FIELDS, curate_runs
+from repolake.operators.curate import STANDARD_FIELDS, curate_runs, typed_columns
 from repolake.operators.lookup import bounded_lookup
 from repolake.operators.snapshots import dedupe, typed_records
 from repolake.operators.zones import append_history, read_history
-from repolake.plans.sql_parts import TYPED_COLUMNS_SQL, utc_timestamp_sql
+from repolake.plans.sql_parts import OBSERVATIONS_CTE_SQL, TYPED_COLUMNS_SQL, utc_timestamp_sql
 from repolake.schemas import CURATED_INT_FIELDS, SNAPSHOT_FIELDS
 from repolake.sources.tables import read_api_pages, read_repo_snapshots, read_scan_runs
 
@@ -128,6 +128,38 @@ def volume_change_by_org(spark: SparkSession, data_dir: str, drop_ratio: float =
                    .select("run_id", "org_login", "repos", "prev_run_id", "prev_repos", "ratio", "dropped"))
 
 
+def consistency_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and rule, the observations whose values can be compared and those that contradict
+    themselves, each other or the repository's earlier observations.
+
+    ``updated_before_created``; ``created_changed`` since the repository's last known creation
+    time; ``name_mismatch`` and ``owner_mismatch`` with the full name; ``name_shared`` by several
+    ids of a run. One shuffle by id serves deduplication and the look back; counts are then
+    combined per (run, full name), which tells shared names, and per run.
+    """
+    before = Window.partitionBy("id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    slash = F.instr("full_name", "/")
+    obs = (dedupe(read_repo_snapshots(spark, data_dir).repartition("id"))
+           .select(*typed_columns(), "run_id", "org_login", "full_name")
+           .withColumn("known_created_at", F.last("created_at", ignorenulls=True).over(before))
+           .withColumn("own_name", F.when(slash > 0, F.expr("substring(full_name, instr(full_name, '/') + 1)"))
+                                    .when(slash == 0, "")))
+    broken = {  # NULL where a compared value is
+        "updated_before_created": F.col("updated_at") < F.col("created_at"),
+        "created_changed": F.col("created_at") != F.col("known_created_at"),
+        "name_mismatch": F.col("name") != F.col("own_name"),
+        "owner_mismatch": F.lower(F.substring_index("full_name", "/", 1)) != F.lower("org_login"),
+    }
+    per_name = obs.groupBy("run_id", F.lower("full_name").alias("shared")).agg(
+        F.count("full_name").alias("ids"),
+        *[F.struct(F.count(c).alias("checked"), F.count_if(c).alias("violations")).alias(r) for r, c in broken.items()])
+    shared = F.struct(F.col("ids").alias("checked"), F.when(F.col("ids") > 1, F.col("ids")).otherwise(0).alias("violations"))
+    return (per_name.withColumn("name_shared", shared)
+            .select("run_id", F.explode(F.array(*[
+                F.struct(F.lit(r).alias("rule"), f"{r}.checked", f"{r}.violations") for r in [*broken, "name_shared"]])).alias("c"))
+            .groupBy("run_id", "c.rule").agg(F.sum("c.checked").alias("checked"), F.sum("c.violations").alias("violations")))
+
+
 def freshness_by_org(spark: SparkSession, data_dir: str, now: str = "2024-04-02 00:00:00") -> DataFrame:
     """Per requested organization: last fetch time over stored records and good landed pages,
     and its age in hours at ``now`` (UTC)."""
@@ -221,3 +253,27 @@ SELECT org_login, max(fetched_at) AS last_fetched_at,
        (epoch_us(TIMESTAMPTZ '2024-04-02 00:00:00+00') - epoch_us(max(fetched_at))) / 3600000000.0
            AS age_hours
 FROM t GROUP BY org_login"""
+
+CONSISTENCY_PER_RUN_SQL = f"""
+WITH {OBSERVATIONS_CTE_SQL},
+o AS (
+    SELECT obs.*, d.full_name,
+           last_value(created_at IGNORE NULLS) OVER (
+               PARTITION BY id ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known,
+           CASE WHEN d.full_name IS NOT NULL
+                THEN count(*) OVER (PARTITION BY run_id, lower(d.full_name)) > 1 END AS name_shared
+    FROM obs JOIN (SELECT id, run_id, full_name FROM deduped) d USING (id, run_id)
+),
+r AS (
+    SELECT run_id, unnest([
+        {{'rule': 'updated_before_created', 'broken': updated_at < created_at}},
+        {{'rule': 'created_changed', 'broken': created_at <> known}},
+        {{'rule': 'name_mismatch',
+          'broken': name <> CASE WHEN contains(full_name, '/') THEN substr(full_name, strpos(full_name, '/') + 1)
+                                 WHEN full_name IS NOT NULL THEN '' END}},
+        {{'rule': 'owner_mismatch', 'broken': lower(split_part(full_name, '/', 1)) <> lower(org_login)}},
+        {{'rule': 'name_shared', 'broken': name_shared}}]) AS c
+    FROM o
+)
+SELECT run_id, c.rule AS rule, count(c.broken) AS checked, count(*) FILTER (WHERE c.broken) AS violations
+FROM r GROUP BY ALL"""

@@ -7,7 +7,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from repolake.operators.features import ACTIVITY_FEATURES
+from repolake.operators.snapshots import observe_by_id
 from repolake.plans import models
+from repolake.sources.tables import read_repo_snapshots, read_scan_runs
 
 
 def _lower_median(values):
@@ -89,3 +91,20 @@ def test_archive_model_held_out_auc(spark):
     scored = models.score_archive(models.fit_archive_model(train), test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(scored)
     assert auc > 0.8
+
+
+def test_dominant_language_is_a_language(spark):
+    rows = [("A", None)] * 5 + [("A", "Zig"), ("B", None), ("C", "Go"), ("C", "Go"), ("C", "Zig")]
+    out = models.cluster_language_mix(spark.createDataFrame(rows, "organization string, language string"), k=2)
+    assert {r.organization: r.dominant_language for r in out.collect()} == {"A": "Zig", "B": None, "C": "Go"}
+
+
+def test_star_forecast_halves_the_error_of_no_change(spark, sf001):
+    forecast = models.star_forecast(spark, sf001)
+    later = observe_by_id(read_repo_snapshots(spark, sf001)).join(
+        read_scan_runs(spark, sf001).where("run_date = DATE '2024-03-30'"), "run_id").groupBy("id").agg(
+        F.max_by("stargazers_count", "run_id").alias("actual"))
+    error, plain = forecast.join(later, "id").select(
+        F.sum(F.abs(F.col("actual") - F.col("predicted_stars"))), F.sum(F.abs(F.col("actual") - F.col("last_stars")))).first()
+    assert 0 < error <= plain / 2
+    assert forecast.where("predicted_stars IS NULL OR predicted_stars < 0 OR isnan(predicted_stars)").count() == 0

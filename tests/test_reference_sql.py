@@ -57,6 +57,9 @@ CASES.update({
     "repo_moves": (changes.repo_moves, changes.REPO_MOVES_SQL),
     "archived_transitions": (changes.archived_transitions, changes.ARCHIVED_TRANSITIONS_SQL),
     "language_changes": (changes.language_changes, changes.LANGUAGE_CHANGES_SQL),
+    "daily_repo_panel": (changes.daily_repo_panel, changes.DAILY_REPO_PANEL_SQL),
+    "consistency_per_run": (quality.consistency_per_run, quality.CONSISTENCY_PER_RUN_SQL),
+    "rescan_list": (catalog.rescan_list, catalog.RESCAN_LIST_SQL),
     "request_retry_stats": (scanlog.request_retry_stats, scanlog.REQUEST_RETRY_STATS_SQL),
     "run_health": (scanlog.run_health, scanlog.RUN_HEALTH_SQL),
     "scan_budget_by_org": (scanlog.scan_budget_by_org, scanlog.SCAN_BUDGET_BY_ORG_SQL),
