@@ -138,7 +138,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             found = []
             for text in batch["text"]:
-                if not model.languages or not LETTERS.search(text):
+                if not model.languages or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0))
                     continue
                 if len(scores) > MAX_REMEMBERED:

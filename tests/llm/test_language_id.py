@@ -19,7 +19,7 @@ def test_held_out_texts_and_odd_rows(spark):
     model = language_id.fit(spark.createDataFrame(train, DOCS), sample_per_language=50)
     assert model.languages == ["aa", "bb", "cc"]
     test = [(i, sentence(rng, lang, 1 + i % 9), lang, None) for i in range(60) for lang in SYLLABLES]
-    odd = [(900, None, "aa", None), (901, " 12 $%\n", "aa", None), (902, "", None, None),
+    odd = [(900, None, "aa", None), (901, " 12 ½ ² $%\n", "aa", None), (902, "", None, None),
            (903, "你好", None, None), (904, sentence(rng, "bb", 40_000), "bb", None)]
     got = language_id.predict(spark.createDataFrame(test + odd, DOCS), model).collect()
     assert len(got) == len(test) + len(odd)
