@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from repolake.lake import Lake
+from repolake.lake import Lake, path_exists
 from repolake.operators.curate import curate
 from repolake.operators.zones import (
     analytics_versions, append_analytics, append_history, publish_view, read_history,
@@ -17,7 +18,8 @@ from repolake.plans.ingest import ingest_run, newest_landed_run
 from repolake.plans.sql_parts import (
     BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL, SCAN_RECORDS_CTE_SQL, TYPED_COLUMNS_SQL,
 )
-from repolake.sources.tables import read_api_pages, read_scan_runs
+from repolake.schemas import CURATED_SCHEMA
+from repolake.sources.tables import read_api_pages, read_repo_snapshots, read_scan_runs
 
 log = logging.getLogger(__name__)
 
@@ -63,22 +65,54 @@ def full_run(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | None
     return read_history(spark, lake.history)
 
 
-def run_landed(spark: SparkSession, data_dir: str, lake: Lake, run_id=None,
-               table: str = REPOS_TABLE) -> bool:
+def run_landed(spark: SparkSession, data_dir: str, lake: Lake, run_id=None, table: str = REPOS_TABLE,
+               raw_path: str | None = None) -> DataFrame | None:
     """Ingest one landed run (default: the newest) into ``lake``, curate it onto the
-    history and publish; returns False, doing nothing after the ingest, when it had
-    no records."""
+    history and publish; returns its curated rows, or None, doing nothing after the ingest,
+    when it had no records. The rows are read from the raw snapshot (``raw_path``, by default
+    the lake's), so they are valid until that is replaced."""
     pages = read_api_pages(spark, data_dir)
     scan_runs = read_scan_runs(spark, data_dir)
     if run_id is None:
         run_id = newest_landed_run(pages)
-    raw, wrote = ingest_run(spark, pages, scan_runs, run_id, lake.raw)
-    if wrote:
-        append_history(curate(raw, run_date_of(scan_runs, run_id)), lake.history)
-        publish(spark, lake, table)
-    else:
+    raw, wrote = ingest_run(spark, pages, scan_runs, run_id, raw_path or lake.raw)
+    if not wrote:
         log.warning("run %s: nothing ingested; curate and publish skipped", run_id)
-    return wrote
+        return None
+    batch = curate(raw, run_date_of(scan_runs, run_id))
+    append_history(batch, lake.history)
+    spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("append").parquet(_added_runs(lake))
+    publish(spark, lake, table)
+    return batch
+
+
+def _added_runs(lake: Lake) -> str:
+    """Where a lake lists the landed runs that were added to its history."""
+    return lake.path("curated", "added_runs")
+
+
+def catch_up_runs(spark: SparkSession, data_dir: str, lake: Lake | None = None,
+                  table: str = REPOS_TABLE) -> DataFrame:
+    """The daily run: every finished landed run that the history lacks is ingested, curated as its
+    own batch, appended and published, oldest first; returns the rows added.
+
+    Stored rows stay as they are, runs that crashed are left out, and a second call adds and
+    publishes nothing. An empty lake starts from all stored runs, published once.
+    """
+    lake = lake or Lake.fresh(spark, "catch-up")
+    if not path_exists(spark, lake.history):
+        ensure_history(spark, data_dir, lake)
+        publish(spark, lake, table)
+    finished = read_scan_runs(spark, data_dir).where(F.col("status") == "succeeded").select("run_id")
+    held = read_repo_snapshots(spark, data_dir).select("run_id")
+    if path_exists(spark, _added_runs(lake)):
+        held = held.unionByName(spark.read.parquet(_added_runs(lake)))
+    pending = (read_api_pages(spark, data_dir).select("run_id").distinct()
+               .join(finished, "run_id", "left_semi").join(held.distinct(), "run_id", "left_anti"))
+    batches = [run_landed(spark, data_dir, lake, r["run_id"], table, lake.path("raw", "runs", str(r["run_id"])))
+               for r in pending.orderBy("run_id").collect()]
+    return reduce(DataFrame.unionByName, [b for b in batches if b is not None],
+                  spark.createDataFrame([], CURATED_SCHEMA))
 
 
 def publish_versions(spark: SparkSession, data_dir: str, lake: Lake | None = None,
@@ -124,6 +158,19 @@ SELECT n.*,
        (SELECT run_date FROM scan_runs WHERE run_id = (SELECT max(run_id) FROM api_pages))
 FROM new_batch n"""
 
+CATCH_UP_RUNS_SQL = f"""
+WITH {SCAN_RECORDS_CTE_SQL},
+added AS (
+    SELECT {TYPED_COLUMNS_SQL}, run_id FROM scan_records
+    WHERE run_id IN (SELECT run_id FROM scan_runs WHERE status = 'succeeded')
+      AND run_id NOT IN (SELECT run_id FROM repo_snapshots)
+)
+SELECT a.* EXCLUDE (run_id),
+       CAST(CASE WHEN language IS NULL THEN 0
+                 ELSE count(language) OVER (PARTITION BY a.run_id, language) END AS BIGINT) AS language_count,
+       r.run_date AS processed_at
+FROM added a JOIN scan_runs r ON r.run_id = a.run_id"""
+
 # Publish 1 holds the backfilled history; publish 2, made only when the newest landed run
 # had records, holds the history after the full run. Both commit.
 PUBLISH_VERSIONS_SQL = f"""

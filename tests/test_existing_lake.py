@@ -64,6 +64,17 @@ def test_a_stored_history_is_used_not_repeated(spark, sf0001, tmp_path):
     assert history.backfill(spark, sf0001).count() == n
 
 
+def test_catching_up_twice_adds_nothing(spark, sf0001, tmp_path):
+    lake = Lake(str(tmp_path))
+    before = history.backfill_history(spark, sf0001, lake).count()
+    added = publish.catch_up_runs(spark, sf0001, lake, "repos_caught_up").count()
+    assert added > 0 and spark.read.parquet(lake.history).count() == before + added
+    rows = spark.table("repos_caught_up").count()
+    assert publish.catch_up_runs(spark, sf0001, lake, "repos_caught_up").count() == 0
+    assert spark.read.parquet(lake.history).count() == before + added
+    assert spark.table("repos_caught_up").count() == rows
+
+
 def test_runs_of_one_date_return_their_own_rows(spark, sf0001, tmp_path):
     lake, snapshots = Lake(str(tmp_path)), read_repo_snapshots(spark, sf0001)
     dates = read_scan_runs(spark, sf0001).join(snapshots.select("run_id").distinct(), "run_id")

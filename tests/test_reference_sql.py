@@ -24,6 +24,7 @@ CASES = {
     "analytics_replay": (history.analytics_replay, history.ANALYTICS_REPLAY_SQL),
     "publish_history": (publish.publish_history, publish.PUBLISH_HISTORY_SQL),
     "full_run": (publish.full_run, publish.FULL_RUN_SQL),
+    "catch_up_runs": (publish.catch_up_runs, publish.CATCH_UP_RUNS_SQL),
     "publish_versions": (publish.publish_versions, publish.PUBLISH_VERSIONS_SQL),
 }
 
