@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from repolake.operators.lookup import bounded_lookup
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 # Words, and parts of words, whose tokens a Python worker remembers.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 200_000
 # Fillings tried per sequence, and steps of the search for a better plan.
 MAX_FILLINGS = 4
 MAX_STEPS = 100_000
@@ -116,22 +117,23 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_of_document], "<u4").tobytes()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _word_tokens(definition.value)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch[at:at + 500]
-                rows = []
-                for doc_id, text in zip(part["doc_id"], part["text"]):
+            for at in range(0, len(batch), 100):  # only so many texts are copied out of Arrow at once
+                part, rows = batch.slice(at, 100), []
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
                     known.forget()
                     words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
                     ids = b"".join(map(known.__getitem__, words)) + end
                     for piece, start in enumerate(range(0, len(ids) // 4, sequence_tokens)):
                         own = ids[4 * start:4 * (start + sequence_tokens)]
-                        rows.append((doc_id, piece, start, len(own) // 4, own))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                        rows.append({"doc_id": doc_id, "piece": piece, "start": start, "length": len(own) // 4, "ids": own})
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInPandas(
+    schema = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(),
+                        "ids": pa.binary()})
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids binary")
 
 
