@@ -16,14 +16,15 @@ from pyspark.sql import types as T
 
 from repolake.lake import Lake
 from repolake.operators.curate import STANDARD_FIELDS, finish_runs, standardize
-from repolake.operators.pages import label_pages, scan_records
+from repolake.operators.lookup import bounded_lookup
+from repolake.operators.pages import SCAN_KEYS, ending_pages, first_ends, label_pages, page_records, up_to_end
 from repolake.plans.scanlog import page_outcomes
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL, SCAN_RECORDS_CTE_SQL
 from repolake.schemas import (
     CURATED_SCHEMA, PAGE_SCHEMA, RAW_SCHEMA, REQUEST_ATTEMPT_SCHEMA, SNAPSHOT_SCHEMA,
 )
 from repolake.sources.tables import read_api_pages, read_scan_runs
-from repolake.streaming.sinks import BATCH, KeyedRefresh, UpsertLog, read_or_empty, run_to_end
+from repolake.streaming.sinks import UpsertLog, batch_path, read_or_empty, run_to_end
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -43,8 +44,7 @@ def _lake(spark, lake, label):
     return lake or Lake.fresh(spark, label)
 
 
-INGESTED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
-    T.StructField("run_id", T.LongType()), T.StructField("org_login", T.StringType())])
+INGESTED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [PAGE_SCHEMA[c] for c in SCAN_KEYS])
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str, lake: Lake | None = None,
@@ -52,26 +52,28 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, lake: Lake | None =
                         processing_time: str | None = None) -> DataFrame:
     """Raw records of every landed run, kept by the scanner's paging rules, as pages arrive.
 
-    Each micro-batch lands its pages, quarantines pages whose body is not a valid array
-    (failed pages and unreadable bodies),
-    and re-derives the records of every (run, organization) scan it touched from
-    all pages landed for that scan -- so a late page is included and a late failed
-    page correctly truncates its scan.
+    Each micro-batch stores the records of its pages once, notes which of them end their scan,
+    and quarantines pages that failed or whose body is not a valid array. Where a scan ends is
+    settled when the records are read, so a late page is included and a late failed page
+    truncates its scan, and no batch reads what earlier ones stored.
     """
     lake = _lake(spark, lake, "stream-pages")
-    sink = KeyedRefresh(lake.path("stream", "pages"), ["run_id", "org_login"], INGESTED_SCHEMA,
-                        lambda pages: scan_records(pages))
     quarantine = lake.path("quarantine", "pages")
+    records, ending = lake.path("stream", "page_records"), lake.path("stream", "ending_pages")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         (label_pages(batch).where(F.col("verdict").isin("failed", "bad_json"))
-              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
-        sink.write(batch, batch_id)
+              .write.mode("overwrite").parquet(batch_path(quarantine, batch_id)))
+        page_records(batch, [*SCAN_KEYS, "page"]).write.mode("overwrite").parquet(batch_path(records, batch_id))
+        ending_pages(batch).write.mode("overwrite").parquet(batch_path(ending, batch_id))
 
     run_to_end(stream_table(spark, data_dir, "api_pages", PAGE_SCHEMA, files_per_trigger),
-               each, lake.path("checkpoints", "stream_ingest_pages"),
+               each, lake.path("checkpoints", "stream_page_records"),
                processing_time=processing_time)
-    return sink.read(spark)
+    page = [PAGE_SCHEMA["page"]]
+    ends = first_ends(read_or_empty(spark, T.StructType([PAGE_SCHEMA[c] for c in SCAN_KEYS] + page), ending))
+    stored = read_or_empty(spark, T.StructType(INGESTED_SCHEMA.fields + page), records)
+    return up_to_end(stored, bounded_lookup(ends)).select(*INGESTED_SCHEMA.names)
 
 
 def stream_curate_runs(spark: SparkSession, data_dir: str, lake: Lake | None = None,
@@ -88,7 +90,7 @@ def stream_curate_runs(spark: SparkSession, data_dir: str, lake: Lake | None = N
     rows = lake.path("stream", "curated")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        standardize(batch, keep=["run_id"]).write.mode("overwrite").parquet(f"{rows}/{BATCH}={batch_id}")
+        standardize(batch, keep=["run_id"]).write.mode("overwrite").parquet(batch_path(rows, batch_id))
 
     run_to_end(stream_table(spark, data_dir, "repo_snapshots", SNAPSHOT_SCHEMA, files_per_trigger),
                each, lake.path("checkpoints", "stream_curate_runs"),
@@ -158,14 +160,28 @@ def stream_fetch_windows(spark: SparkSession, data_dir: str, lake: Lake | None =
     return sink.read(spark)
 
 
-EXHAUSTED_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("org_login", T.StringType()),
-    T.StructField("page", T.IntegerType()), T.StructField("alerted_at", T.TimestampType()),
-    T.StructField("last_error", T.StringType())])
+PAGE_KEYS = [*SCAN_KEYS, "page"]
+TRY_FIELDS = ["attempt_id", "attempt", "http_status", "requested_at", "error"]
+PAGE_TRIES_SCHEMA = T.StructType([REQUEST_ATTEMPT_SCHEMA[c] for c in PAGE_KEYS] + [
+    T.StructField("tries", T.ArrayType(T.StructType([REQUEST_ATTEMPT_SCHEMA[c] for c in TRY_FIELDS])))])
+
+
+def _stream_tries(spark: SparkSession, data_dir: str, lake: Lake, job: str, files_per_trigger: int | None,
+                  processing_time: str | None) -> DataFrame:
+    """Tries of every requested page so far, from the request log stream.
+
+    A page has only a few tries, so they are the state of a streaming aggregation: each batch
+    updates the pages it has log lines for, and identical lines count once.
+    """
+    sink = UpsertLog(lake.path("stream", f"{job}_tries"), PAGE_KEYS, PAGE_TRIES_SCHEMA)
+    pages = (stream_table(spark, data_dir, "request_attempts", REQUEST_ATTEMPT_SCHEMA, files_per_trigger)
+             .groupBy(*PAGE_KEYS).agg(F.collect_set(F.struct(*TRY_FIELDS)).alias("tries")))
+    run_to_end(pages, sink.write, lake.path("checkpoints", f"stream_{job}_tries"), "update",
+               processing_time=processing_time)
+    return sink.read(spark).select(*PAGE_KEYS, F.inline("tries")).dropDuplicates(["attempt_id"])
 
 
 def _exhausted(tries: DataFrame) -> DataFrame:
-    tries = tries.dropDuplicates(["attempt_id"])
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200)
     per_page = tries.groupBy("run_id", "org_login", "page").agg(
         F.count(F.when(failed, 1)).alias("_failed"),
@@ -180,29 +196,13 @@ def _exhausted(tries: DataFrame) -> DataFrame:
 def stream_exhausted_pages(spark: SparkSession, data_dir: str, lake: Lake | None = None,
                            files_per_trigger: int | None = None,
                         processing_time: str | None = None) -> DataFrame:
-    """Alerts for pages whose tries were all used up, from the request log stream.
-
-    Log lines are landed per run; each batch re-derives the pages of the
-    (run, organization) scans it touched, counting repeated log lines once.
-    """
+    """Alerts for pages whose tries were all used up, from the request log stream."""
     lake = _lake(spark, lake, "stream-exhausted")
-    sink = KeyedRefresh(lake.path("stream", "exhausted"), ["run_id", "org_login"], EXHAUSTED_SCHEMA,
-                        _exhausted)
-    run_to_end(stream_table(spark, data_dir, "request_attempts", REQUEST_ATTEMPT_SCHEMA,
-                            files_per_trigger),
-               sink.write, lake.path("checkpoints", "stream_exhausted_pages"),
-               processing_time=processing_time)
-    return sink.read(spark)
-
-
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("org_login", T.StringType()),
-    T.StructField("pages_ok", T.LongType()), T.StructField("last_page", T.IntegerType()),
-    T.StructField("failed", T.BooleanType())])
+    return _exhausted(_stream_tries(spark, data_dir, lake, "exhausted", files_per_trigger, processing_time))
 
 
 def _progress(tries: DataFrame) -> DataFrame:
-    pages = page_outcomes(tries.dropDuplicates(["attempt_id"]))
+    pages = page_outcomes(tries)
     return pages.groupBy("run_id", "org_login").agg(
         F.count(F.when(F.col("successes") > 0, 1)).alias("pages_ok"),
         F.max("page").cast("int").alias("last_page"), F.max("exhausted").alias("failed"))
@@ -216,18 +216,14 @@ def stream_scan_progress(spark: SparkSession, data_dir: str, lake: Lake | None =
     landed no pages here) or ``open``. Landed pages are looked up when the result is read, so
     one that lands after the log lines of its scan still counts."""
     lake = _lake(spark, lake, "stream-progress")
-    sink = KeyedRefresh(lake.path("stream", "progress"), ["run_id", "org_login"], PROGRESS_SCHEMA, _progress)
-    run_to_end(stream_table(spark, data_dir, "request_attempts", REQUEST_ATTEMPT_SCHEMA,
-                            files_per_trigger),
-               sink.write, lake.path("checkpoints", "stream_scan_progress"),
-               processing_time=processing_time)
+    scans = _progress(_stream_tries(spark, data_dir, lake, "progress", files_per_trigger, processing_time))
     pages = read_api_pages(spark, data_dir)
     finished = (pages.where((F.col("status") == "ok") & (F.col("n_records") < 100))
                      .select("run_id", "org_login").distinct().withColumn("_done", F.lit(True)))
     landed_runs = pages.select("run_id").distinct().withColumn("_landed", F.lit(True))
     state = (F.when(F.col("failed"), "failed")
               .when(F.col("_done").isNotNull() | F.col("_landed").isNull(), "done").otherwise("open"))
-    return (sink.read(spark).join(finished, ["run_id", "org_login"], "left").join(landed_runs, "run_id", "left")
+    return (scans.join(finished, ["run_id", "org_login"], "left").join(landed_runs, "run_id", "left")
                 .select("run_id", "org_login", "pages_ok", "last_page", state.alias("state")))
 
 

@@ -5,12 +5,8 @@ Spark replays an unfinished micro-batch after a restart with the same
 to a folder named by its ``batch_id`` with overwrite, so a replay rewrites the
 same files: nothing is lost and nothing is counted twice.
 
-* :class:`UpsertLog` receives the changed rows of an update-mode aggregation; the
-  current table is, per key, the row of the latest batch.
-* :class:`KeyedRefresh` lands the raw input, then recomputes the result of every
-  key the batch touched from all input landed so far. It suits rules that need
-  all of a key's input at once (a scan's end page, a run's language counts) and
-  late input, with no watermark that could drop rows.
+:class:`UpsertLog` receives the changed rows of an update-mode aggregation; the
+current table is, per key, the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -22,31 +18,47 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repolake.lake import path_exists
+from repolake.operators.zones import newest_version
 
 BATCH = "batch_id"
 
-# Most values of the landing zone's partition column a refresh lists explicitly.
-MAX_PRUNE_VALUES = 10_000
+# Batches after which an update log is folded into a new base table.
+FOLD_EVERY = 50
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
+    """The folder of one micro-batch's output."""
     return f"{root}/{BATCH}={batch_id}"
 
 
 class UpsertLog:
-    """Log of keyed updates; reading keeps the latest batch's row per key."""
+    """Log of keyed updates; reading keeps the latest batch's row per key.
 
-    def __init__(self, root: str, keys: Sequence[str], schema: T.StructType):
+    Every ``fold_every`` batches the current table is written as a new base, and readers take
+    the newest complete base and the batches after it. So a read costs as much as the table
+    and a few batches, however long the stream has run.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], schema: T.StructType, fold_every: int = FOLD_EVERY):
         self.root = root
+        self.bases = f"{root}-base"
         self.keys = list(keys)
         self.schema = schema
+        self.fold_every = fold_every
 
     def write(self, updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(_batch_path(self.root, batch_id))
+        spark = updates.sparkSession
+        updates.write.mode("overwrite").parquet(batch_path(self.root, batch_id))
+        if (batch_id + 1) % self.fold_every == 0 and newest_version(spark, self.bases) != batch_id:
+            (self.read(spark).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+                 .write.mode("overwrite").parquet(f"{self.bases}/version={batch_id}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
-        log = read_or_empty(spark, full, self.root)
+        log, base = read_or_empty(spark, full, self.root), newest_version(spark, self.bases)
+        if base is not None:
+            folded = spark.read.schema(full).parquet(f"{self.bases}/version={base}")
+            log = log.where(F.col(BATCH) > base).unionByName(folded)
         others = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = F.max_by(F.struct(*others), BATCH)
         return (log.groupBy(*self.keys).agg(latest.alias("_v"))
@@ -54,57 +66,6 @@ class UpsertLog:
                    .select(*[f.name for f in self.schema.fields]))
 
 
-class KeyedRefresh:
-    """Land input, and recompute the output of each key a batch touches.
-
-    ``refresh(landed)`` maps all landed input of some keys to their output rows,
-    which must carry the key columns. Input lands partitioned by the first key, so
-    a refresh lists only the folders of the keys it recomputes. Outputs are stored per batch together with
-    the keys each batch recomputed; a key's current output is the one of the
-    latest batch that recomputed it, even when that output is empty.
-    """
-
-    def __init__(self, root: str, keys: Sequence[str], output_schema: T.StructType,
-                 refresh: Callable[[DataFrame], DataFrame]):
-        self.root = root
-        self.keys = list(keys)
-        self.output_schema = output_schema
-        self.refresh = refresh
-
-    @property
-    def landing(self) -> str:
-        return f"{self.root}/landing"
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prune = self.keys[0]
-        (batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(prune, BATCH).parquet(self.landing))
-        affected = batch.select(*self.keys).distinct()
-        values = [r[0] for r in affected.select(prune).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
-        landed = spark.read.schema(batch.schema).parquet(self.landing)
-        if len(values) <= MAX_PRUNE_VALUES:
-            landed = landed.where(F.col(prune).isin(values))
-        scope = landed.drop(BATCH).join(affected, on=self.keys, how="left_semi")
-        out = self.refresh(scope)
-        out.select(*[f.name for f in self.output_schema.fields]).write.mode("overwrite").parquet(
-            _batch_path(f"{self.root}/results", batch_id))
-        # Only now do readers look for these keys in this batch's results.
-        affected.write.mode("overwrite").parquet(_batch_path(f"{self.root}/versions", batch_id))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        key_types = {f.name: f for f in self.output_schema.fields}
-        version_schema = T.StructType([key_types[k] for k in self.keys]
-                                      + [T.StructField(BATCH, T.LongType())])
-        versions = read_or_empty(spark, version_schema, f"{self.root}/versions")
-        current = versions.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-        full = T.StructType(self.output_schema.fields + [T.StructField(BATCH, T.LongType())])
-        results = read_or_empty(spark, full, f"{self.root}/results")
-        return (results.join(current, on=[*self.keys, BATCH], how="left_semi")
-                       .select(*[f.name for f in self.output_schema.fields]))
-
-
 def read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
     """Parquet at ``path`` read with ``schema``; an empty frame before anything was written."""
     if path_exists(spark, path):

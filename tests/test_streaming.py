@@ -7,6 +7,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from repolake.lake import Lake
 from repolake.plans import history
@@ -70,6 +71,18 @@ def test_resume_from_checkpoint(spark, sf0001, table, job, sql, key, parts):
     assert_same_bag(again, sf0001, sql)
 
 
+def test_update_log_reads_the_newest_base_and_later_batches(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log"
+    log = UpsertLog(root, ["k"], T.StructType.fromDDL("k bigint, v string"), fold_every=2)
+    for batch_id, rows in enumerate([[(1, "a"), (None, "b")], [(1, None)], [(2, "c")], [(2, "d"), (3, "e")], [(3, "f")]]):
+        for _ in range(2):  # a batch may be replayed
+            log.write(spark.createDataFrame(rows, "k bigint, v string"), batch_id)
+    current = log.read(spark)
+    assert {tuple(r) for r in current.collect()} == {(1, None), (None, "b"), (2, "d"), (3, "f")}
+    read = {path.split("/log", 1)[1].split("/")[1] for path in current.inputFiles() if "-base" in path}
+    assert read == {"version=3"}
+
+
 def test_continuous_trigger_keeps_running_and_picks_up_new_files(spark, sf0001):
     folder, paths = _split(sf0001, "repo_snapshots", 2, _by_position(2))
     lake = Lake(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
