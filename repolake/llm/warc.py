@@ -9,8 +9,8 @@ Reading. Files are split anywhere, and a record may only start at the version li
 ``WARC/1.0``, but payloads can hold that line too. Every task therefore notes each place that
 looks like a record together with the place where that record would end. Starting from each
 file's first byte, following these links reaches the true records and no others; tasks follow
-the links within their split, and pointer jumping across splits doubles the distance with
-every round. What looks like a record inside a payload is never reached, and becomes payload
+the links within their split, a chain is cut where one of another split arrives, and pointer
+jumping across splits doubles the distance with every round. What looks like a record inside a payload is never reached, and becomes payload
 again.
 """
 
@@ -135,6 +135,24 @@ def _links(chunks: DataFrame) -> DataFrame:
     return chunks.mapInPandas(run, "file string, split long, at long, head long, next long, size long")
 
 
+def _cut(placed: DataFrame) -> DataFrame:
+    """``placed`` with a new chain wherever another split's chain arrives inside one.
+
+    A payload may end in what looks like a record and ends with the true one. If the true record
+    began in an earlier split, the next record is filed under the look-alike's chain.
+    """
+    ends = bounded_lookup(placed.groupBy("file", "chain").agg(F.max("next").alias("start"))
+                                .where("start IS NOT NULL").select("file", "start").distinct())
+    cuts = bounded_lookup(placed.where("next IS NOT NULL AND start != chain")
+                                .join(ends, ["file", "start"], "left_semi")
+                                .select("file", "start", F.col("start").alias("cut")))
+    if cuts.isEmpty():
+        return placed
+    last_cut = F.last("cut", ignorenulls=True).over(Window.partitionBy("file", "chain").orderBy("start"))
+    return (placed.join(cuts, ["file", "start"], "left")
+                  .withColumn("chain", F.coalesce(last_cut, "chain")).drop("cut"))
+
+
 def _reached(chains: DataFrame) -> DataFrame:
     """``(file, start)`` of the chains that lead on from a file's first byte, by pointer jumping.
 
@@ -181,9 +199,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("base")))
     # The text before a file's first version line is a chunk of its own, at -len(MAGIC).
-    placed = links.join(base, ["file", "split"]).withColumns({
+    placed = _cut(links.join(base, ["file", "split"]).withColumns({
         "start": F.col("base") + F.col("at"), "chain": F.col("base") + F.col("head"),
-        "next": F.col("base") + F.col("next")})
+        "next": F.col("base") + F.col("next")}))
     chains = placed.groupBy("file", F.col("chain").alias("start")).agg(F.max("next").alias("next")).where(
         F.col("next").isNotNull())
     reached = bounded_lookup(_reached(chains).withColumnRenamed("start", "chain"))

@@ -42,6 +42,21 @@ def test_every_page_comes_back(spark, tmp_path, split_bytes):
             assert (r.record_type, r.refers_to, bytes(r.payload)) == ("revisit", f"<urn:page:{last[html]}>", b"")
 
 
+def test_look_alike_that_ends_with_its_record_in_a_later_split(spark, tmp_path):
+    # Made-up pages: a saved record without its last blank lines, behind more than a split of text.
+    saved = "long " * 1000 + RECORD.format(700, "a" * 700).rstrip()
+    rows = [(i, f"http://host/{i}", f"{i} {saved}" if i % 4 == 1 else f"page {i}") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000b")
+    try:
+        warc.write_archives(pages.coalesce(1), f"{tmp_path}/archive")
+        got = warc.read_archives(spark, f"{tmp_path}/archive").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.target_uri, bytes(r.payload).decode()) for r in got) == sorted(r[1:] for r in rows)
+
+
 def test_no_pages_and_files_that_are_no_archives(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(none, f"{tmp_path}/none")
