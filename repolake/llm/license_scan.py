@@ -1,14 +1,24 @@
-"""License scan: texts compared with license templates by the Dice coefficient of word bigrams.
+"""License scan: runs of words compared with license templates by the Dice coefficient of word pairs.
 
-The whole text, its paragraphs and its lines are each compared, so a license file, a license
-pasted into a page and a one-line notice are all found. Two sets of a and b bigrams can reach
-a Dice coefficient t only if t/(2-t) <= a/b <= (2-t)/t. Each template therefore lists the
-set sizes it can match, and a passage meets only the templates listed under its own size.
+A license may be a whole file, some paragraphs of a page or a few words within a line. Texts that
+lack the rarest pairs of every template cannot match and are left out first. In the others these
+runs are compared with each template that shares enough pairs:
+
+- the whole text, every paragraph and every line;
+- for templates of at most ``NOTICE_PAIRS`` pairs, every run up to half as long again as the
+  template that starts and ends with pairs of it;
+- for longer ones, runs that start where a pair lies at its own place in the template: one as long
+  as the template, and ones that end with the last of its rare pairs, so that licenses with words
+  added or left out are found too.
+
+Where runs overlap, the best match counts, so a text is not also taken for a license of nearly the
+same wording.
 """
 
 from __future__ import annotations
 
 import string
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +27,9 @@ from repolake.llm.text import bind, split_words, text_or_empty
 
 PUNCTUATION = string.punctuation
 MIN_DICE = 0.8
+NOTICE_PAIRS = 40
+# Words that stand for line breaks and blank lines.
+LINE, PARAGRAPH = "\x01", "\x02"
 
 # License texts and notices, by SPDX identifier.
 TEMPLATES = [
@@ -69,44 +82,120 @@ def normalized(text: Column) -> Column:
     return F.translate(F.lower(text), PUNCTUATION, " " * len(PUNCTUATION))
 
 
-def bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words of a normalized text, as hashes."""
-    return bind(split_words(text), lambda w: F.array_distinct(F.zip_with(
+def word_pairs(words: Column) -> Column:
+    """Pairs of neighbouring words, in order, as hashes."""
+    return bind(words, lambda w: F.zip_with(
         F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))),
         F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(0))),
-        lambda first, second: F.xxhash64(first, second))))
+        lambda first, second: F.xxhash64(first, second)))
+
+
+def template_pairs(spark: SparkSession, templates: list[tuple[str, str]],
+                   min_dice: float) -> list[tuple[int, str, list[int], list[int], int]]:
+    """``(id, license, pairs in order, rare pairs, least shared pairs)`` of each template.
+
+    Of m pairs a match shares at least t*m/(2-t), so it holds one of any m + 1 minus that many.
+    """
+    rows = (spark.createDataFrame(templates, "license string, text string")
+                 .select("license", word_pairs(split_words(normalized(F.col("text")))).alias("pairs")).collect())
+    uses = Counter(pair for row in rows for pair in row.pairs)
+    found = []
+    for row in rows:
+        distinct = sorted(set(row.pairs), key=lambda pair: (uses[pair], pair))
+        least = max(1, -int(-(min_dice * len(distinct) / (2 - min_dice) - 1e-9) // 1))
+        if distinct:
+            found.append((len(found), row.license, row.pairs, distinct[:len(distinct) - least + 1], least))
+    return found
+
+
+def _run(lo: Column, hi: Column) -> Column:
+    return F.struct(lo.cast("int").alias("lo"), hi.cast("int").alias("hi"))
+
+
+def _units(words: Column) -> Column:
+    """The whole text, its paragraphs and its lines as runs of pairs, given words and breaks."""
+    def between(breaks: Column, n: Column) -> Column:
+        return F.zip_with(F.concat(F.array(F.lit(0)), breaks), F.concat(breaks, F.array(n)),
+                          lambda lo, hi: _run(lo, hi - 1))
+
+    marks = F.transform(F.filter(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))),
+                                 lambda m: m["w"].isin(LINE, PARAGRAPH)),
+                        lambda m, k: F.struct(m["w"].alias("w"), (m["i"] - k).alias("at")))
+    return bind(marks, lambda m: bind(F.size(words) - F.size(m), lambda n: F.array_distinct(F.concat(
+        F.array(_run(F.lit(0), n - 1)), between(m["at"], n),
+        between(F.filter(m, lambda x: x["w"] == PARAGRAPH)["at"], n)))))
+
+
+def _places(pairs: Column, among: Column) -> Column:
+    """Where in ``pairs`` those of ``among`` lie."""
+    return F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(among, p), i)), lambda i: i.isNotNull())
+
+
+def _notice_runs(pairs: Column, template: Column) -> Column:
+    return bind(_places(pairs, template), lambda at: F.flatten(F.transform(at, lambda lo: F.transform(
+        F.filter(at, lambda hi: (hi >= lo) & (hi < lo + 1.5 * F.size(template))), lambda hi: _run(lo, hi + 1)))))
+
+
+def _aligned_runs(pairs: Column, template: Column, rare: Column) -> Column:
+    def runs(at: Column) -> Column:
+        last = lambda end: F.array_max(F.filter(at, lambda i: i < end)) + 1
+        starts = F.array_distinct(F.transform(at, lambda i: F.greatest(
+            i + 1 - F.array_position(template, F.get(pairs, i)), F.lit(0)).cast("int")))
+        return F.flatten(F.transform(starts, lambda lo: F.array(
+            _run(lo, lo + F.size(template)), _run(lo, last(lo + F.size(template))),
+            _run(lo, last(lo + 1.5 * F.size(template))))))
+
+    return bind(_places(pairs, rare), runs)
+
 
+def _best_apart(matches: Column) -> Column:
+    """Matches, best first, without those that overlap a better one. Equally good matches of
+    different licenses all stay."""
+    def add(kept: Column, m: Column) -> Column:
+        beaten = F.exists(kept, lambda k: (k["lo"] < m["hi"]) & (m["lo"] < k["hi"]) & (
+            (k["dice"] > m["dice"]) | (k["license"] == m["license"])))
+        return F.when(beaten, kept).otherwise(F.concat(kept, F.array(m)))
 
-def template_sizes(spark: SparkSession, templates: list[tuple[str, str]] = TEMPLATES,
-                   min_dice: float = MIN_DICE) -> DataFrame:
-    """``(n_bigrams, license, template)``: each template under every set size it can match."""
-    reach = (2 - min_dice) / min_dice
-    size = F.size("template")
-    return (spark.createDataFrame(templates, "license string, text string")
-                 .select("license", bigrams(normalized(F.col("text"))).alias("template"))
-                 .where(size > 0)
-                 .select("license", "template", F.explode(F.sequence(
-                     F.ceil(size / reach - 1e-9), F.floor(size * reach + 1e-9))).alias("n_bigrams")))
+    return F.aggregate(F.sort_array(matches, asc=False), F.slice(matches, 1, 0), add)
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                   min_dice: float = MIN_DICE) -> DataFrame:
     """``(doc_id, license, dice, passages)``: every license found in each document, with the best
-    coefficient and the number of matching passages; no row for documents without one.
+    coefficient and the number of places where it was found; no row for documents without one.
 
-    Null and empty texts match nothing. Rows that repeat a doc_id are counted together. An
+    Null and empty texts match nothing. Different texts of one doc_id are counted together. An
     empty table gives an empty result.
     """
-    passages = docs.select("doc_id", F.explode(bind(normalized(text_or_empty()), lambda text: (
-        F.array_distinct(F.concat(F.array(text), F.split(text, "\n\\s*\n"), F.split(text, "\n"))))))
-        .alias("passage"))
-    sets = passages.select("doc_id", bigrams(F.col("passage")).alias("pairs")).withColumn(
-        "n_bigrams", F.size("pairs").cast("long"))
-    dice = (2 * F.size(F.array_intersect("pairs", "template"))
-            / (F.col("n_bigrams") + F.size("template")))
+    known = template_pairs(docs.sparkSession, templates, min_dice)
+    rare = sorted({pair for row in known for pair in row[3]})
+    text = normalized(text_or_empty())
+    broken = F.regexp_replace(F.regexp_replace(text, "\n\\s*\n", f" {PARAGRAPH} "), "\n", f" {LINE} ")
+    likely = (docs.where(F.exists(word_pairs(split_words(text)), lambda pair: pair.isin(rare)))
+                  .select("doc_id", split_words(broken).alias("words"))
+                  .select("doc_id", _units(F.col("words")).alias("units"), word_pairs(F.filter(
+                      "words", lambda w: ~w.isin(LINE, PARAGRAPH))).alias("pairs")))
     # The templates are a fixed list, so their broadcast does not grow with the documents.
-    return (sets.join(F.broadcast(template_sizes(docs.sparkSession, templates, min_dice)), "n_bigrams")
-                .select("doc_id", "license", dice.alias("dice"))
-                .where(F.col("dice") >= min_dice)
-                .groupBy("doc_id", "license")
-                .agg(F.max("dice").alias("dice"), F.count(F.lit(1)).alias("passages")))
+    table = F.broadcast(docs.sparkSession.createDataFrame(
+        known, "id int, license string, template array<long>, rare array<long>, least int"))
+    shared = (likely.withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(len(known) - 1)))).join(table, "id")
+                    .where((F.size("pairs") >= F.col("least"))
+                           & (F.size(F.array_intersect("pairs", "template")) >= F.col("least"))))
+    pairs, template = F.col("pairs"), F.col("template")
+    runs = F.array_distinct(F.when(F.size(template) <= NOTICE_PAIRS, _notice_runs(pairs, template))
+                             .otherwise(_aligned_runs(pairs, template, F.col("rare"))))
+    size = F.size(F.array_distinct(template))
+
+    def match(run: Column) -> Column:
+        dice = bind(F.slice(pairs, run["lo"] + 1, run["hi"] - run["lo"]), lambda part: (
+            2 * F.size(F.array_intersect(part, template)) / (F.size(F.array_distinct(part)) + size)))
+        return F.struct(dice.alias("dice"), run["lo"].alias("lo"), run["hi"].alias("hi"), F.col("license"))
+
+    long_enough = F.filter(F.concat("units", runs), lambda run: run["hi"] - run["lo"] >= F.col("least"))
+    matches = F.filter(F.transform(long_enough, match), lambda m: m["dice"] >= min_dice)
+    return (shared.select("doc_id", "pairs", matches.alias("matches")).where(F.size("matches") > 0)
+                  .groupBy("doc_id", F.xxhash64("pairs").alias("copy"))
+                  .agg(F.array_distinct(F.flatten(F.collect_list("matches"))).alias("matches"))
+                  .select("doc_id", F.explode(_best_apart(F.col("matches"))).alias("m"))
+                  .groupBy("doc_id", "m.license")
+                  .agg(F.max("m.dice").alias("dice"), F.count(F.lit(1)).alias("passages")))

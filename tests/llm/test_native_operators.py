@@ -150,6 +150,23 @@ def test_licenses_are_found_by_dice_coefficient(spark):
     assert got == pytest.approx(expected)
 
 
+def test_licenses_within_longer_texts(spark):
+    full = {name: text for name, text in license_scan.TEMPLATES if len(text) > 300}
+    split = lambda text, *starts: re.sub("|".join(starts), lambda m: "\n\n" + m[0], text)
+    mit = split(full["MIT"], "The above copyright", "THE SOFTWARE IS")
+    texts = {
+        "MIT": [mit, mit.replace("to any person", "to any natural or legal person who is"),
+                "Copyright (c) 2024 Jane Doe. Released under the MIT License. More words follow."],
+        "Apache-2.0": [split(full["Apache-2.0"], "You may obtain", "http:", "Unless required")],
+        "GPL-3.0-or-later": [split(full["GPL-3.0-or-later"], "This program is distributed", "You\nshould")],
+        "all-rights-reserved": ["Copyright 2020 Example Inc. All rights reserved."],
+    }
+    cases = [(name, text) for name, group in texts.items() for text in group]
+    docs = documents(spark, [(i, f"{prose(1)}\n\n{text}\n\n{prose(2)}", None) for i, (_, text) in enumerate(cases)])
+    got = sorted((r.doc_id, r.license, r.passages) for r in license_scan.scan_licenses(docs).collect())
+    assert got == [(i, name, 1) for i, (name, _) in enumerate(cases)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert quality_rules.apply_quality_rules(none).count() == 0
