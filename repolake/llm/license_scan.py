@@ -12,11 +12,19 @@ runs are compared with each template that shares enough pairs:
   added or left out are found too.
 
 Where runs overlap, the best match counts, so a text is not also taken for a license of nearly the
-same wording.
+same wording, nor for the notices that a license quotes.
+
+Covered are the full texts of Apache-2.0, Artistic-1.0-Perl, BSD-2-Clause, BSD-3-Clause, BSL-1.0,
+CC-BY-SA-4.0, CC0-1.0, GPL-1.0 to 3.0, ISC, LGPL-2.0 to 3.0, MIT, MPL-1.1, MPL-2.0, NCSA, OFL-1.1
+and Unlicense, and the usual notices of Apache-2.0, BSD, CC0, the six CC-BY-4.0 licenses, GPL, LGPL,
+AGPL-3.0, MIT and MPL-2.0. The full texts of AGPL-3.0 and of the CC-BY-4.0 licenses other than
+CC-BY-SA-4.0 are not, and may be taken for GPL-3.0 and CC-BY-SA-4.0, whose wording they share.
 """
 
 from __future__ import annotations
 
+import json
+import pkgutil
 import string
 from collections import Counter
 
@@ -74,6 +82,7 @@ see <https://www.gnu.org/licenses/>."""),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
+    *map(tuple, json.loads(pkgutil.get_data(__package__, "license_texts.json"))),
 ]
 
 
@@ -149,16 +158,25 @@ def _aligned_runs(pairs: Column, template: Column, rare: Column) -> Column:
 
 
 def _best_apart(matches: Column) -> Column:
-    """Matches, best first, without those that overlap a better one. Equally good matches of
-    different licenses all stay."""
+    """Matches of one template, best first, without those that overlap a better one."""
     def add(kept: Column, m: Column) -> Column:
-        beaten = F.exists(kept, lambda k: (k["lo"] < m["hi"]) & (m["lo"] < k["hi"]) & (
-            (k["dice"] > m["dice"]) | (k["license"] == m["license"])))
+        beaten = F.exists(kept, lambda k: (k["lo"] < m["hi"]) & (m["lo"] < k["hi"]))
         return F.when(beaten, kept).otherwise(F.concat(kept, F.array(m)))
 
     return F.aggregate(F.sort_array(matches, asc=False), F.slice(matches, 1, 0), add)
 
 
+def _best_license(matches: Column) -> Column:
+    """Matches of all templates without those that lie for the most part in a better match of
+    about the same length or in one at least twice as long."""
+    def beaten(m: Column, k: Column) -> Column:
+        size, other = m["hi"] - m["lo"], k["hi"] - k["lo"]
+        shared = F.least(m["hi"], k["hi"]) - F.greatest(m["lo"], k["lo"])
+        return (2 * shared > size) & ((other >= 2 * size) | ((size < 2 * other) & (k["dice"] > m["dice"])))
+
+    return F.filter(matches, lambda m: ~F.exists(matches, lambda k: beaten(m, k)))
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                   min_dice: float = MIN_DICE) -> DataFrame:
     """``(doc_id, license, dice, passages)``: every license found in each document, with the best
@@ -193,9 +211,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     long_enough = F.filter(F.concat("units", runs), lambda run: run["hi"] - run["lo"] >= F.col("least"))
     matches = F.filter(F.transform(long_enough, match), lambda m: m["dice"] >= min_dice)
-    return (shared.select("doc_id", "pairs", matches.alias("matches")).where(F.size("matches") > 0)
+    return (shared.select("doc_id", "pairs", _best_apart(matches).alias("matches")).where(F.size("matches") > 0)
                   .groupBy("doc_id", F.xxhash64("pairs").alias("copy"))
                   .agg(F.array_distinct(F.flatten(F.collect_list("matches"))).alias("matches"))
-                  .select("doc_id", F.explode(_best_apart(F.col("matches"))).alias("m"))
+                  .select("doc_id", F.explode(_best_license(F.col("matches"))).alias("m"))
                   .groupBy("doc_id", "m.license")
                   .agg(F.max("m.dice").alias("dice"), F.count(F.lit(1)).alias("passages")))

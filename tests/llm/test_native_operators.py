@@ -151,7 +151,7 @@ def test_licenses_are_found_by_dice_coefficient(spark):
 
 
 def test_licenses_within_longer_texts(spark):
-    full = {name: text for name, text in license_scan.TEMPLATES if len(text) > 300}
+    full = {name: text for name, text in reversed(license_scan.TEMPLATES) if len(text) > 300}
     split = lambda text, *starts: re.sub("|".join(starts), lambda m: "\n\n" + m[0], text)
     mit = split(full["MIT"], "The above copyright", "THE SOFTWARE IS")
     texts = {
@@ -167,6 +167,16 @@ def test_licenses_within_longer_texts(spark):
     assert got == [(i, name, 1) for i, (name, _) in enumerate(cases)]
 
 
+def test_common_licenses_are_told_apart(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+             "MPL-2.0", "Unlicense", "AGPL-3.0-or-later", "GPL-2.0-or-later"]
+    longest = {name: max((t for n, t in license_scan.TEMPLATES if n == name), key=len) for name in names}
+    docs = documents(spark, [(i, f"{prose(1)}\n{longest[name]}\n{prose(2)}", None) for i, name in enumerate(names)]
+                     + [(99, "This work is licensed under the GNU General Public License, version 3.", None)])
+    got = sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect())
+    assert got == [*enumerate(names), (99, "GPL-3.0")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert quality_rules.apply_quality_rules(none).count() == 0
