@@ -43,22 +43,24 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source",
     ``n_removed``.
 
     Lines without a word are never removed. A null text is read as empty; null sites form one
-    site; repeated rows are cleaned alike. A line repeated within the document that keeps it
-    stays as it is there. An empty table gives an empty result.
+    site; repeated rows are cleaned alike, and different texts of one doc_id each by itself. A
+    line repeated within the document that keeps it stays as it is there. An empty table gives an
+    empty result.
     """
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id"),
-                        F.xxhash64(site).alias("site"), text_or_empty().alias("text"))
-    lines = (keyed.select("doc_id", "site", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+                        F.xxhash64(site).alias("site"), text_or_empty().alias("text"),
+                        F.xxhash64(text_or_empty()).alias("copy"))
+    lines = (keyed.select("doc_id", "copy", "site", F.posexplode(F.split("text", "\n")).alias("at", "text"))
                   .where(has_word(F.col("text")))
-                  .select("doc_id", "site", "at", line_key(F.col("text")).alias("line")))
+                  .select("doc_id", "copy", "site", "at", line_key(F.col("text")).alias("line")))
     removed = bounded_lookup(
         lines.join(bounded_lookup(widespread_lines(lines, max_sites)), "line")
              .where(F.col("doc_id") != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set("at").alias("drop")))
+             .groupBy("doc_id", "copy").agg(F.collect_set("at").alias("drop")))
     kept = bind(F.split("text", "\n"), lambda all_lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("drop")),
         lambda at: F.get(all_lines, at)), "\n"))
-    return (keyed.join(removed, "doc_id", "left")
+    return (keyed.join(removed, ["doc_id", "copy"], "left")
                  .select("row", F.coalesce(kept, F.col("text")).alias("clean_text"),
                          F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
                          F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_removed")))

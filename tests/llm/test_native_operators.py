@@ -86,6 +86,12 @@ def test_lines_on_many_sites_are_removed_except_once(spark):
     assert got[300].clean_text == "" and got[300].n_lines == 1
 
 
+def test_texts_that_share_a_doc_id_lose_only_their_own_lines(spark):
+    rows = [(i, f"menu\nown {i}", f"site {i}") for i in range(30)] + [(29, "only here\nmenu", "other")]
+    got = line_dedup.remove_widespread_lines(documents(spark, rows)).where("row.doc_id = 29").collect()
+    assert sorted(r.clean_text for r in got) == ["only here", "own 29"]
+
+
 def filled(sizes, weights=(3, 1, 2)):
     """Targets by repeated resharing of what capped sources cannot take."""
     names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
