@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from repolake.lake import Lake
 from repolake.llm import (
-    exact_dedup, language_id, license_scan, line_dedup, packing, quality_rules, repeated_text,
-    simhash_dedup, source_mixing, warc,
+    byte_pairs, exact_dedup, language_id, license_scan, line_dedup, packing, phrases, quality_rules,
+    repeated_text, simhash_dedup, source_mixing, warc,
 )
 from repolake.sources.tables import read_table
 
@@ -99,3 +99,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(response, warc.base32_sha1(F.col("payload")))
          .otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", F.when(~response, page("refers_to")).alias("refers_to"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-pair tokens (``byte_bpe_50k.json`` of folder ``$TOKENIZER_DIR``) and
+    decoded from them, both told by their SHA-256."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_pairs.decode(byte_pairs.encode(docs, tokenizer), tokenizer).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases."""
+    return phrases.collocations(read_table(spark, data_dir, "documents").select("lang", "text"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +37,16 @@ def line_key(line: Column) -> Column:
 def has_word(line: Column) -> Column:
     """Whether a line holds anything but white space."""
     return F.btrim(line, F.lit(WHITE_SPACE)) != ""
+
+
+def text_groups(texts: Iterable[str], characters: int) -> Iterator[list[str]]:
+    """Consecutive texts in lists of about so many characters; a longer text is alone."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > characters:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
