@@ -33,7 +33,8 @@ COMPONENT_NODES = 20_000
 TASK_NODES = 500_000
 # Turns of one conversation that are summed, or looked up, together.
 BLOCK_TURNS = 10_000
-ROOT = F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
+# The node without a turn.
+ROOT = "named_struct('a', 0L, 'b', 0L)"
 
 
 def numbered_turns(turns: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def _paths(numbered: DataFrame, conversations: DataFrame) -> DataFrame:
     lengths = turns.where("place = 1").select("conv_id", "n_turns")
     start = (conversations.select(F.col("conv_id").cast("long")).where("conv_id IS NOT NULL").distinct()
              .join(lengths, "conv_id", "full_outer")
-             .select("conv_id", F.lit(0).cast("long").alias("depth"), ROOT.alias("node"),
+             .select("conv_id", F.lit(0).cast("long").alias("depth"), F.expr(ROOT).alias("node"),
                      F.lit(None).cast("struct<a: long, b: long>").alias("above"),
                      (F.coalesce("n_turns", F.lit(0)) + 1).alias("left"), F.lit(0).cast("long").alias("bytes")))
     return after.unionByName(start)
@@ -123,12 +124,11 @@ def _sums_in_tasks(components: DataFrame) -> DataFrame:
 def subtree_totals(nodes: DataFrame, paths: DataFrame, component_nodes: int = COMPONENT_NODES) -> DataFrame:
     """``(node, leaves, saved)``: both columns of ``nodes`` summed over each node's subtree.
 
-    ``nodes`` has ``(node, depth, conv_id, parent_conv_id, weight, leaves, saved)``, where conv_id
-    is a conversation through the node and weight counts the turns at or below it; ``paths`` has the
-    nodes of every conversation by depth.
+    ``nodes`` has ``(node, depth, conv_id, parent_conv_id, weight, leaves, saved, top)``, where
+    conv_id is a conversation through the node, weight counts the turns at or below it and top is
+    its tree's root; ``paths`` has the nodes of every conversation by depth.
     """
-    rest = nodes.withColumn("top", ROOT)
-    totals = []
+    rest, totals = nodes, []
     while True:
         sizes = rest.groupBy("top").agg(F.count(F.lit(1)).alias("n"), F.max("weight").alias("whole"))
         large = bounded_lookup(sizes.where(F.col("n") > component_nodes).select("top", "whole"))
@@ -222,8 +222,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None,
             "node", "depth", "conv_id", "parent_conv_id", "n_convs", "weight",
             F.coalesce("n_children", F.lit(0)).alias("n_children"),
             F.col("n_children").isNull().cast("long").alias("leaves"),
-            ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved")), "nodes")
+            ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved"), F.expr(ROOT).alias("top")), "nodes")
     totals = subtree_totals(nodes.drop("n_convs", "n_children"), paths, component_nodes)
-    return (nodes.drop("leaves", "saved").join(totals, "node").join(_ends(paths), "node", "left").select(
+    return (nodes.drop("leaves", "saved", "top").join(totals, "node").join(_ends(paths), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", F.col("leaves").alias("n_leaves"),
         F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
