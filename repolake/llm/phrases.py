@@ -1,25 +1,30 @@
 """Phrases of a corpus whose words occur together more often than apart, per language.
 
 Frequent phrases are mined as Toivonen proposed. A sample of the documents, mined with a lowered
-limit, proposes phrases. A full pass then counts the proposed phrases and their negative border
-exactly: every phrase that occurs and whose two longest parts (without its last word, without its
-first) are proposed, and every single word. If a phrase of the border turns out frequent, phrases
-that contain it were not counted; further passes count those until none is left, so the result
-does not depend on the sample.
-
-The border is never written out: a task counts a phrase where it meets one whose parts pass a
-filter of the proposed phrases. The filter is a bitmap of fixed size. What it lets through by
-mistake is counted too, which costs time but changes nothing.
+limit, proposes phrases. A full pass then counts the proposed phrases and their negative border:
+every word that is not proposed, and every such phrase whose two longest parts (without its last
+word, without its first) are. If one of the border turns out frequent, phrases that contain it were
+not counted; further passes count it and those until none is left, so the result does not depend
+on the sample.
+
+Most of what is counted belongs to the border and is rare, so border phrases are counted under
+64-bit hashes. Two that share a hash can only look too frequent; what looks frequent is counted
+exactly, by its words, in the next pass.
+
+The proposed phrases reach the tasks as a bitmap, which grows with their number up to a fixed size.
+What it lets through by mistake is counted too, which costs time but changes nothing.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,14 +38,15 @@ TOP_PHRASES = 2000
 # proposed, so hardly one that is frequent is missed.
 SAMPLE_ONE_IN = 8
 SAMPLE_SLACK = 0.3
-# Bits of the filter of proposed phrases (16 MB), a power of two.
-FILTER_BITS = 1 << 27
-COUNTED_CHARACTERS = 8_000_000
+# Bits of the filter of proposed phrases for each phrase, and at most (32 MB); powers of two.
+BITS_PER_PHRASE = 32
+MAX_FILTER_BITS = 1 << 28
+COUNTED_CHARACTERS = 4_000_000
 
 # Punctuation and line ends, which no phrase crosses, become line feeds; tabs become spaces.
 _CUTS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "lang string, phrase string, words int, n long, key long, known boolean"
+_COUNTS = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -49,126 +55,130 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _phrase_counts(lang: str, texts: list[str], now: np.ndarray | None, before: np.ndarray | None,
-                   max_words: int) -> Iterator[pd.DataFrame]:
-    """Counts of the phrases whose parts ``now`` holds but ``before`` does not; without
-    ``before``, of all single words too, and of all words together as the phrase of no word."""
+def _tally(keys: np.ndarray) -> tuple[list, list, list, np.ndarray]:
+    """Rows of phrases counted under their keys only."""
+    keys, n = np.unique(keys, return_counts=True)
+    return keys.view(np.int64), [None] * len(keys), [None] * len(keys), n
+
+
+def _phrase_counts(lang: str, texts: list[str], now: np.ndarray, before: np.ndarray | None, exact: bool,
+                   max_words: int) -> Iterator[tuple]:
+    """Rows of :data:`_COUNTS` for the phrases that ``now`` proposes and their border, without what
+    a pass with ``before`` has counted.
+
+    Proposed phrases are listed by their words if ``exact``, else left out. The first pass, which
+    has no ``before``, also gives the number of all words as the count of the empty phrase.
+    """
     joined = "\n".join(texts).encode("utf-8", "surrogatepass").lower()
     tokens = list(filter(None, joined.translate(_CUTS).replace(b"\n", b" \n ").split(b" ")))
+    if not tokens:
+        return
     numbers: dict[bytes, int] = {}
-    word = np.fromiter((numbers.setdefault(t, len(numbers)) for t in tokens), np.int64, len(tokens))
+    word = np.fromiter((numbers.setdefault(t, len(numbers)) for t in tokens), np.int32, len(tokens))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+    inside = word != numbers.get(b"\n", -1)  # where phrases of the size at hand lie within one piece
     own = np.uint64(xxhash.xxh64_intdigest(lang))
-    is_word = word != numbers.get(b"\n", -1)
-    if before is None:
-        yield pd.DataFrame({"phrase": [""], "words": 0, "n": int(is_word.sum()), "key": 0, "known": True})
+    if before is None and exact:
+        yield [0], [lang], [""], [int(inside.sum())]
 
-    shorter, inside = None, is_word  # keys of the phrases a word shorter, and where they lie in one piece
-    polynomial = hashes[word] if len(word) else np.zeros(0, np.uint64)
+    polynomial, fits, fitted = hashes[word], inside, inside if before is not None else ~inside
     for size in range(1, max_words + 1):
         if size > 1:
             polynomial = polynomial[:-1] * _MIX + hashes[word[size - 1:]]
-            inside = inside[:-1] & is_word[size - 1:]
-        if not inside.any():
-            return
+            inside = inside[:-1] & (word[size - 1:] != numbers.get(b"\n", -1))
+            fits, fitted = inside & known[:-1] & known[1:], inside & counted[:-1] & counted[1:]
         keys = (polynomial ^ own) * _MIX
         keys ^= keys >> np.uint64(32)
-        if size == 1:
-            counted = inside if before is None else np.zeros(len(inside), bool)
-        elif now is None:
+        # Phrases with proposed parts are looked at; those of them that are proposed are known.
+        known = fits & _passes(now, keys)
+        counted = fitted & _passes(before, keys) if before is not None else np.zeros(len(keys), bool)
+        border = fits & ~known & ~fitted if before is not None else fits & ~known
+        if border.any():
+            yield _tally(keys[border])
+        places = np.flatnonzero(known & ~counted) if exact else np.zeros(0, np.int64)
+        if len(places):
+            phrases = Counter(b" ".join(tokens[i:i + size]) for i in places.tolist())
+            yield ([0] * len(phrases), [lang] * len(phrases), [p.decode("utf-8", "replace") for p in phrases],
+                   list(phrases.values()))
+        if not known.any():
             return
-        else:
-            passed = _passes(now, shorter)
-            counted = inside & passed[:-1] & passed[1:]
-            if before is not None:
-                passed = _passes(before, shorter)
-                counted &= ~(passed[:-1] & passed[1:])
-        shorter = keys
-        places = np.flatnonzero(counted)
-        if not len(places):
-            continue
-        _, first, group = np.unique(keys[places], return_index=True, return_inverse=True)
-        like = places[first]
-        same = np.ones(len(places), bool)  # should two phrases share a key, one is listed place by place
-        for i in range(size):
-            same &= word[places + i] == word[like[group] + i]
-        at = np.concatenate([like, places[~same]])
-        n = np.concatenate([np.bincount(group[same], minlength=len(like)), np.ones((~same).sum(), np.int64)])
-        yield pd.DataFrame({
-            "phrase": [b" ".join(tokens[i:i + size]).decode("utf-8", "replace") for i in at.tolist()],
-            "words": size, "n": n, "key": keys[at].view(np.int64),
-            "known": _passes(now, keys[at]) if now is not None else False})
-
-
-def _count(docs: DataFrame, now, before, first: bool, max_words: int, least: int) -> DataFrame:
-    """One pass over ``(lang, text)``: ``(lang, phrase, words, n, key, known)`` of the phrases
-    counted in it that occur ``least`` times or more."""
+
+
+def _count(docs: DataFrame, now: Broadcast, before: Broadcast | None, exact: bool, max_words: int,
+           least: int) -> DataFrame:
+    """One pass over ``(lang, text)``: what it counts ``least`` times or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()),
-                            ("n", pa.int64()), ("key", pa.int64()), ("known", pa.bool_())])
         for batch in batches:
-            table = batch.to_pandas()
-            for lang, texts in table.groupby("lang")["text"]:
+            by_lang: dict[str, list[str]] = {}
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                by_lang.setdefault(lang, []).append(text)
+            for lang, texts in by_lang.items():
                 for group in text_groups(texts, COUNTED_CHARACTERS):
-                    for counts in _phrase_counts(lang, group, now.value if now else None,
-                                                 None if first else before.value, max_words):
-                        yield pa.RecordBatch.from_pandas(counts.assign(lang=lang), schema, preserve_index=False)
+                    for rows in _phrase_counts(lang, group, now.value, before.value if before else None, exact, max_words):
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, _COUNTS.types)], schema=_COUNTS)
+
+    return (docs.mapInArrow(run, "key long, lang string, phrase string, n long").groupBy("key", "lang", "phrase")
+                .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")))
 
-    return (docs.mapInArrow(run, _COUNTS).groupBy("lang", "phrase", "words")
-                .agg(F.sum("n").alias("n"), F.first("key").alias("key"), F.first("known").alias("known"))
-                .where((F.col("n") >= least) | (F.col("words") == 0)))
 
+def _with_keys(bits: np.ndarray, phrases: DataFrame) -> np.ndarray:
+    """The filter ``bits`` with the keys of ``phrases`` added.
 
-def _filter(phrases: DataFrame, bits: np.ndarray | None) -> np.ndarray:
-    """A filter of the phrases' keys and those in ``bits``."""
-    at = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    A filter twice as large that repeats ``bits`` holds the same keys, so it can grow first.
+    """
+    wanted = min(MAX_FILTER_BITS, BITS_PER_PHRASE * phrases.count())
+    while len(bits) * 64 < wanted:
+        bits = np.tile(bits, 2)
+    at = F.col("key").bitwiseAND(F.lit(len(bits) * 64 - 1))
     cells = (phrases.select(F.shiftright(at, 6).alias("cell"), at.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
                     .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow())
-    merged = np.zeros(FILTER_BITS // 64, np.uint64) if bits is None else bits.copy()
+    merged = bits.copy()
     merged[cells["cell"].to_numpy()] |= cells["bits"].to_numpy().view(np.uint64)
     return merged
 
 
-def frequent_phrases(docs: DataFrame, least: int, max_words: int = MAX_WORDS,
-                     proposed: DataFrame | None = None) -> DataFrame:
-    """``(lang, phrase, words, n, key)`` of all phrases that occur ``least`` times or more in
-    ``docs`` (columns lang and text), and the number of all words as the phrase of no word.
-
-    ``proposed`` holds phrases expected to be frequent; the better it is, the fewer passes.
-    """
-    context = docs.sparkSession.sparkContext
-    bits = _filter(proposed, None) if proposed is not None else None
-    now, before, found = context.broadcast(bits) if bits is not None else None, None, None
+def _mine(docs: DataFrame, least: int, max_words: int, bits: np.ndarray, exact: bool) -> tuple[np.ndarray, list[DataFrame]]:
+    """Passes over ``docs`` until no phrase of the border is frequent: the filter of all proposed
+    phrases then, and the counts taken by words."""
+    context, before, found = docs.sparkSession.sparkContext, None, []
     while True:
-        counted = stored(_count(docs, now, before, found is None, max_words, least), "phrase-counts")
-        found = counted if found is None else found.unionByName(counted)
-        missed = counted.where(~F.col("known") & (F.col("words") < max_words))
-        if missed.isEmpty():
-            return found.drop("known")
-        empty = np.zeros(FILTER_BITS // 64, np.uint64) if bits is None else bits
-        before = now or context.broadcast(empty)
-        bits = _filter(missed, bits)
         now = context.broadcast(bits)
+        counted = stored(_count(docs, now, before, exact, max_words, least), "phrase-counts")
+        found.append(counted.where(F.col("phrase").isNotNull()).select("lang", "phrase", "n"))
+        missed = counted.where(F.col("phrase").isNull())
+        if before:
+            before.destroy()
+        if missed.isEmpty():
+            now.destroy()
+            return bits, found
+        before, bits = now, _with_keys(bits, missed)
+
+
+def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, max_words: int = MAX_WORDS,
+                     sample_one_in: int = SAMPLE_ONE_IN) -> DataFrame:
+    """``(lang, phrase, n)`` of all phrases of up to ``max_words`` words that occur ``least`` times
+    or more in ``docs`` (columns lang and text), and the number of all words as the empty phrase."""
+    sample = stored(docs.where(F.pmod(F.xxhash64("text"), F.lit(sample_one_in)) == 0), "phrase-sample")
+    lowered = max(1, int(least / sample_one_in * SAMPLE_SLACK))
+    proposed, _ = _mine(sample, lowered, max_words, np.zeros(1024, np.uint64), exact=False)
+    return reduce(DataFrame.unionByName, _mine(docs, least, max_words, proposed, exact=True)[1])
 
 
-def scored(frequent: DataFrame, min_words: int = 2) -> DataFrame:
+def scored(frequent: DataFrame) -> DataFrame:
     """``(lang, phrase, words, a, l, r, n, score)`` of every phrase of several words.
 
     Cut in two, a phrase with count a whose parts occur l and r times among n words scores
     ``floor(1000 * a * n / (l * r))``. Its weakest cut counts, the first of equal ones.
     """
-    parts = F.split("phrase", " ")
-    cuts = frequent.where(F.col("words") >= min_words).select(
-        "lang", "phrase", "words", F.col("n").alias("a"),
-        F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"), parts.alias("parts")).select(
-        "lang", "phrase", "words", "a", "k",
-        F.array_join(F.slice("parts", F.lit(1), F.col("k")), " ").alias("left"),
-        F.array_join(F.slice("parts", F.col("k") + 1, F.col("words") - F.col("k")), " ").alias("right"))
-    counts = frequent.where("words > 0")
-    totals = frequent.where("words = 0").select("lang", F.col("n").alias("total"))
-    both = (cuts.join(counts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
-                .join(counts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
-                .join(totals, "lang"))
+    part = lambda start, size: F.array_join(F.slice("parts", start, size), " ")
+    parts = frequent.select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("parts"))
+    cuts = (parts.select("*", F.size("parts").alias("words")).where("words > 1")
+                 .select("*", F.explode(F.expr("sequence(1, words - 1)")).alias("k"))
+                 .select("lang", "phrase", "words", "a", "k", part(F.lit(1), F.col("k")).alias("left"),
+                         part(F.col("k") + 1, F.col("words") - F.col("k")).alias("right")))
+    count = lambda phrase, n: frequent.select("lang", F.col("phrase").alias(phrase), F.col("n").alias(n))
+    both = (cuts.join(count("left", "l"), ["lang", "left"]).join(count("right", "r"), ["lang", "right"])
+                .join(count("none", "total").where("none = ''"), "lang"))
     exact = lambda name: f"CAST({name} AS DECIMAL(16, 0))"
     score = F.expr(f"(1000BD * {exact('a')} * {exact('total')}) div ({exact('l')} * {exact('r')})")
     weakest = F.min(F.struct(score.alias("score"), "k", "l", "r", "total"))
@@ -201,9 +211,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, max_words: int = MAX
     empty table gives an empty result.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text"))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(sample_one_in)) == 0)
-    proposed = frequent_phrases(sample, max(1, int(least / sample_one_in * SAMPLE_SLACK)), max_words)
-    phrases = stored(scored(frequent_phrases(texts, least, max_words, proposed)), "phrases")
+    phrases = stored(scored(frequent_phrases(texts, least, max_words, sample_one_in)), "phrases")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (_not_inside_longer(phrases, percent).withColumn("rank", F.row_number().over(best).cast("long"))
             .where(F.col("rank") <= top)
