@@ -40,6 +40,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def numbered_folders(spark: SparkSession, path: str, column: str, committed_only: bool = False) -> list[int]:
+    """Numbers of the folders ``<column>=<n>`` under ``path``; with ``committed_only``, only those
+    whose write job committed (it left ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    numbers = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}="):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if not committed_only or fs.exists(marker):
+                numbers.append(int(name.split("=", 1)[1]))
+    return sorted(numbers)
+
+
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The greatest complete version (folder ``version=<n>``) of a table under ``path``."""
+    return max(numbered_folders(spark, path, "version", committed_only=True), default=None)
+
+
 @dataclass(frozen=True)
 class Lake:
     """Paths of the zones of one lake."""

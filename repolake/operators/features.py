@@ -24,17 +24,19 @@ def star_changes(obs: DataFrame) -> DataFrame:
 def language_mix(obs: DataFrame, languages: Sequence[str]) -> DataFrame:
     """Per organization: repositories and the share of each listed language (``share_0``, ...), plus
     ``share_other`` (other languages) and ``share_none`` (no language)."""
-    bucket = (F.when(F.col("language").isNull(), F.lit("__none__"))
-               .when(F.col("language").isin(*languages), F.col("language"))
-               .otherwise(F.lit("__other__")))
+    # Columns are named by number: names that differ in case only, such as two spellings of a
+    # language, would be one column.
+    values = [f"share_{i}" for i in range(len(languages))] + ["share_other", "share_none"]
+    bucket = F.when(F.col("language").isNull(), F.lit("share_none"))
+    for name, language in zip(values, languages):
+        bucket = bucket.when(F.col("language") == language, F.lit(name))
+    bucket = bucket.otherwise(F.lit("share_other"))
     counts = (obs.where(F.col("organization").isNotNull())
                  .groupBy("organization", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
-    values = list(languages) + ["__other__", "__none__"]
     wide = counts.groupBy("organization").pivot("bucket", values).agg(F.first("n")).na.fill(0)
-    total = sum((F.col(f"`{v}`") for v in values), F.lit(0))
-    names = [f"share_{i}" for i in range(len(languages))] + ["share_other", "share_none"]
+    total = sum(map(F.col, values), F.lit(0))
     return wide.select("organization", total.alias("repos"),
-                       *[(F.col(f"`{v}`") / total).alias(n) for v, n in zip(values, names)])
+                       *[(F.col(v) / total).alias(v) for v in values])
 
 
 def name_tokens(name: str = "name", organization: str = "organization") -> F.Column:

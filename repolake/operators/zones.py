@@ -7,15 +7,20 @@ partitioned by ``processed_at``, so date-bounded reads touch only those folders.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repolake.lake import numbered_folders, path_exists
+from repolake.operators.commits import Part, commit, committed, file_in_part
 from repolake.operators.lookup import bounded_lookup
 from repolake.schemas import CURATED_FIELDS, CURATED_SCHEMA, RAW_SCHEMA
 
 PARTITION_COLUMN = "processed_at"
+BATCH_COLUMN = "batch"
 
 
 def write_raw_snapshot(records: DataFrame, path: str) -> bool:
@@ -36,20 +41,88 @@ def read_raw_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
-def append_history(batch: DataFrame, path: str, mode: str = "append") -> None:
-    """Add a curated batch to the history partitioned by ``processed_at``.
+def append_history(batch: DataFrame, path: str, mode: str = "append", run_id: int | None = None) -> None:
+    """Add curated rows to the history, in folders by ``processed_at`` and batch; readers see all
+    of them at once, or none if the write fails.
 
-    ``mode="append"`` adds the rows, so a rerun adds them again. ``mode="replace_dates"``
-    replaces the folders of the dates present in the batch and leaves all other dates
-    untouched (dynamic partition overwrite), which makes reruns idempotent.
+    Rows of several runs, told by a column ``run_id``, become a batch each; otherwise ``run_id``
+    may name their run. ``mode="append"`` adds the rows, so a rerun adds them again.
+    ``mode="replace_dates"`` replaces the rows of the dates present, and ``mode="replace_runs"``
+    those of the runs present, which makes reruns idempotent.
     """
-    writer = batch.select(*CURATED_FIELDS).write.partitionBy(PARTITION_COLUMN)
-    if mode == "append":
-        writer.mode("append").parquet(path)
-    elif mode == "replace_dates":
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    else:
+    if mode not in ("append", "replace_dates", "replace_runs"):
         raise ValueError(f"unknown mode {mode!r}")
+    spark, write = batch.sparkSession, uuid.uuid4().hex[:12]
+    run = F.col("run_id") if "run_id" in batch.columns else F.lit(run_id)
+    name = F.concat_ws("_", *[F.coalesce(c.cast("string"), F.lit("none")) for c in (run, F.col(PARTITION_COLUMN))], F.lit(write))
+    (batch.select(*CURATED_FIELDS, name.alias(BATCH_COLUMN))
+          .write.mode("append").partitionBy(PARTITION_COLUMN, BATCH_COLUMN).parquet(path))
+    new = [name for name in _batch_names(spark, path) if name.endswith(write)]
+    held = history_parts(spark, path)
+    place = {"append": None, "replace_runs": 0, "replace_dates": 1}[mode]
+    if place is not None:
+        replaced = {name.split("_")[place] for name in new}
+        if mode == "replace_dates" and any(not p.name for p in held):
+            old = (_scan_history(spark, path).where((F.col(BATCH_COLUMN) == "") & F.col(PARTITION_COLUMN).cast("string").isin(replaced))
+                   .select(file_in_part("file_path")).distinct().collect())
+            held = [p if p.name else replace(p, without=(*p.without, *(r[0] for r in old))) for p in held]
+        held = [p for p in held if not p.name or p.name.split("_")[place] not in replaced]
+    commit(spark, path, [*held, *map(_batch_part, new)])
+
+
+def _batch_part(name: str) -> Part:
+    run = name.split("_")[0]
+    return Part(name, None if run == "none" else int(run))
+
+
+def _batch_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the batches that lie in a history's folders, whether they count or not."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{PARTITION_COLUMN}=*/{BATCH_COLUMN}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [status.getPath().getName().split("=", 1)[1] for status in found]
+
+
+def has_history(spark: SparkSession, path: str) -> bool:
+    """Whether a history was written at ``path``, be it an empty one."""
+    return committed(spark, path) is not None or bool(history_parts(spark, path))
+
+
+def history_parts(spark: SparkSession, path: str) -> list[Part]:
+    """The batches that a history holds. Files written without a log, directly in the date
+    folders, are one batch without a name."""
+    parts = committed(spark, path)
+    if parts is None:
+        return [Part("", version=0)] if path_exists(spark, path) and not _batch_names(spark, path) else []
+    return parts
+
+
+def _scan_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every row that counts, with its batch, file and file size."""
+    parts = history_parts(spark, path)
+    where = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_bytes")]
+    named, reader = [p.name for p in parts if p.name], spark.read.option("basePath", path)
+    plain = len(named) < len(parts)
+    scans = []
+    if named:
+        schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
+        source = f"{path}/{PARTITION_COLUMN}=*/{BATCH_COLUMN}=*" if plain else path
+        scans.append(reader.schema(schema).parquet(source).where(F.col(BATCH_COLUMN).isin(named)).select("*", *where))
+    if plain:
+        source = f"{path}/{PARTITION_COLUMN}=*/*.parquet" if named else path
+        scans.append(reader.schema(CURATED_SCHEMA).parquet(source).select("*", F.lit("").alias(BATCH_COLUMN), *where))
+    if not scans:
+        return spark.createDataFrame([], T.StructType(CURATED_SCHEMA.fields)).select(
+            "*", F.lit("").alias(BATCH_COLUMN), F.lit("").alias("file_path"), F.lit(0).cast("long").alias("file_bytes"))
+    rows, without = reduce(DataFrame.unionByName, scans), [f for p in parts for f in p.without]
+    return rows.where(~file_in_part("file_path").isin(without)) if without else rows
+
+
+def history_runs(spark: SparkSession, path: str) -> DataFrame:
+    """``(run_id, rows, held_at, held)``: rows and date of each run's batch in the history. Only
+    folder names and file footers are read."""
+    run = F.substring_index(BATCH_COLUMN, "_", 1).try_cast("bigint")
+    return (_scan_history(spark, path).groupBy(run.alias("run_id"), F.col(PARTITION_COLUMN).alias("held_at"))
+            .agg(F.count(F.lit(1)).alias("rows")).withColumn("held", F.lit(True)))
 
 
 def union_batches(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -60,17 +133,19 @@ def union_batches(history: DataFrame, batch: DataFrame) -> DataFrame:
     return typed(history).unionByName(typed(batch), allowMissingColumns=False)
 
 
-def read_history(spark: SparkSession, path: str, date_from=None, date_to=None) -> DataFrame:
-    """The curated history, optionally only dates in ``[date_from, date_to]``.
+def read_history(spark: SparkSession, path: str, date_from=None, date_to=None, runs=None) -> DataFrame:
+    """The curated history, optionally only dates in ``[date_from, date_to]``, or only ``runs``.
 
     The date bounds are partition filters: folders outside the range are never listed
     for reading.
     """
-    df = spark.read.schema(CURATED_SCHEMA).parquet(path)
+    df = _scan_history(spark, path)
     if date_from is not None:
         df = df.where(F.col(PARTITION_COLUMN) >= F.lit(str(date_from)).cast("date"))
     if date_to is not None:
         df = df.where(F.col(PARTITION_COLUMN) <= F.lit(str(date_to)).cast("date"))
+    if runs is not None:
+        df = df.where(F.col(BATCH_COLUMN).isin([p.name for p in history_parts(spark, path) if p.run_id in runs]))
     return df.select(*CURATED_FIELDS)
 
 
@@ -80,9 +155,7 @@ def history_files(spark: SparkSession, path: str) -> DataFrame:
     Uses the file source's hidden ``_metadata`` column, so no data column is read:
     Parquet answers the row counts from its footers.
     """
-    df = spark.read.schema(CURATED_SCHEMA).parquet(path)
-    return (df.select(PARTITION_COLUMN, F.col("_metadata.file_path").alias("file_path"),
-                      F.col("_metadata.file_size").alias("file_bytes"))
+    return (_scan_history(spark, path).select(PARTITION_COLUMN, "file_path", "file_bytes")
               .groupBy(PARTITION_COLUMN, "file_path")
               .agg(F.max("file_bytes").alias("file_bytes"), F.count(F.lit(1)).alias("rows")))
 
@@ -150,61 +223,55 @@ def compact_to_size(spark: SparkSession, source: str, target: str,
 PUBLISH_COLUMN = "publish"
 
 
-def _numbered(spark: SparkSession, path: str, column: str, committed_only: bool = False) -> list[int]:
-    """Numbers of the folders ``<column>=<n>`` under ``path``; with ``committed_only``, only those
-    whose write job committed (it left ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    numbers = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{column}="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if not committed_only or fs.exists(marker):
-                numbers.append(int(name.split("=", 1)[1]))
-    return sorted(numbers)
-
-
 def _publish_numbers(spark: SparkSession, path: str, committed_only: bool = False) -> list[int]:
     """Numbers of the publish folders under ``path``."""
-    return _numbered(spark, path, PUBLISH_COLUMN, committed_only)
+    return numbered_folders(spark, path, PUBLISH_COLUMN, committed_only)
 
 
-def newest_version(spark: SparkSession, path: str) -> int | None:
-    """The greatest complete version (folder ``version=<n>``) of a table under ``path``."""
-    return max(_numbered(spark, path, "version", committed_only=True), default=None)
+def analytics_parts(spark: SparkSession, path: str) -> list[Part]:
+    """The publishes that an analytics dataset holds, by number. Publishes written without a log
+    count if their write left its mark."""
+    parts = committed(spark, path)
+    if parts is None:
+        return [Part(str(n), version=0) for n in _publish_numbers(spark, path, committed_only=True)]
+    return sorted(parts, key=lambda p: int(p.name))
 
 
-def _committed_upto(spark: SparkSession, path: str, upto: int | None) -> list[int]:
-    numbers = _publish_numbers(spark, path, committed_only=True)
-    return [n for n in numbers if upto is None or n <= upto]
+def _which_count(parts: list[Part]) -> Column:
+    """Whether a row of the analytics dataset lies in one of ``parts``."""
+    counts = F.col(PUBLISH_COLUMN).isin([int(p.name) for p in parts])
+    without = [f for p in parts for f in p.without]
+    return counts & ~file_in_part().isin(without) if without else counts
 
 
-def append_analytics(history: DataFrame, path: str) -> int:
+def append_analytics(history: DataFrame, path: str, version: int = 0) -> int:
     """Append the whole curated history to the analytics dataset; returns the publish number.
 
     Each publish lands in its own folder ``publish=<n>``, partitioned by ``processed_at``
-    inside. Earlier publishes are never touched, and a failed append leaves no
-    committed files, so every publish number names a fixed set of rows.
+    inside. Earlier publishes are never touched, and a failed append never counts, so every
+    publish number names a fixed set of rows. ``version`` notes which version of the history it is.
     """
     spark = history.sparkSession
     number = (_publish_numbers(spark, path) or [0])[-1] + 1
+    held = analytics_parts(spark, path)
     (history.select(*CURATED_FIELDS).write.mode("errorifexists")
             .partitionBy(PARTITION_COLUMN).parquet(f"{path}/{PUBLISH_COLUMN}={number}"))
+    commit(spark, path, [*held, Part(str(number), version=version)])
     return number
 
 
+def _scan_analytics(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    parts = [p for p in analytics_parts(spark, path) if upto is None or int(p.name) <= upto]
+    schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(PUBLISH_COLUMN, T.IntegerType())])
+    if not parts:
+        return spark.createDataFrame([], schema).select("*", F.lit("").alias("file_path"))
+    rows = spark.read.schema(schema).parquet(path).where(_which_count(parts))
+    return rows.select("*", F.col("_metadata.file_path").alias("file_path"))
+
+
 def read_analytics(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
     """Every row of committed publishes of the analytics dataset (only up to ``upto`` if given)."""
-    schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(PUBLISH_COLUMN, T.IntegerType())])
-    numbers = _committed_upto(spark, path, upto)
-    if not numbers:
-        return spark.createDataFrame([], CURATED_SCHEMA)
-    df = spark.read.schema(schema).parquet(path).where(F.col(PUBLISH_COLUMN).isin(numbers))
-    return df.select(*CURATED_FIELDS)
+    return _scan_analytics(spark, path, upto).select(*CURATED_FIELDS)
 
 
 def analytics_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -214,15 +281,14 @@ def analytics_versions(spark: SparkSession, path: str) -> DataFrame:
     NULL for a publish that did not commit, which no table can show).
     """
     numbers = _publish_numbers(spark, path)
-    committed = set(_publish_numbers(spark, path, committed_only=True))
-    folders = spark.createDataFrame([(n, n in committed) for n in numbers],
+    counted = {int(p.name) for p in analytics_parts(spark, path)}
+    folders = spark.createDataFrame([(n, n in counted) for n in numbers],
                                     f"{PUBLISH_COLUMN} int, committed boolean")
     if not numbers:
         added = spark.createDataFrame([], f"{PUBLISH_COLUMN} int, rows bigint, dates bigint, "
                                           f"first_date date, last_date date")
     else:
-        schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(PUBLISH_COLUMN, T.IntegerType())])
-        added = (spark.read.schema(schema).parquet(path).groupBy(PUBLISH_COLUMN).agg(
+        added = (_scan_analytics(spark, path).groupBy(PUBLISH_COLUMN).agg(
             F.count(F.lit(1)).alias("rows"), F.countDistinct(PARTITION_COLUMN).alias("dates"),
             F.min(PARTITION_COLUMN).alias("first_date"), F.max(PARTITION_COLUMN).alias("last_date")))
     upto = Window.orderBy(PUBLISH_COLUMN).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -240,17 +306,22 @@ def publish_view(spark: SparkSession, path: str, table: str, upto: int) -> DataF
     listed by number, so replacing it is a catalog operation however large the
     dataset; later appends, and folders of failed ones, never change what it shows.
     """
-    numbers = _committed_upto(spark, path, upto)
-    if int(upto) not in numbers:
+    parts = analytics_parts(spark, path)
+    shown = [p for p in parts if int(p.name) <= int(upto)]
+    if str(upto) not in [p.name for p in shown]:
         raise RuntimeError(f"publish {upto} under {path} did not commit")
+    if len(shown) < len(parts) and any(p.without for p in shown):
+        raise RuntimeError(f"rows were removed from {path} after publish {upto}; it can't be shown alone")
     if read_analytics(spark, path, upto).isEmpty():  # publishes without a row leave no file to read
         columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in CURATED_SCHEMA.fields)
         rows = f"SELECT {columns} WHERE false"
     else:
         columns = ", ".join(f"`{c}`" for c in CURATED_FIELDS)
         location = path.replace("`", "``")
-        listed = ", ".join(str(n) for n in numbers)
-        rows = f"SELECT {columns} FROM parquet.`{location}` WHERE {PUBLISH_COLUMN} IN ({listed})"
+        rows = (f"SELECT {columns} FROM parquet.`{location}` "
+                f"WHERE {PUBLISH_COLUMN} IN ({', '.join(p.name for p in shown)})")
+        if without := ", ".join(f"'{f}'" for p in shown for f in p.without):
+            rows += f" AND substring_index(_metadata.file_path, '/', -3) NOT IN ({without})"
     spark.sql(rows).limit(1).collect()  # an unreadable dataset raises before the old table goes
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
         spark.sql(f"DROP TABLE {table}")

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolake.functions.columns import null_safe_differs
-from repolake.lake import Lake
+from repolake.lake import Lake, newest_version
 from repolake.operators.lookup import bounded_lookup, keep_values
-from repolake.operators.zones import newest_version
 from repolake.operators.snapshots import latest_run_id, observe, observe_by_id, only_run
 from repolake.plans.sql_parts import OBSERVATIONS_CTE_SQL
 from repolake.sources.tables import read_repo_snapshots, read_scan_runs

@@ -8,12 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repolake.lake import Lake, path_exists
+from repolake.lake import Lake
 from repolake.operators.curate import curate, curate_runs
 from repolake.operators.lookup import bounded_lookup, keep_values
 from repolake.operators.zones import (
     PARTITION_COLUMN, TARGET_FILE_BYTES, append_analytics, append_history, compact, compact_to_size,
-    history_files, publish_view, read_history,
+    has_history, history_files, publish_view, read_history,
 )
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL
 from repolake.schemas import CURATED_FIELDS
@@ -43,26 +43,26 @@ def curate_batch(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | N
         run_id = snapshots.agg(F.min("run_id")).first()[0]
     run_date = run_date_of(read_scan_runs(spark, data_dir), run_id)
     batch = curate(snapshots.where(F.col("run_id") == F.lit(run_id)), run_date)
-    append_history(batch, lake.history)
+    append_history(batch, lake.history, run_id=run_id)
     return batch
 
 
-def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, keep_run_id: bool = False) -> DataFrame:
     """Every stored run curated as its own batch (not yet written)."""
-    return curate_runs(read_repo_snapshots(spark, data_dir), read_scan_runs(spark, data_dir))
+    return curate_runs(read_repo_snapshots(spark, data_dir), read_scan_runs(spark, data_dir), keep_run_id=keep_run_id)
 
 
 def backfill_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the whole curated history from all stored runs and return it as stored."""
     lake = lake or Lake.fresh(spark, "backfill")
-    append_history(backfill(spark, data_dir), lake.history)
+    append_history(backfill(spark, data_dir, keep_run_id=True), lake.history)
     return read_history(spark, lake.history)
 
 
 def ensure_history(spark: SparkSession, data_dir: str, lake: Lake) -> None:
     """Fill an empty lake's history with every stored run; leave a history that exists alone."""
-    if not path_exists(spark, lake.history):
-        append_history(backfill(spark, data_dir), lake.history)
+    if not has_history(spark, lake.history):
+        append_history(backfill(spark, data_dir, keep_run_id=True), lake.history)
 
 
 def latest_run_per_date(snapshots: DataFrame, scan_runs: DataFrame) -> DataFrame:
@@ -76,15 +76,14 @@ def history_replace_dates(spark: SparkSession, data_dir: str, lake: Lake | None
     """Idempotent history: each date holds only the batch of its latest run.
 
     Applying the runs in ascending order, each replacing its date, ends with the
-    latest run of every date; that final state is written in one job with dynamic
-    partition overwrite, which touches only the dates present. Rerunning writes the
-    same rows again, never duplicates.
+    latest run of every date; that final state is written in one job, which replaces
+    only the dates present. Rerunning writes the same rows again, never duplicates.
     """
     lake = lake or Lake.fresh(spark, "replace-dates")
     snapshots = read_repo_snapshots(spark, data_dir)
     scan_runs = read_scan_runs(spark, data_dir)
     kept = keep_values(snapshots, "run_id", latest_run_per_date(snapshots, scan_runs).select("run_id"))
-    append_history(curate_runs(kept, scan_runs), lake.history, mode="replace_dates")
+    append_history(curate_runs(kept, scan_runs, keep_run_id=True), lake.history, mode="replace_dates")
     return read_history(spark, lake.history)
 
 
@@ -135,7 +134,7 @@ def history_range(spark: SparkSession, data_dir: str, date_from="2024-03-08",
 
     Without a ``lake`` that holds a history, only the runs of those dates are curated.
     """
-    if lake is None or not path_exists(spark, lake.history):
+    if lake is None or not has_history(spark, lake.history):
         dates = read_scan_runs(spark, data_dir).where(
             F.col("run_date").between(F.lit(str(date_from)).cast("date"), F.lit(str(date_to)).cast("date")))
         snapshots = keep_values(read_repo_snapshots(spark, data_dir), "run_id", dates.select("run_id"))
@@ -192,32 +191,23 @@ def batch_copies(snapshots: DataFrame) -> DataFrame:
                  .withColumn("dataset_rows", F.col("batch_rows") * F.col("copies")))
 
 
-# Rows of the replayed analytics dataset one write task should produce.
-ROWS_PER_WRITE_TASK = 1_000_000
-
-
-def analytics_replay(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def analytics_replay(spark: SparkSession, data_dir: str, lake: Lake | None = None,
+                     table: str = "repos") -> DataFrame:
     """What the analytics dataset holds after curating and publishing every stored run in order.
 
-    The default publisher appends the whole history after every run, so the
-    dataset holds batch ``i`` of ``k`` exactly ``k - i + 1`` times. The replayed
-    dataset is written in one pass (each batch repeated its number of copies)
-    rather than by ``k`` ever-larger appends, and table ``repos`` is recreated over
-    it. Returns the per-run summary.
+    All runs are curated in one job, each as its own batch of the history. Then the history as of
+    each run is appended to the analytics dataset and ``table`` is replaced, run by run, so the
+    dataset holds batch ``i`` of ``k`` exactly ``k - i + 1`` times. Returns the per-run summary.
     """
     lake = lake or Lake.fresh(spark, "replay")
     snapshots = read_repo_snapshots(spark, data_dir)
     summary = bounded_lookup(batch_copies(snapshots))
-    curated = curate_runs(snapshots, read_scan_runs(spark, data_dir), keep_run_id=True)
-    # Copies multiply each run's rows where they are made, and early runs get the most:
-    # spread the curated rows (not the copies) over enough tasks for the output first.
-    out_rows = summary.agg(F.sum("dataset_rows")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, -(-out_rows // ROWS_PER_WRITE_TASK))
-    repeated = (curated.repartition(int(tasks), "run_id", "id")
-                       .join(summary.select("run_id", "copies"), "run_id")
-                       .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
-    number = append_analytics(repeated, lake.analytics)
-    publish_view(spark, lake.analytics, "repos", number)
+    append_history(backfill(spark, data_dir, keep_run_id=True), lake.history)
+    so_far = []
+    for row in summary.select("run_id").orderBy("run_id").collect():
+        so_far.append(row.run_id)
+        number = append_analytics(read_history(spark, lake.history, runs=so_far), lake.analytics)
+        publish_view(spark, lake.analytics, table, number)
     return summary.select("run_id", "batch_rows", "copies", "dataset_rows")
 
 

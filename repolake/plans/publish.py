@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repolake.lake import Lake, path_exists
+from repolake.operators.commits import Part
 from repolake.operators.curate import curate
 from repolake.operators.zones import (
-    analytics_versions, append_analytics, append_history, publish_view, read_history,
+    analytics_parts, analytics_versions, append_analytics, append_history, history_parts, publish_view,
+    read_analytics, read_history,
 )
 from repolake.plans.history import ensure_history, run_date_of
 from repolake.plans.ingest import ingest_run, newest_landed_run
 from repolake.plans.sql_parts import (
     BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL, SCAN_RECORDS_CTE_SQL, TYPED_COLUMNS_SQL,
 )
-from repolake.schemas import CURATED_SCHEMA
 from repolake.sources.tables import read_api_pages, read_repo_snapshots, read_scan_runs
 
 log = logging.getLogger(__name__)
@@ -34,13 +35,28 @@ def publish(spark: SparkSession, lake: Lake, table: str = REPOS_TABLE) -> DataFr
     publish without copying it; any failure raises before that, so a failed publish
     leaves the old table as it was.
     """
+    version = _newest(history_parts(spark, lake.history))
     history = read_history(spark, lake.history)
     seen = Observation("history")
-    number = append_analytics(history.observe(seen, F.count(F.lit(1)).alias("rows")), lake.analytics)
+    number = append_analytics(history.observe(seen, F.count(F.lit(1)).alias("rows")), lake.analytics, version)
     log.info("publish %s: %s history rows", number, seen.get["rows"])
     return publish_view(spark, lake.analytics, table, number)
 
 
+def _newest(parts: list[Part]) -> int:
+    return max((p.version for p in parts), default=0)
+
+
+def finish_publish(spark: SparkSession, lake: Lake, table: str = REPOS_TABLE) -> None:
+    """Do what a publish that was killed, or never began, left undone: publish the history if it has
+    a batch that was not published, else point ``table`` at the newest publish."""
+    published = analytics_parts(spark, lake.analytics)
+    if not published or _newest(history_parts(spark, lake.history)) > _newest(published):
+        publish(spark, lake, table)
+    else:
+        publish_view(spark, lake.analytics, table, int(published[-1].name))
+
+
 def publish_history(spark: SparkSession, data_dir: str, lake: Lake | None = None,
                     table: str = REPOS_TABLE) -> DataFrame:
     """Publish the stored history once (an empty lake's is first built from all stored runs);
@@ -65,30 +81,39 @@ def full_run(spark: SparkSession, data_dir: str, run_id=None, lake: Lake | None
     return read_history(spark, lake.history)
 
 
-def run_landed(spark: SparkSession, data_dir: str, lake: Lake, run_id=None, table: str = REPOS_TABLE,
-               raw_path: str | None = None) -> DataFrame | None:
-    """Ingest one landed run (default: the newest) into ``lake``, curate it onto the
-    history and publish; returns its curated rows, or None, doing nothing after the ingest,
-    when it had no records. The rows are read from the raw snapshot (``raw_path``, by default
-    the lake's), so they are valid until that is replaced."""
+def run_landed(spark: SparkSession, data_dir: str, lake: Lake, run_id=None, table: str = REPOS_TABLE) -> bool:
+    """Ingest one landed run (default: the newest) into ``lake``, curate it onto the history and
+    publish. Without records nothing is done after the ingest; returns whether there were any."""
+    added = add_landed(spark, data_dir, lake, run_id)
+    if added:
+        publish(spark, lake, table)
+    return added
+
+
+def add_landed(spark: SparkSession, data_dir: str, lake: Lake, run_id=None) -> bool:
+    """The part of :func:`run_landed` before the publish."""
     pages = read_api_pages(spark, data_dir)
     scan_runs = read_scan_runs(spark, data_dir)
     if run_id is None:
         run_id = newest_landed_run(pages)
-    raw, wrote = ingest_run(spark, pages, scan_runs, run_id, raw_path or lake.raw)
+    raw, wrote = ingest_run(spark, pages, scan_runs, run_id, lake.raw)
     if not wrote:
         log.warning("run %s: nothing ingested; curate and publish skipped", run_id)
-        return None
-    batch = curate(raw, run_date_of(scan_runs, run_id))
-    append_history(batch, lake.history)
-    spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("append").parquet(_added_runs(lake))
-    publish(spark, lake, table)
-    return batch
+        return False
+    append_history(curate(raw, run_date_of(scan_runs, run_id)), lake.history, run_id=run_id)
+    return True
 
 
-def _added_runs(lake: Lake) -> str:
-    """Where a lake lists the landed runs that were added to its history."""
-    return lake.path("curated", "added_runs")
+def pending_runs(spark: SparkSession, data_dir: str, lake: Lake) -> list[int]:
+    """Finished landed runs that the lake's history lacks, oldest first."""
+    parts = history_parts(spark, lake.history)
+    finished = read_scan_runs(spark, data_dir).where(F.col("status") == "succeeded").select("run_id")
+    landed = read_api_pages(spark, data_dir).select("run_id").distinct().join(finished, "run_id", "left_semi")
+    if any(not p.name for p in parts):  # a history without a log was made from the stored runs
+        landed = landed.join(read_repo_snapshots(spark, data_dir).select("run_id").distinct(), "run_id", "left_anti")
+        if path_exists(spark, added := lake.path("curated", "added_runs")):
+            landed = landed.join(spark.read.parquet(added), "run_id", "left_anti")
+    return sorted({r.run_id for r in landed.collect()} - {p.run_id for p in parts})
 
 
 def catch_up_runs(spark: SparkSession, data_dir: str, lake: Lake | None = None,
@@ -96,23 +121,26 @@ def catch_up_runs(spark: SparkSession, data_dir: str, lake: Lake | None = None,
     """The daily run: every finished landed run that the history lacks is ingested, curated as its
     own batch, appended and published, oldest first; returns the rows added.
 
-    Stored rows stay as they are, runs that crashed are left out, and a second call adds and
-    publishes nothing. An empty lake starts from all stored runs, published once.
+    Stored rows stay as they are and runs that crashed are left out. The job may be killed at any
+    moment: a batch and the note which run it holds appear in one step, as does a publish, so the
+    next call finishes what was left open and adds and publishes each run once. A call with
+    nothing pending changes nothing. An empty lake starts from all stored runs, published once.
     """
     lake = lake or Lake.fresh(spark, "catch-up")
-    if not path_exists(spark, lake.history):
-        ensure_history(spark, data_dir, lake)
-        publish(spark, lake, table)
-    finished = read_scan_runs(spark, data_dir).where(F.col("status") == "succeeded").select("run_id")
-    held = read_repo_snapshots(spark, data_dir).select("run_id")
-    if path_exists(spark, _added_runs(lake)):
-        held = held.unionByName(spark.read.parquet(_added_runs(lake)))
-    pending = (read_api_pages(spark, data_dir).select("run_id").distinct()
-               .join(finished, "run_id", "left_semi").join(held.distinct(), "run_id", "left_anti"))
-    batches = [run_landed(spark, data_dir, lake, r["run_id"], table, lake.path("raw", "runs", str(r["run_id"])))
-               for r in pending.orderBy("run_id").collect()]
-    return reduce(DataFrame.unionByName, [b for b in batches if b is not None],
-                  spark.createDataFrame([], CURATED_SCHEMA))
+    ensure_history(spark, data_dir, lake)
+    finish_publish(spark, lake, table)
+    added = [run for run in pending_runs(spark, data_dir, lake) if run_landed(spark, data_dir, lake, run, table)]
+    return read_history(spark, lake.history, runs=added)
+
+
+def published_rows(spark: SparkSession, lake: Lake, table: str = REPOS_TABLE) -> DataFrame:
+    """``(processed_at, history_rows, dataset_rows, table_rows)``: how many rows of each date the
+    history, the analytics dataset and ``table`` hold, to compare them after a run."""
+    held = {"history_rows": read_history(spark, lake.history), "dataset_rows": read_analytics(spark, lake.analytics),
+            "table_rows": spark.table(table)}
+    counted = [rows.groupBy("processed_at").agg(*[F.count(F.lit(1 if c == name else None)).alias(c) for c in held])
+               for name, rows in held.items()]
+    return reduce(DataFrame.unionByName, counted).groupBy("processed_at").agg(*[F.sum(c).alias(c) for c in held])
 
 
 def publish_versions(spark: SparkSession, data_dir: str, lake: Lake | None = None,

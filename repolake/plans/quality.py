@@ -59,7 +59,7 @@ def curate_checked_rows(spark: SparkSession, data_dir: str, lake: Lake | None =
     lake = lake or Lake.fresh(spark, "checked")
     good, bad = split_raw_rows(read_repo_snapshots(spark, data_dir))
     bad.write.mode("overwrite").partitionBy("run_id").parquet(lake.path("quarantine", "raw_rows"))
-    append_history(curate_runs(good, read_scan_runs(spark, data_dir)), lake.history)
+    append_history(curate_runs(good, read_scan_runs(spark, data_dir), keep_run_id=True), lake.history)
     return read_history(spark, lake.history)
 
 

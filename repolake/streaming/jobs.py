@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from repolake.lake import Lake
 from repolake.operators.curate import STANDARD_FIELDS, finish_runs, standardize
-from repolake.operators.lookup import bounded_lookup
+from repolake.operators.lookup import bounded_lookup, keep_values
 from repolake.operators.pages import SCAN_KEYS, ending_pages, first_ends, label_pages, page_records, up_to_end
+from repolake.operators.zones import append_history, history_runs, read_history
 from repolake.plans.scanlog import page_outcomes
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL, SCAN_RECORDS_CTE_SQL
 from repolake.schemas import (
@@ -79,24 +80,43 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, lake: Lake | None =
 def stream_curate_runs(spark: SparkSession, data_dir: str, lake: Lake | None = None,
                        files_per_trigger: int | None = None,
                         processing_time: str | None = None) -> DataFrame:
-    """The curated history, kept current while stored records stream in.
+    """The lake's curated history, kept current while stored records stream in.
 
-    Each micro-batch types its records and appends them once, in a folder of its own that a
-    replay rewrites. What depends on the whole run is added when the history is read: its
-    date, which may become known after its records, and the language counts, which late rows
-    change. So no batch rewrites what earlier ones stored.
+    Each micro-batch types its records and stores them once, in a folder of its own that a replay
+    rewrites. Runs that gained records are then curated as a whole and take the place of their
+    batch in the history in one step, because late rows change the language counts of their run. That
+    happens once all available records are stored, or after every micro-batch of a stream that
+    keeps running. A restart finds the runs by comparing row counts, so it adds no row twice.
     """
     lake = _lake(spark, lake, "stream-curate")
     rows = lake.path("stream", "curated")
+    schema = T.StructType(CURATED_SCHEMA.fields[:len(STANDARD_FIELDS)] + [T.StructField("run_id", T.LongType())])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         standardize(batch, keep=["run_id"]).write.mode("overwrite").parquet(batch_path(rows, batch_id))
+        if processing_time:
+            settle()
+
+    def settle() -> None:
+        settle_runs(read_or_empty(spark, schema, rows), read_scan_runs(spark, data_dir), lake)
 
     run_to_end(stream_table(spark, data_dir, "repo_snapshots", SNAPSHOT_SCHEMA, files_per_trigger),
                each, lake.path("checkpoints", "stream_curate_runs"),
                processing_time=processing_time)
-    schema = T.StructType(CURATED_SCHEMA.fields[:len(STANDARD_FIELDS)] + [T.StructField("run_id", T.LongType())])
-    return finish_runs(read_or_empty(spark, schema, rows), read_scan_runs(spark, data_dir))
+    if not processing_time:
+        settle()
+    return read_history(spark, lake.history)
+
+
+def settle_runs(typed: DataFrame, scan_runs: DataFrame, lake: Lake) -> None:
+    """Bring the history in line with the typed records of its runs: a run whose records or date
+    changed since its batch was written gets a new batch in place of the old one."""
+    dates = bounded_lookup(scan_runs.select("run_id", F.col("run_date").alias("processed_at")))
+    wanted = typed.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")).join(dates, "run_id", "left")
+    changed = wanted.join(history_runs(typed.sparkSession, lake.history), ["run_id", "rows"], "left").where(
+        ~F.col("processed_at").eqNullSafe(F.col("held_at")) | F.col("held_at").isNull() & F.col("held").isNull())
+    batches = finish_runs(keep_values(typed, "run_id", changed.select("run_id")), scan_runs, keep_run_id=True)
+    append_history(batches, lake.history, mode="replace_runs")
 
 
 LANGUAGE_COUNT_SCHEMA = T.StructType([

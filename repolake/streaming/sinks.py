@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repolake.lake import path_exists
-from repolake.operators.zones import newest_version
+from repolake.lake import newest_version, path_exists
 
 BATCH = "batch_id"
 

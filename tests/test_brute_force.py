@@ -18,7 +18,7 @@ ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\
 def expected_micros(text):
     if text is None:
         return None
-    m = ISO.match(text.strip(" "))
+    m = ISO.match(text)
     if not m:
         return None
     y, mo, d, h, mi, s, frac, zone = m.groups()

@@ -148,7 +148,7 @@ def _files_on_disk(history_dir):
     out = {}
     for folder in sorted(glob.glob(os.path.join(history_dir, "processed_at=*"))):
         date = folder.rsplit("=", 1)[1]
-        files = glob.glob(os.path.join(folder, "*.parquet"))
+        files = glob.glob(os.path.join(folder, "**", "*.parquet"), recursive=True)
         out[date] = (len(files), sum(pq.ParquetFile(f).metadata.num_rows for f in files),
                      sum(os.path.getsize(f) for f in files))
     return out
