@@ -7,6 +7,7 @@ partitioned by ``processed_at``, so date-bounded reads touch only those folders.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
@@ -125,6 +126,69 @@ def history_runs(spark: SparkSession, path: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")).withColumn("held", F.lit(True)))
 
 
+# Most files of a dataset that are left out by name. Beyond it, parts are rewritten whole.
+MAX_REPLACED_FILES = 1_000
+
+
+def _replaced_files(rows: DataFrame, part: str) -> tuple[DataFrame, list[tuple[str, str]], bool]:
+    """What must be written again so that the rows marked ``gone`` can go: the other rows of their
+    files, and these files with their part; or of their whole parts (then True), if there are many."""
+    hit = rows.where("gone").select(F.col(part).cast("string").alias(part), file_in_part("file_path").alias("file")).distinct()
+    files = [tuple(r) for r in hit.limit(MAX_REPLACED_FILES + 1).collect()]
+    whole = len(files) > MAX_REPLACED_FILES
+    if whole:
+        names = [r[0] for r in hit.select(part).distinct().collect()]
+        files, touched = [(name, "") for name in names], F.col(part).cast("string").isin(names)
+    else:
+        touched = file_in_part("file_path").isin([f for _, f in files])
+    return rows.where(touched & ~F.col("gone")), files, whole
+
+
+def _without(parts: list[Part], files: list[tuple[str, str]], whole: bool) -> list[Part]:
+    """``parts`` without the files, or without the parts that they lie in."""
+    if whole:
+        return [p for p in parts if p.name not in {name for name, _ in files}]
+    return [replace(p, without=(*p.without, *(f for name, f in files if name == p.name))) for p in parts]
+
+
+def remove_from_history(spark: SparkSession, path: str, mark: Callable[[DataFrame], DataFrame]) -> bool:
+    """Remove rows from the history in one step; returns whether there were any.
+
+    ``mark`` adds a column ``gone`` (never null) to the rows. Files without such a row stay as they
+    are; of the others, the remaining rows are written to a new batch of the same run and date.
+    """
+    left, files, whole = _replaced_files(mark(_scan_history(spark, path)), BATCH_COLUMN)
+    if not files:
+        return False
+    parts, write = history_parts(spark, path), uuid.uuid4().hex[:12]
+    run = F.when(F.col(BATCH_COLUMN) == "", F.lit("none")).otherwise(F.substring_index(BATCH_COLUMN, "_", 1))
+    name = F.concat_ws("_", run, F.coalesce(F.col(PARTITION_COLUMN).cast("string"), F.lit("none")), F.lit(write))
+    (left.select(*CURATED_FIELDS, name.alias(BATCH_COLUMN))
+         .write.mode("append").partitionBy(PARTITION_COLUMN, BATCH_COLUMN).parquet(path))
+    # A batch in place of another is no news to publish, so it keeps the other's version.
+    versions = {p.run_id: p.version for p in sorted(parts, key=lambda p: p.version)}
+    new = [replace(p, version=versions.get(p.run_id, 0)) for p in
+           map(_batch_part, filter(lambda n: n.endswith(write), _batch_names(spark, path)))]
+    commit(spark, path, [*_without(parts, files, whole), *new])
+    return True
+
+
+def remove_from_analytics(spark: SparkSession, path: str, mark: Callable[[DataFrame], DataFrame]) -> bool:
+    """Remove rows from the analytics dataset in one step; returns whether there were any.
+
+    As :func:`remove_from_history`, with the remaining rows in a publish of their own. Tables over
+    earlier publishes can't be made any more, as they would lack those rows.
+    """
+    left, files, whole = _replaced_files(mark(_scan_analytics(spark, path)), PUBLISH_COLUMN)
+    if not files:
+        return False
+    parts, number = analytics_parts(spark, path), _publish_numbers(spark, path)[-1] + 1
+    left.select(*CURATED_FIELDS).write.partitionBy(PARTITION_COLUMN).parquet(f"{path}/{PUBLISH_COLUMN}={number}")
+    newest = max(p.version for p in parts)
+    commit(spark, path, [*_without(parts, files, whole), Part(str(number), version=newest)])
+    return True
+
+
 def union_batches(history: DataFrame, batch: DataFrame) -> DataFrame:
     """History plus a batch, matched by column name; repeats are kept and a missing column
     is an error (an INT column from an older batch widens to the declared type)."""
@@ -312,6 +376,7 @@ def publish_view(spark: SparkSession, path: str, table: str, upto: int) -> DataF
         raise RuntimeError(f"publish {upto} under {path} did not commit")
     if len(shown) < len(parts) and any(p.without for p in shown):
         raise RuntimeError(f"rows were removed from {path} after publish {upto}; it can't be shown alone")
+    # An unreadable dataset raises here, before the old table goes.
     if read_analytics(spark, path, upto).isEmpty():  # publishes without a row leave no file to read
         columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in CURATED_SCHEMA.fields)
         rows = f"SELECT {columns} WHERE false"
@@ -322,7 +387,6 @@ def publish_view(spark: SparkSession, path: str, table: str, upto: int) -> DataF
                 f"WHERE {PUBLISH_COLUMN} IN ({', '.join(p.name for p in shown)})")
         if without := ", ".join(f"'{f}'" for p in shown for f in p.without):
             rows += f" AND substring_index(_metadata.file_path, '/', -3) NOT IN ({without})"
-    spark.sql(rows).limit(1).collect()  # an unreadable dataset raises before the old table goes
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
         spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE OR REPLACE VIEW {table} AS {rows}")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolake.functions.columns import null_safe_differs
-from repolake.lake import Lake, newest_version
-from repolake.operators.lookup import bounded_lookup, keep_values
+from repolake.lake import Lake, newest_version, path_exists
+from repolake.operators.lookup import bounded_lookup, keep_values, materialize
 from repolake.operators.snapshots import latest_run_id, observe, observe_by_id, only_run
 from repolake.plans.sql_parts import OBSERVATIONS_CTE_SQL
 from repolake.sources.tables import read_repo_snapshots, read_scan_runs
@@ -82,26 +82,37 @@ def merge_newer(current: DataFrame, newer: DataFrame) -> DataFrame:
 
 def repo_current_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The lake's current-state table, one row per repository ever observed, after merging every
-    stored run newer than those it holds.
+    stored run that it lacks.
 
     Runs are merged in ascending order, so what several runs add is computed in one aggregation
     keyed by id and upserted at once; runs merged before change nothing, and repositories
-    missing from new runs keep their row. Each merge writes a new version of the table; the
-    newest complete one is current, so a failed merge leaves the table as it was.
+    missing from new runs keep their row. Where records of older runs arrived late, the
+    repositories in those runs are merged anew from all of theirs. Each merge writes a new version
+    of the table; the newest complete one is current, so a failed merge leaves the table as it was.
     """
     lake = lake or Lake.fresh(spark, "current")
     versions = lake.path("tables", "repo_current")
     snapshots = read_repo_snapshots(spark, data_dir)
     number = newest_version(spark, versions)
+    runs = materialize(snapshots.groupBy("run_id").agg(F.count(F.lit(1)).alias("records")))
     if number is None:
         merged = current_state(observe_by_id(snapshots))
     else:
         current = spark.read.parquet(f"{versions}/version={number}")
-        last = current.agg(F.max("last_run_id")).first()[0]
-        new = snapshots if last is None else snapshots.where(F.col("run_id") > F.lit(last))
-        if new.isEmpty():
+        changed = runs
+        if path_exists(spark, merged_runs := f"{versions}-runs/version={number}"):
+            changed = runs.join(spark.read.parquet(merged_runs), ["run_id", "records"], "left_anti")
+        changed = [r.run_id for r in changed.select("run_id").collect()]
+        if not changed:
             return current
-        merged = merge_newer(current, current_state(observe_by_id(new)))
+        last = current.agg(F.max("last_run_id")).first()[0]
+        if last is not None and min(changed) <= last:
+            ids = snapshots.where(F.col("run_id").isin(changed)).select("id").distinct()
+            anew = current_state(observe_by_id(snapshots.join(ids, "id", "left_semi")))
+            merged = current.join(ids, "id", "left_anti").unionByName(anew)
+        else:
+            merged = merge_newer(current, current_state(observe_by_id(snapshots.where(F.col("run_id").isin(changed)))))
+    runs.write.mode("overwrite").parquet(f"{versions}-runs/version={(number or 0) + 1}")
     target = f"{versions}/version={(number or 0) + 1}"
     merged.write.mode("overwrite").parquet(target)  # over what a failed merge left, if anything
     return spark.read.parquet(target)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from repolake.lake import Lake
 from repolake.operators.curate import STANDARD_FIELDS, finish_runs, standardize
-from repolake.operators.lookup import bounded_lookup, keep_values
+from repolake.operators.lookup import bounded_lookup, keep_values, materialize
 from repolake.operators.pages import SCAN_KEYS, ending_pages, first_ends, label_pages, page_records, up_to_end
 from repolake.operators.zones import append_history, history_runs, read_history
 from repolake.plans.scanlog import page_outcomes
@@ -113,9 +113,12 @@ def settle_runs(typed: DataFrame, scan_runs: DataFrame, lake: Lake) -> None:
     changed since its batch was written gets a new batch in place of the old one."""
     dates = bounded_lookup(scan_runs.select("run_id", F.col("run_date").alias("processed_at")))
     wanted = typed.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")).join(dates, "run_id", "left")
-    changed = wanted.join(history_runs(typed.sparkSession, lake.history), ["run_id", "rows"], "left").where(
-        ~F.col("processed_at").eqNullSafe(F.col("held_at")) | F.col("held_at").isNull() & F.col("held").isNull())
-    batches = finish_runs(keep_values(typed, "run_id", changed.select("run_id")), scan_runs, keep_run_id=True)
+    changed = materialize(
+        wanted.join(history_runs(typed.sparkSession, lake.history), ["run_id", "rows"], "left")
+              .where("held IS NULL OR NOT processed_at <=> held_at").select("run_id"))
+    if changed.isEmpty():
+        return
+    batches = finish_runs(keep_values(typed, "run_id", changed), scan_runs, keep_run_id=True)
     append_history(batches, lake.history, mode="replace_runs")
 
 

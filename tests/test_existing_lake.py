@@ -104,6 +104,17 @@ def test_current_table_is_upserted(spark, sf0001, tmp_path):
     assert_same_bag(changes.repo_current_merge(spark, part, lake), sf0001, changes.REPO_CURRENT_MERGE_SQL)
 
 
+def test_late_records_of_older_runs_are_merged(spark, sf0001, tmp_path):
+    lake, part = Lake(str(tmp_path / "lake")), str(tmp_path / "part")
+    rows = spark.read.parquet(f"{sf0001}/repo_snapshots.parquet")
+    late = (F.col("run_id") == 2024030501) | ((F.col("run_id") == 2024031001) & (F.col("id") % 2 == 0))
+    rows.where(~late).write.parquet(f"{part}/repo_snapshots.parquet")
+    changes.repo_current_merge(spark, part, lake)
+    rows.where(late).write.mode("append").parquet(f"{part}/repo_snapshots.parquet")
+    for _ in range(2):
+        assert_same_bag(changes.repo_current_merge(spark, part, lake), sf0001, changes.REPO_CURRENT_MERGE_SQL)
+
+
 def test_only_good_rows_reach_the_checked_history(spark, sf0001, tmp_path):
     good, bad = quality.split_raw_rows(read_repo_snapshots(spark, sf0001))
     checked = quality.curate_checked_rows(spark, sf0001)
