@@ -4,8 +4,7 @@ Frequent phrases are mined as Toivonen proposed. A sample of the documents, mine
 limit, proposes phrases. A full pass then counts the proposed phrases and their negative border:
 every word that is not proposed, and every such phrase whose two longest parts (without its last
 word, without its first) are. If one of the border turns out frequent, phrases that contain it were
-not counted; further passes count it and those until none is left, so the result does not depend
-on the sample.
+not counted; a further pass counts it and those, so the result does not depend on the sample.
 
 Most of what is counted belongs to the border and is rare, so border phrases are counted under
 64-bit hashes. Two that share a hash can only look too frequent; what looks frequent is counted
@@ -34,10 +33,10 @@ from repolake.llm.text import text_groups, text_or_empty
 MAX_WORDS = 5
 LEAST_COUNT = 100
 TOP_PHRASES = 2000
-# One document in so many is sampled. Phrases with a count of 0.3 times the limit's share are
+# One stretch of text in so many is sampled. Phrases with a quarter of the limit's share there are
 # proposed, so hardly one that is frequent is missed.
-SAMPLE_ONE_IN = 8
-SAMPLE_SLACK = 0.3
+SAMPLE_ONE_IN = 6
+SAMPLE_SLACK = 0.25
 # Bits of the filter of proposed phrases for each phrase, and at most (32 MB); powers of two.
 BITS_PER_PHRASE = 32
 MAX_FILTER_BITS = 1 << 28
@@ -66,8 +65,9 @@ def _phrase_counts(lang: str, texts: list[str], now: np.ndarray, before: np.ndar
     """Rows of :data:`_COUNTS` for the phrases that ``now`` proposes and their border, without what
     a pass with ``before`` has counted.
 
-    Proposed phrases are listed by their words if ``exact``, else left out. The first pass, which
-    has no ``before``, also gives the number of all words as the count of the empty phrase.
+    Proposed phrases are listed by their words if ``exact``, else left out. Then a pass after the
+    first lists any that contain a newly proposed one too, so no border is left to look at. The
+    first, which has no ``before``, also gives the number of all words as the count of the empty phrase.
     """
     joined = "\n".join(texts).encode("utf-8", "surrogatepass").lower()
     tokens = list(filter(None, joined.translate(_CUTS).replace(b"\n", b" \n ").split(b" ")))
@@ -90,12 +90,16 @@ def _phrase_counts(lang: str, texts: list[str], now: np.ndarray, before: np.ndar
         keys = (polynomial ^ own) * _MIX
         keys ^= keys >> np.uint64(32)
         # Phrases with proposed parts are looked at; those of them that are proposed are known.
-        known = fits & _passes(now, keys)
+        known = _passes(now, keys)
+        if exact and before is not None and size > 1:
+            known |= fresh[:-1] | fresh[1:]
+        known &= fits
         counted = fitted & _passes(before, keys) if before is not None else np.zeros(len(keys), bool)
+        fresh = known & ~counted
         border = fits & ~known & ~fitted if before is not None else fits & ~known
         if border.any():
             yield _tally(keys[border])
-        places = np.flatnonzero(known & ~counted) if exact else np.zeros(0, np.int64)
+        places = np.flatnonzero(fresh) if exact else np.zeros(0, np.int64)
         if len(places):
             phrases = Counter(b" ".join(tokens[i:i + size]) for i in places.tolist())
             yield ([0] * len(phrases), [lang] * len(phrases), [p.decode("utf-8", "replace") for p in phrases],
@@ -158,7 +162,11 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, max_words: int =
                      sample_one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """``(lang, phrase, n)`` of all phrases of up to ``max_words`` words that occur ``least`` times
     or more in ``docs`` (columns lang and text), and the number of all words as the empty phrase."""
-    sample = stored(docs.where(F.pmod(F.xxhash64("text"), F.lit(sample_one_in)) == 0), "phrase-sample")
+    # Short stretches are drawn, not documents: many a phrase is frequent in a single one, or in its copies.
+    pieces = F.regexp_extract_all("text", F.lit("[^.,;:!?\\x0A-\\x0D]{1,400}"), F.lit(0))
+    drawn = F.filter(pieces, lambda piece, i: F.pmod(F.xxhash64("row", i), F.lit(sample_one_in)) == 0)
+    sample = stored(docs.withColumn("row", F.monotonically_increasing_id())
+                        .select("lang", F.array_join(drawn, "\n").alias("text")), "phrase-sample")
     lowered = max(1, int(least / sample_one_in * SAMPLE_SLACK))
     proposed, _ = _mine(sample, lowered, max_words, np.zeros(1024, np.uint64), exact=False)
     return reduce(DataFrame.unionByName, _mine(docs, least, max_words, proposed, exact=True)[1])
