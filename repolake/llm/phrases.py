@@ -33,10 +33,10 @@ from repolake.llm.text import text_groups, text_or_empty
 MAX_WORDS = 5
 LEAST_COUNT = 100
 TOP_PHRASES = 2000
-# One stretch of text in so many is sampled. Phrases with a quarter of the limit's share there are
-# proposed, so hardly one that is frequent is missed.
-SAMPLE_ONE_IN = 6
-SAMPLE_SLACK = 0.25
+# One stretch of text in so many is sampled. Phrases with half of the limit's share there are
+# proposed; the lower that is, the longer the border, and the higher, the more is left to a second pass.
+SAMPLE_ONE_IN = 8
+SAMPLE_SLACK = 0.5
 # Bits of the filter of proposed phrases for each phrase, and at most (32 MB); powers of two.
 BITS_PER_PHRASE = 32
 MAX_FILTER_BITS = 1 << 28
