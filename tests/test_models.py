@@ -108,3 +108,10 @@ def test_star_forecast_halves_the_error_of_no_change(spark, sf001):
         F.sum(F.abs(F.col("actual") - F.col("predicted_stars"))), F.sum(F.abs(F.col("actual") - F.col("last_stars")))).first()
     assert 0 < error <= plain / 2
     assert forecast.where("predicted_stars IS NULL OR predicted_stars < 0 OR isnan(predicted_stars)").count() == 0
+
+
+def test_languages_that_differ_in_case_are_apart(spark):
+    from repolake.operators.features import language_mix
+    rows = [("A", "Python"), ("A", "python"), ("A", "Python"), ("A", None), ("B", "Go")]
+    mix = language_mix(spark.createDataFrame(rows, "organization string, language string"), ["Python", "python"])
+    assert sorted(map(tuple, mix.collect())) == [("A", 4, 0.5, 0.25, 0.0, 0.25), ("B", 1, 0.0, 0.0, 1.0, 0.0)]
