@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,12 +133,12 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         scores = _TokenScores(model)
         for batch in batches:
             found = []
-            for text in batch["text"]:
+            for text in (value.as_py() for value in batch["text"]):
                 if not model.languages or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0))
                     continue
@@ -148,8 +149,9 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
                 likely = np.exp(total - total.max())
                 best = int(likely.argmax())
                 found.append((model.languages[best], float(likely[best] / likely.sum())))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [x for x, _ in found],
-                                "score": [s for _, s in found]})
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
+                ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
         run, "doc_id long, lang_pred string, score double")

@@ -5,10 +5,11 @@ there are at most as many lengths as a sequence has tokens. So the driver gather
 length, plans there, and the plan is dealt out to the pieces as a join; its size does not grow
 with the corpus.
 
-The plan starts from best-fit decreasing. If that needs more sequences than the tokens require,
+The plan starts from best-fit decreasing. If that needs more sequences than the pieces require,
 a branch-and-bound search completes one sequence at a time around the largest piece left: it
-enumerates fillings that no other filling dominates, least waste first, and gives up a branch
-whose waste leaves no room for a better plan. The best plan found so far is kept throughout.
+enumerates every filling that no other filling dominates, nearly full ones first, and gives up a
+branch whose waste leaves no room for a better plan. The best plan found so far is kept
+throughout. The search ends with a plan that can't be better, or after ``MAX_STEPS`` steps.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,9 +34,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 # Words, and parts of words, whose tokens a Python worker remembers.
 MAX_REMEMBERED = 200_000
-# Fillings tried per sequence, and steps of the search for a better plan.
-MAX_FILLINGS = 4
-MAX_STEPS = 100_000
+# Steps of the search for a better plan: choices of a piece, and of a filling.
+MAX_STEPS = 200_000
 # Most pieces of one length that are numbered in one task.
 PIECES_PER_TASK = 1_000_000
 
@@ -168,83 +167,133 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [(filling, n) for groups in open_bins.values() for filling, n in groups.items()]
 
 
-def _fillings(counts: dict[int, int], lengths: list[int], room: int) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room``, least waste first.
+def least_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan can go below.
 
-    Pieces are chosen longest first. A filling is dominated when some of its pieces could be
-    exchanged for one longer or equal piece that still fits; choosing, at each step, among the
-    longest pieces that fit leaves only few such fillings, which are then dropped.
+    Pieces over half a sequence need one each. Next to those that leave room for ``small``, pieces
+    from ``small`` up to a half can only use what these leave.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
-
-    def extend(filling: tuple[int, ...], room: int, most: int) -> bool:
-        at = bisect.bisect_right(lengths, min(room, most))
-        tried = 0
-        while at and tried < MAX_FILLINGS:
-            at -= 1
-            length = lengths[at]
-            if filling.count(length) < counts[length]:
-                tried += 1
-                if extend(filling + (length,), room - length, length) or len(found) >= 4 * MAX_FILLINGS:
-                    return True
-        if not tried:
-            found.append((room, filling))
-        return not tried and room == 0
+    half = [x for x in counts if 2 * x <= capacity]
+    large = sorted(x for x in counts if 2 * x > capacity)
+    needed = sum(counts[x] for x in large)
+    best = max(needed, -(-sum(x * n for x, n in counts.items()) // capacity))
+    room = tokens = 0
+    for small in sorted(half, reverse=True):
+        while large and large[0] + small <= capacity:
+            length = large.pop(0)
+            room += (capacity - length) * counts[length]
+        tokens += small * counts[small]
+        best = max(best, needed + max(0, -(-(tokens - room) // capacity)))
+    return best
+
+
+def _sums(counts: dict[int, int], capacity: int) -> dict[int, int]:
+    """For each length, the totals up to ``capacity`` that pieces of at most this length can have, as
+    the bits of a number."""
+    found, totals = {}, 1
+    for length in sorted(counts):
+        left, size = min(counts[length], capacity // length), 1
+        while left:
+            totals |= totals << length * min(size, left)
+            left, size = left - min(size, left), 2 * size
+        totals &= (2 << capacity) - 1
+        found[length] = totals
+    return found
 
-    extend((), room, room)
 
-    def dominated(waste: int, filling: tuple[int, ...]) -> bool:
-        pairs = {a + b for i, a in enumerate(filling) for b in filling[i + 1:i + 4]}
-        for total in pairs:
-            at = bisect.bisect_left(lengths, total)
-            if at < len(lengths) and lengths[at] <= total + waste and counts[lengths[at]] > filling.count(lengths[at]):
-                return True
-        return False
+def _dominated(filling: tuple[int, ...], waste: int, others: int) -> bool:
+    """Whether some pieces of ``filling``, or none, could make way for one longer piece, or two or more
+    for one of their total length. ``others`` has a bit for the length of each piece left over.
 
-    found.sort(key=lambda f: (f[0], len(f[1])))
-    best = [f for w, f in found if not dominated(w, f)] or [f for _, f in found[:1]]
-    return best[:MAX_FILLINGS]
+    Any plan with such a filling stays one, with no more waste here, after the exchange.
+    """
+    one, more = 0, 0
+    for length in filling:
+        more |= (one | more) << length
+        one |= 1 << length
+    longer, width = (1 | one | more) << 1 if waste else 0, 1
+    while width < waste:
+        step = min(width, waste - width)
+        longer, width = longer | longer << step, width + step
+    return bool(others & (longer | more))
+
+
+def _fillings(left: dict[int, int], sums: dict[int, int], room: int, spare: int,
+              steps: Iterator[int]) -> Iterator[tuple[tuple[int, ...], int]]:
+    """Every undominated filling of ``room`` that wastes at most ``spare``, with its waste."""
+    lengths = sorted(x for x, n in left.items() if n and x <= room)
+    others = sum(1 << x for x in lengths)
+
+    def extend(filling: tuple[int, ...], room: int, upto: int) -> Iterator[tuple[tuple[int, ...], int]]:
+        if next(steps, None) is None:
+            return
+        for at in range(bisect.bisect_right(lengths, room, 0, upto) - 1, -1, -1):
+            length = lengths[at]
+            if not sums[length] >> max(room - most, 0) & (2 << min(most, room) - least) - 1:
+                break
+            for n in range(min(left[length], room // length), 0, -1):
+                yield from extend(filling + (length,) * n, room - n * length, at)
+        if least <= room <= most:
+            used_up = sum(1 << x for x, n in Counter(filling).items() if n == left[x])
+            if not _dominated(filling, room, others & ~used_up):
+                yield filling, room
+
+    least = most = 0
+    while least <= min(spare, room):
+        yield from extend((), room, len(lengths))
+        least, most = most + 1, min(4 * most + 3, spare)
+
+
+def _plan_within(counts: dict[int, int], capacity: int, sequences: int, steps: Iterator[int]) -> Plan | None:
+    """A plan of at most so many sequences, or None if there is none or ``steps`` run out."""
+    left, sums = dict(sorted(counts.items())), _sums(counts, capacity)
+    spare = sequences * capacity - sum(length * n for length, n in counts.items())
+
+    def choices() -> Iterator[tuple[tuple[int, ...], int, int]]:
+        longest = max(x for x, n in left.items() if n)
+        without = left | {longest: left[longest] - 1}
+        for rest, waste in _fillings(without, sums, capacity - longest, spare, steps):
+            filling = (longest, *rest)
+            times = min(left[x] // n for x, n in Counter(filling).items())
+            times = min(times, spare // waste) if waste else times
+            while times:  # fewer at once, too: what is left may go better with another filling
+                yield filling, times, waste * times
+                times //= 2
+
+    def take(filling: tuple[int, ...], times: int) -> None:
+        for length in filling:
+            left[length] -= times
+
+    path, open_choices, tried = [], [choices()], set()
+    while open_choices:
+        chosen = next(open_choices[-1], None) if next(steps, None) is not None else None
+        if chosen:
+            filling, times, waste = chosen
+            take(filling, times)
+            spare -= waste
+            path.append(chosen)
+            if not any(left.values()):
+                return [(filling, times) for filling, times, _ in path]
+            state = hash((spare, *left.values()))
+            open_choices.append(iter(()) if state in tried else choices())
+            tried.add(state)
+        else:
+            open_choices.pop()
+            if path:
+                filling, times, waste = path.pop()
+                take(filling, -times)
+                spare += waste
+    return None
 
 
 def complete_bins(counts: dict[int, int], capacity: int, incumbent: Plan, max_steps: int = MAX_STEPS) -> Plan:
     """The best plan found by bin completion, or ``incumbent`` when none is better."""
-    total = sum(length * n for length, n in counts.items())
-    needed, best = -(-total // capacity), sum(n for _, n in incumbent)
-    left, lengths = dict(counts), sorted(counts)
-    path: list[tuple[tuple[int, ...], int, int, list]] = []  # filling, times, waste, other fillings
-    waste = steps = 0
-    options = None
-    while best > needed and steps < max_steps:
-        steps += 1
-        if not lengths:  # every piece is placed within the waste allowed
-            incumbent = [(filling, times) for filling, times, _, _ in path]
-            best, options = sum(n for _, n in incumbent), []
-        elif options is None:
-            longest = lengths[-1]
-            left[longest] -= 1
-            options = [(longest, *f) for f in _fillings(left, lengths, capacity - longest)][::-1]
-            left[longest] += 1
-        if options:
-            filling = options.pop()
-            uses = Counter(filling)
-            times = min(left[x] // n for x, n in uses.items())
-            lost = (capacity - sum(filling)) * times
-            if waste + lost > (best - 1) * capacity - total:
-                continue
-            path.append((filling, times, lost, options))
-            waste, options = waste + lost, None
-            change = -times
-        elif path:
-            filling, times, lost, options = path.pop()
-            uses, waste, change = Counter(filling), waste - lost, times
-        else:
+    steps, least = iter(range(max_steps)), least_sequences(counts, capacity)
+    while (best := sum(n for _, n in incumbent)) > least:
+        better = _plan_within(counts, capacity, best - 1, steps)
+        if better is None:
             break
-        for length, n in uses.items():
-            if not left[length]:
-                bisect.insort(lengths, length)
-            left[length] += n * change
-            if not left[length]:
-                lengths.pop(bisect.bisect_left(lengths, length))
+        incumbent = better
     return incumbent
 
 
@@ -292,15 +341,16 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = pieces.sparkSession.sparkContext.broadcast(_slots(plan_sequences(counts, sequence_tokens)))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length, first, sequence, offset = slots.value
         shift = first.max(initial=0) + 1  # orders runs by length, then rank
         for batch in batches:
-            wanted = batch["length"].to_numpy() * shift
-            at = np.searchsorted(length * shift + first, wanted + np.minimum(batch["rank"], shift - 1), "right") - 1
-            yield batch.drop(columns="rank").assign(
-                sequence_id=sequence[at] + batch["rank"].to_numpy() - first[at], offset=offset[at])
+            wanted, rank = batch["length"].to_numpy() * shift, batch["rank"].to_numpy()
+            at = np.searchsorted(length * shift + first, wanted + np.minimum(rank, shift - 1), "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(sequence[at] + rank - first[at]), pa.array(offset[at])],
+                [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
     ranked = _ranked(pieces, sum(counts.values()))
-    return ranked.select(*pieces.columns, "rank").mapInPandas(run, schema)
+    return ranked.select(*pieces.columns, F.col("rank").cast("long")).mapInArrow(run, schema)

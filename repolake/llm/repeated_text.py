@@ -80,10 +80,12 @@ def _signed(digest: int) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents as bytes, told apart by doc_id and a hash of the text."""
+def _keyed(docs: DataFrame, *others: Column) -> DataFrame:
+    """Documents as bytes, told apart by doc_id and a hash of the text. A missing doc_id is read as 0 and
+    gives other hashes, so that neither is ever null."""
     text = text_or_empty()
-    return docs.select("doc_id", F.xxhash64(text).alias("copy"), F.encode(text, "UTF-8").alias("data"))
+    return docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64(text, F.col("doc_id").isNull()).alias("copy"),
+                       F.encode(text, "UTF-8").alias("data"), *others)
 
 
 def corpus_phrases(docs: DataFrame, span: int = SPAN) -> DataFrame:
@@ -244,7 +246,8 @@ def _without_runs(data: Column, runs: Column) -> Column:
     ends = F.concat(F.array(F.lit(0)), F.transform(runs, lambda r: r["hi"]))
     starts = F.concat(F.transform(runs, lambda r: r["lo"]), F.array(F.length(data)))
     pieces = F.zip_with(ends, starts, lambda a, b: F.substring(data, a + 1, b - a))
-    return F.aggregate(pieces, F.lit(b""), lambda kept, piece: F.concat(kept, piece))
+    # Bytes read as Latin-1 can be joined all at once, and come back unchanged.
+    return F.encode(F.array_join(F.transform(pieces, lambda p: F.decode(p, "ISO-8859-1")), ""), "ISO-8859-1")
 
 
 def remove_repeated_text(docs: DataFrame, span: int = SPAN) -> DataFrame:
@@ -260,6 +263,7 @@ def remove_repeated_text(docs: DataFrame, span: int = SPAN) -> DataFrame:
     n_runs = runs.agg(F.sum(F.size("runs"))).first()[0] or 0
     kept = F.when(F.col("runs").isNull(), F.col("data")).otherwise(
         _without_runs(F.col("data"), F.col("runs")))
-    return _keyed(docs).join(_lookup(runs, n_runs), ["doc_id", "copy"], "left").select(
-        "doc_id", F.length("data").cast("long").alias("n_bytes"),
+    keyed = _keyed(docs, F.col("doc_id").alias("given_id"))
+    return keyed.join(_lookup(runs, n_runs), ["doc_id", "copy"], "left").select(
+        F.col("given_id").alias("doc_id"), F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("runs", F.array().cast("array<struct<lo:int,hi:int>>")).alias("runs"), kept.alias("kept"))

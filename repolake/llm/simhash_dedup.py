@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,13 +54,14 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 def document_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, copy, fingerprint)`` with the fingerprint as BIGINT and a hash of the text; a
     null text counts as empty."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "copy": batch["copy"],
-                                "fingerprint": [fingerprint(t, shingle_words) for t in batch["text"]]})
+            found = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["copy"], pa.array(found, pa.int64())],
+                                             ["doc_id", "copy", "fingerprint"])
 
     text = text_or_empty()
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("copy"), text.alias("text")).mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("copy"), text.alias("text")).mapInArrow(
         run, "doc_id long, copy long, fingerprint long")
 
 
@@ -88,12 +89,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """``(doc_id, copy, fingerprint, component_id, kept)`` for every row of ``docs``.
 
     Documents are linked when their fingerprints differ in at most ``max_distance`` bits;
-    component_id is the least doc_id reachable over links, and that document is kept. Documents without a word (null and
-    empty texts too) have fingerprint 0 and are linked like any other. Repeated rows stay; an
-    empty table gives an empty result.
+    component_id is the least doc_id reachable over links (null where no document of the group has
+    one), and that document is kept. Documents without a word (null and empty texts too) have
+    fingerprint 0 and are linked like any other. Repeated rows stay; an empty table gives an empty
+    result.
     """
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "copy")
     marked = stored(document_fingerprints(docs, shingle_words), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "copy")).alias("first"))
+    distinct = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))
     components = connected_components(near_pairs(distinct.select("fingerprint"), max_distance))
     labels = (distinct.join(components, distinct["fingerprint"] == components["node"], "left")
                       .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("label")))
@@ -102,7 +105,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                            .select("fingerprint", "first"), "components")
     return marked.join(members, "fingerprint").select(
         "doc_id", "copy", "fingerprint", F.col("first.doc_id").alias("component_id"),
-        F.struct("doc_id", "copy").eqNullSafe(F.col("first")).alias("kept"))
+        order.eqNullSafe(F.col("first")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

@@ -36,12 +36,11 @@ def n_sequences(plan, counts, capacity):
 
 
 def test_plans_hold_every_piece_and_need_few_sequences():
-    rng, over = random.Random(2), 0
+    rng = random.Random(2)
     for _ in range(60):
         counts = Counter(rng.randint(2, 12) for _ in range(rng.randint(0, 9)))
         found = n_sequences(packing.plan_sequences(counts, 12), counts, 12)
-        over += found - fewest(list(counts.elements()), 12)
-    assert over <= 1
+        assert found == fewest(list(counts.elements()), 12) >= packing.least_sequences(counts, 12)
     for size in (1, 50, 5000):
         counts = Counter(min(4096, int(rng.lognormvariate(6, 1)) + 1) for _ in range(size))
         first = packing.best_fit(counts, 4096)
@@ -49,6 +48,16 @@ def test_plans_hold_every_piece_and_need_few_sequences():
         assert -(-sum(x * n for x, n in counts.items()) // 4096) <= best <= n_sequences(first, counts, 4096)
 
 
+def test_sequences_that_can_be_filled_exactly_are():
+    pieces = Counter([2096, 1736, 1576, 1560, 1320, 1200, 1040, 960, 800])
+    assert n_sequences(packing.plan_sequences(pieces), pieces, 4096) == 3
+    rng = random.Random(6)
+    for n in range(3, 60):
+        cuts = [sorted(rng.sample(range(1, 4096), 2)) for _ in range(n % 5 + 3)]
+        pieces = Counter(x for a, b in cuts for x in (a, b - a, 4096 - b))
+        assert n_sequences(packing.plan_sequences(pieces), pieces, 4096) == len(cuts)
+
+
 def test_packed_pieces_give_back_the_tokens(spark):
     from tokenizers import Tokenizer
 
