@@ -7,7 +7,7 @@ partitioned by ``processed_at``, so date-bounded reads touch only those folders.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import reduce
 
@@ -22,6 +22,8 @@ from repolake.schemas import CURATED_FIELDS, CURATED_SCHEMA, RAW_SCHEMA
 
 PARTITION_COLUMN = "processed_at"
 BATCH_COLUMN = "batch"
+# Stands for the run of a batch that was moved here from an earlier lake's history.
+IMPORTED_RUN = 0
 
 
 def write_raw_snapshot(records: DataFrame, path: str) -> bool:
@@ -42,14 +44,15 @@ def read_raw_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
-def append_history(batch: DataFrame, path: str, mode: str = "append", run_id: int | None = None) -> None:
+def append_history(batch: DataFrame, path: str, mode: str = "append", run_id: int | None = None,
+                   keep_runs: Collection[int] = ()) -> None:
     """Add curated rows to the history, in folders by ``processed_at`` and batch; readers see all
     of them at once, or none if the write fails.
 
     Rows of several runs, told by a column ``run_id``, become a batch each; otherwise ``run_id``
     may name their run. ``mode="append"`` adds the rows, so a rerun adds them again.
     ``mode="replace_dates"`` replaces the rows of the dates present, and ``mode="replace_runs"``
-    those of the runs present, which makes reruns idempotent.
+    those of the runs present, which makes reruns idempotent. Batches of ``keep_runs`` always stay.
     """
     if mode not in ("append", "replace_dates", "replace_runs"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -64,10 +67,10 @@ def append_history(batch: DataFrame, path: str, mode: str = "append", run_id: in
     if place is not None:
         replaced = {name.split("_")[place] for name in new}
         if mode == "replace_dates" and any(not p.name for p in held):
-            old = (_scan_history(spark, path).where((F.col(BATCH_COLUMN) == "") & F.col(PARTITION_COLUMN).cast("string").isin(replaced))
+            old = (_scan_history(spark, path).where((F.col(BATCH_COLUMN) == "") & F.coalesce(F.col(PARTITION_COLUMN).cast("string"), F.lit("none")).isin(replaced))
                    .select(file_in_part("file_path")).distinct().collect())
             held = [p if p.name else replace(p, without=(*p.without, *(r[0] for r in old))) for p in held]
-        held = [p for p in held if not p.name or p.name.split("_")[place] not in replaced]
+        held = [p for p in held if not p.name or p.run_id in keep_runs or p.name.split("_")[place] not in replaced]
     commit(spark, path, [*held, *map(_batch_part, new)])
 
 

@@ -12,7 +12,7 @@ from repolake.lake import Lake, path_exists
 from repolake.operators.commits import Part
 from repolake.operators.curate import curate
 from repolake.operators.zones import (
-    analytics_parts, analytics_versions, append_analytics, append_history, history_parts, publish_view,
+    IMPORTED_RUN, analytics_parts, analytics_versions, append_analytics, append_history, history_parts, publish_view,
     read_analytics, read_history,
 )
 from repolake.plans.history import ensure_history, run_date_of
@@ -109,7 +109,8 @@ def pending_runs(spark: SparkSession, data_dir: str, lake: Lake) -> list[int]:
     parts = history_parts(spark, lake.history)
     finished = read_scan_runs(spark, data_dir).where(F.col("status") == "succeeded").select("run_id")
     landed = read_api_pages(spark, data_dir).select("run_id").distinct().join(finished, "run_id", "left_semi")
-    if any(not p.name for p in parts):  # a history without a log was made from the stored runs
+    # A history without a log, or moved here from an earlier lake, was made from the stored runs.
+    if any(not p.name or p.run_id == IMPORTED_RUN for p in parts):
         landed = landed.join(read_repo_snapshots(spark, data_dir).select("run_id").distinct(), "run_id", "left_anti")
         if path_exists(spark, added := lake.path("curated", "added_runs")):
             landed = landed.join(spark.read.parquet(added), "run_id", "left_anti")
