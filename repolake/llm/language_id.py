@@ -4,8 +4,8 @@ A model holds, per language, the log frequency of words and of character n-grams
 scores by its own frequencies. An unseen word backs off to its longest n-grams that the model
 knows; only when none of a length is known does the next shorter length count.
 
-The model is fitted on a bounded sample of labelled documents and keeps a bounded number of
-words and n-grams, so it fits every executor whatever the size of the corpus. Every document
+The model is fitted on a bounded sample of labelled documents and keeps a bounded number of each
+language's words and n-grams, so it fits every executor whatever the size of the corpus. Every document
 is scored on its whole text.
 """
 
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from repolake.llm.text import text_or_empty
 from repolake.operators.lookup import bounded_lookup, materialize
 
-# Labelled documents per language that the model learns from, and what it keeps of them.
+# Labelled documents per language that the model learns from, and what it keeps of each language.
 SAMPLE_PER_LANGUAGE = 1000
+SAMPLE_PARTS = 64
 MAX_WORDS = 50_000
 MAX_GRAMS = 100_000
 LONGEST_GRAM = 5
@@ -86,9 +87,10 @@ def _table(counts: pd.DataFrame, languages: list[str], totals: dict) -> dict[str
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """Rows (item, lang, n) of the ``most`` items with the highest counts over all languages."""
-    top = counts.groupBy("item").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "item").limit(most)
-    return counts.join(top.select("item"), "item", "left_semi")
+    """Rows (item, lang, n) of items that are among the ``most`` frequent of any language."""
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
+    top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+    return counts.join(top.select("item").distinct(), "item", "left_semi")
 
 
 def fit(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, max_words: int = MAX_WORDS,
@@ -99,10 +101,11 @@ def fit(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, max_wor
     """
     labelled = docs.select("lang", "text", F.xxhash64("text").alias("hash")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = materialize(
-        labelled.select("lang", "hash").distinct()
-                .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
-                .where(F.col("n") <= sample_per_language).select("lang", "hash"))
+    lowest = labelled.select("lang", "hash", F.pmod("hash", F.lit(SAMPLE_PARTS)).alias("part")).distinct()
+    for keys in (["lang", "part"], ["lang"]):  # in parts first, so that no task reads much of a language
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        lowest = lowest.withColumn("n", place).where(F.col("n") <= sample_per_language).drop("n")
+    chosen = materialize(lowest.select("lang", "hash"))
     sample = (labelled.join(bounded_lookup(chosen), ["lang", "hash"], "left_semi")
                       .dropDuplicates(["lang", "hash"]))
     words = materialize(
