@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolake.lake import Lake
-from repolake.operators.lookup import bounded_lookup, keep_values
+from repolake.operators.lookup import bounded_lookup, keep_values, materialize
 from repolake.operators.pages import (
     SCAN_KEYS, VERDICT_COLUMNS, label_pages, newest_scan_per_org, raw_snapshot, scan_records,
     scan_summary,
@@ -85,7 +85,9 @@ def ingest_resume(spark: SparkSession, data_dir: str, run_date=None) -> DataFram
 def validate_pages(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Verdict per landed page; pages that cannot be used are copied to quarantine."""
     lake = lake or Lake.fresh(spark, "pages")
-    labelled = label_pages(read_api_pages(spark, data_dir))
+    body = F.when(F.col("verdict") != "ok", F.col("body"))
+    # Kept once, so that no body is parsed again; only bodies for quarantine are kept with it.
+    labelled = materialize(label_pages(read_api_pages(spark, data_dir)).withColumn("body", body))
     labelled.where(F.col("verdict") != "ok").write.mode("overwrite").parquet(lake.path("quarantine", "pages"))
     return labelled.select(*VERDICT_COLUMNS)
 
