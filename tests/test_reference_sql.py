@@ -3,7 +3,7 @@
 import pytest
 
 from repolake.plans import (
-    catalog, changes, history, identity, ingest, publish, quality, reports, scanlog,
+    catalog, changes, history, identity, ingest, publish, quality, reports, scanlog, shifts,
 )
 from repolake.streaming import jobs as streams
 from tests.compare import assert_same_bag
@@ -60,6 +60,9 @@ CASES.update({
     "language_changes": (changes.language_changes, changes.LANGUAGE_CHANGES_SQL),
     "daily_repo_panel": (changes.daily_repo_panel, changes.DAILY_REPO_PANEL_SQL),
     "consistency_per_run": (quality.consistency_per_run, quality.CONSISTENCY_PER_RUN_SQL),
+    "star_change_by_cause": (shifts.star_change_by_cause, shifts.STAR_CHANGE_BY_CAUSE_SQL),
+    "distribution_shift_per_run": (shifts.distribution_shift_per_run, shifts.DISTRIBUTION_SHIFT_PER_RUN_SQL),
+    "listing_field_drift": (shifts.listing_field_drift, shifts.LISTING_FIELD_DRIFT_SQL),
     "rescan_list": (catalog.rescan_list, catalog.RESCAN_LIST_SQL),
     "request_retry_stats": (scanlog.request_retry_stats, scanlog.REQUEST_RETRY_STATS_SQL),
     "run_health": (scanlog.run_health, scanlog.RUN_HEALTH_SQL),
