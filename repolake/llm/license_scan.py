@@ -32,10 +32,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolake.llm.text import bind, split_words, text_or_empty
+from repolake.operators.lookup import materialize
 
 PUNCTUATION = string.punctuation
 MIN_DICE = 0.8
 NOTICE_PAIRS = 40
+# Matches that are compared in one go, from left to right: Spark copies what is kept at every step.
+SCANNED_TOGETHER = 200
 # Words that stand for line breaks and blank lines.
 LINE, PARAGRAPH = "\x01", "\x02"
 
@@ -130,9 +133,9 @@ def _units(words: Column) -> Column:
     marks = F.transform(F.filter(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))),
                                  lambda m: m["w"].isin(LINE, PARAGRAPH)),
                         lambda m, k: F.struct(m["w"].alias("w"), (m["i"] - k).alias("at")))
-    return bind(marks, lambda m: bind(F.size(words) - F.size(m), lambda n: F.array_distinct(F.concat(
+    return bind(marks, lambda m: bind(F.size(words) - F.size(m), lambda n: F.concat(
         F.array(_run(F.lit(0), n - 1)), between(m["at"], n),
-        between(F.filter(m, lambda x: x["w"] == PARAGRAPH)["at"], n)))))
+        between(F.filter(m, lambda x: x["w"] == PARAGRAPH)["at"], n))))
 
 
 def _places(pairs: Column, among: Column) -> Column:
@@ -140,41 +143,83 @@ def _places(pairs: Column, among: Column) -> Column:
     return F.filter(F.transform(pairs, lambda p, i: F.when(F.array_contains(among, p), i)), lambda i: i.isNotNull())
 
 
-def _notice_runs(pairs: Column, template: Column) -> Column:
-    return bind(_places(pairs, template), lambda at: F.flatten(F.transform(at, lambda lo: F.transform(
-        F.filter(at, lambda hi: (hi >= lo) & (hi < lo + 1.5 * F.size(template))), lambda hi: _run(lo, hi + 1)))))
+def _notice_runs(pairs: Column, template: Column, least: Column) -> Column:
+    """Runs that start and end with pairs of the template and hold ``least`` of them. As many places
+    as the longest run has pairs are looked through from each start, however long the text is."""
+    longest = 1.5 * F.size(template)
+    return bind(_places(pairs, template), lambda at: F.flatten(F.transform(at, lambda lo, k: F.transform(
+        F.filter(F.slice(at, k + least, F.ceil(longest).cast("int")), lambda hi: hi < lo + longest),
+        lambda hi: _run(lo, hi + 1)))))
 
 
 def _aligned_runs(pairs: Column, template: Column, rare: Column) -> Column:
     def runs(at: Column) -> Column:
-        last = lambda end: F.array_max(F.filter(at, lambda i: i < end)) + 1
-        starts = F.array_distinct(F.transform(at, lambda i: F.greatest(
-            i + 1 - F.array_position(template, F.get(pairs, i)), F.lit(0)).cast("int")))
-        return F.flatten(F.transform(starts, lambda lo: F.array(
-            _run(lo, lo + F.size(template)), _run(lo, last(lo + F.size(template))),
-            _run(lo, last(lo + 1.5 * F.size(template))))))
+        starts = F.transform(at, lambda i, k: F.struct(k.alias("k"), F.greatest(
+            i + 1 - F.array_position(template, F.get(pairs, i)), F.lit(0)).cast("int").alias("lo")))
+        return bind(starts, lambda all_starts: F.flatten(F.transform(
+            # Neighbouring pairs mostly agree where the license starts.
+            F.filter(all_starts, lambda s, k: ~F.get(all_starts, k - 1)["lo"].eqNullSafe(s["lo"])),
+            lambda s: bind(F.slice(at, s["k"] + 1, F.ceil(1.5 * F.size(template)).cast("int")),
+                           lambda near: around(s["lo"], near)))))
+
+    def around(lo: Column, near: Column) -> Column:
+        last = lambda end: F.array_max(F.filter(near, lambda i: i < end)) + 1
+        return F.array(_run(lo, lo + F.size(template)), _run(lo, last(lo + F.size(template))),
+                       _run(lo, last(lo + 1.5 * F.size(template))))
 
     return bind(_places(pairs, rare), runs)
 
 
 def _best_apart(matches: Column) -> Column:
-    """Matches of one template, best first, without those that overlap a better one."""
+    """Matches of one template that do not overlap, from left to right: of two that do, the better
+    one goes on. The best match of a text always stays."""
     def add(kept: Column, m: Column) -> Column:
-        beaten = F.exists(kept, lambda k: (k["lo"] < m["hi"]) & (m["lo"] < k["hi"]))
-        return F.when(beaten, kept).otherwise(F.concat(kept, F.array(m)))
+        last = F.get(kept, F.size(kept) - 1)
+        return (F.when(F.coalesce(last["hi"] <= m["lo"], F.lit(True)), F.concat(kept, F.array(m)))
+                 .when(m["dice"] > last["dice"], F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(m)))
+                 .otherwise(kept))
 
-    return F.aggregate(F.sort_array(matches, asc=False), F.slice(matches, 1, 0), add)
+    def scan(found: Column) -> Column:
+        parts = F.sequence(F.lit(0), F.floor(F.size(found) / SCANNED_TOGETHER).cast("int"))
+        return F.flatten(F.transform(parts, lambda part: F.aggregate(
+            F.slice(found, part * SCANNED_TOGETHER + 1, F.lit(SCANNED_TOGETHER)), F.slice(found, F.lit(1), F.lit(0)), add)))
 
+    def apart(kept: Column) -> Column:
+        """Where two parts meet, their last and first match may still overlap."""
+        before = lambda i: F.get(kept, i - 1)
+        after = lambda i: F.get(kept, i + 1)
+        return F.filter(kept, lambda m, i: ~F.coalesce(
+            (before(i)["hi"] > m["lo"]) & (before(i)["dice"] >= m["dice"]), F.lit(False)) & ~F.coalesce(
+            (after(i)["lo"] < m["hi"]) & (after(i)["dice"] > m["dice"]), F.lit(False)))
 
-def _best_license(matches: Column) -> Column:
+    by_place = F.array_sort(matches, lambda a, b: F.when(a["lo"] != b["lo"], a["lo"] - b["lo"]).otherwise(a["hi"] - b["hi"]))
+    return bind(bind(by_place, scan), apart)
+
+
+def _best_licenses(matches: DataFrame) -> DataFrame:
     """Matches of all templates without those that lie for the most part in a better match of
-    about the same length or in one at least twice as long."""
-    def beaten(m: Column, k: Column) -> Column:
-        size, other = m["hi"] - m["lo"], k["hi"] - k["lo"]
-        shared = F.least(m["hi"], k["hi"]) - F.greatest(m["lo"], k["lo"])
-        return (2 * shared > size) & ((other >= 2 * size) | ((size < 2 * other) & (k["dice"] > m["dice"])))
+    about the same length or in one at least twice as long.
 
-    return F.filter(matches, lambda m: ~F.exists(matches, lambda k: beaten(m, k)))
+    Such a match covers the middle of the other one. It is found by a join on blocks of the text that
+    are as long as the match or up to twice as long, so matches far apart never meet.
+    """
+    level = lambda size: F.ceil(F.log2(size)).cast("int")
+    block = lambda at, level: F.floor(at / F.pow(F.lit(2), level)).cast("long")
+    size = F.col("hi") - F.col("lo")
+    others = (matches.select(F.col("doc_id").alias("id"), F.col("copy").alias("own_copy"), F.col("lo").alias("from"),
+                             F.col("hi").alias("to"), F.col("dice").alias("other_dice"), level(size).alias("other_level"))
+                     .distinct()
+                     .withColumn("first", block(F.col("from"), F.col("other_level")))
+                     .withColumn("other_block", F.explode(F.array(F.col("first"), F.col("first") + 1))))
+    placed = (matches.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(31))))
+                     .withColumn("block", block((F.col("lo") + F.col("hi")) / 2, F.col("level"))))
+    other = F.col("to") - F.col("from")
+    shared = F.least("hi", "to") - F.greatest("lo", "from")
+    beaten = (2 * shared > size) & ((other >= 2 * size) | ((size < 2 * other) & (F.col("other_dice") > F.col("dice"))))
+    return (placed.join(others, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("own_copy"))
+                        & (F.col("level") == F.col("other_level")) & (F.col("block") == F.col("other_block")), "left")
+                  .groupBy(*matches.columns).agg(F.max(F.coalesce(beaten, F.lit(False))).alias("beaten"))
+                  .where("NOT beaten"))
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
@@ -200,8 +245,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                     .where((F.size("pairs") >= F.col("least"))
                            & (F.size(F.array_intersect("pairs", "template")) >= F.col("least"))))
     pairs, template = F.col("pairs"), F.col("template")
-    runs = F.array_distinct(F.when(F.size(template) <= NOTICE_PAIRS, _notice_runs(pairs, template))
-                             .otherwise(_aligned_runs(pairs, template, F.col("rare"))))
+    # Repeated runs change nothing, and Spark compares structs pair by pair to find them.
+    runs = (F.when(F.size(template) <= NOTICE_PAIRS, _notice_runs(pairs, template, F.col("least")))
+             .otherwise(_aligned_runs(pairs, template, F.col("rare"))))
     size = F.size(F.array_distinct(template))
 
     def match(run: Column) -> Column:
@@ -211,9 +257,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     long_enough = F.filter(F.concat("units", runs), lambda run: run["hi"] - run["lo"] >= F.col("least"))
     matches = F.filter(F.transform(long_enough, match), lambda m: m["dice"] >= min_dice)
-    return (shared.select("doc_id", "pairs", _best_apart(matches).alias("matches")).where(F.size("matches") > 0)
-                  .groupBy("doc_id", F.xxhash64("pairs").alias("copy"))
-                  .agg(F.array_distinct(F.flatten(F.collect_list("matches"))).alias("matches"))
-                  .select("doc_id", F.explode(_best_license(F.col("matches"))).alias("m"))
-                  .groupBy("doc_id", "m.license")
-                  .agg(F.max("m.dice").alias("dice"), F.count(F.lit(1)).alias("passages")))
+    # Matches are few beside the documents; they are found once for both sides of the next join.
+    found = materialize(
+        shared.select("doc_id", F.xxhash64("pairs").alias("copy"), F.explode(_best_apart(matches)).alias("m"))
+              .select("doc_id", "copy", "m.*").distinct())
+    return (_best_licenses(found).groupBy("doc_id", "license")
+            .agg(F.max("dice").alias("dice"), F.count(F.lit(1)).alias("passages")))

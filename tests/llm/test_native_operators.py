@@ -189,3 +189,10 @@ def test_empty_tables(spark):
     assert line_dedup.remove_widespread_lines(none).count() == 0
     assert source_mixing.mix_sources(none).count() == 0
     assert license_scan.scan_licenses(none).count() == 0
+
+
+def test_every_notice_of_a_long_text_is_counted(spark):
+    text = "Released under the MIT License.\n" * 1000
+    docs = spark.createDataFrame([(1, text), (None, text)], "doc_id long, text string")
+    got = {(r.doc_id, r.license, r.dice, r.passages) for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {(1, "MIT", 1.0, 1000), (None, "MIT", 1.0, 1000)}
