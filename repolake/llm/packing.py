@@ -17,6 +17,7 @@ from __future__ import annotations
 import bisect
 import re
 import string
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -218,10 +219,16 @@ def _dominated(filling: tuple[int, ...], waste: int, others: int) -> bool:
     return bool(others & (longer | more))
 
 
-def _fillings(left: dict[int, int], sums: dict[int, int], room: int, spare: int,
+def _fillings(left: dict[int, int], longest: int, sums: dict[int, int], room: int, spare: int,
               steps: Iterator[int]) -> Iterator[tuple[tuple[int, ...], int]]:
-    """Every undominated filling of ``room`` that wastes at most ``spare``, with its waste."""
-    lengths = sorted(x for x, n in left.items() if n and x <= room)
+    """Every undominated filling of ``room`` beside one piece of length ``longest`` that wastes at
+    most ``spare``, with its waste.
+
+    ``left`` is read as it goes, not copied, as a search holds thousands of these iterators. It must
+    be as it was at first whenever the next filling is asked for.
+    """
+    count = lambda x: left[x] - (x == longest)
+    lengths = array("l", sorted(x for x in left if x <= room and count(x)))
     others = sum(1 << x for x in lengths)
 
     def extend(filling: tuple[int, ...], room: int, upto: int) -> Iterator[tuple[tuple[int, ...], int]]:
@@ -231,10 +238,10 @@ def _fillings(left: dict[int, int], sums: dict[int, int], room: int, spare: int,
             length = lengths[at]
             if not sums[length] >> max(room - most, 0) & (2 << min(most, room) - least) - 1:
                 break
-            for n in range(min(left[length], room // length), 0, -1):
+            for n in range(min(count(length), room // length), 0, -1):
                 yield from extend(filling + (length,) * n, room - n * length, at)
         if least <= room <= most:
-            used_up = sum(1 << x for x, n in Counter(filling).items() if n == left[x])
+            used_up = sum(1 << x for x, n in Counter(filling).items() if n == count(x))
             if not _dominated(filling, room, others & ~used_up):
                 yield filling, room
 
@@ -251,8 +258,7 @@ def _plan_within(counts: dict[int, int], capacity: int, sequences: int, steps: I
 
     def choices() -> Iterator[tuple[tuple[int, ...], int, int]]:
         longest = max(x for x, n in left.items() if n)
-        without = left | {longest: left[longest] - 1}
-        for rest, waste in _fillings(without, sums, capacity - longest, spare, steps):
+        for rest, waste in _fillings(left, longest, sums, capacity - longest, spare, steps):
             filling = (longest, *rest)
             times = min(left[x] // n for x, n in Counter(filling).items())
             times = min(times, spare // waste) if waste else times
