@@ -6,16 +6,19 @@ partitioned by ``processed_at``, so date-bounded reads touch only those folders.
 
 from __future__ import annotations
 
+import os
+import shutil
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repolake.lake import numbered_folders, path_exists
+from repolake.lake import mounted_path, numbered_folders, path_exists
 from repolake.operators.commits import Part, commit, committed, file_in_part
 from repolake.operators.lookup import bounded_lookup
 from repolake.schemas import CURATED_FIELDS, CURATED_SCHEMA, RAW_SCHEMA
@@ -227,6 +230,15 @@ def history_files(spark: SparkSession, path: str) -> DataFrame:
               .agg(F.max("file_bytes").alias("file_bytes"), F.count(F.lit(1)).alias("rows")))
 
 
+def batch_files(spark: SparkSession, path: str) -> dict[int | None, list[str]]:
+    """The data files of each run's batches in the history (None: batches that name no run)."""
+    run_of = {p.name: p.run_id for p in history_parts(spark, path)}
+    files: dict[int | None, list[str]] = {}
+    for row in _scan_history(spark, path).select(BATCH_COLUMN, "file_path").distinct().collect():
+        files.setdefault(run_of[row[BATCH_COLUMN]], []).append(row.file_path)
+    return files
+
+
 def compact(history: DataFrame, target: str, files_per_date: int = 1) -> None:
     """Rewrite a curated history at ``target`` with at most ``files_per_date`` files per date.
 
@@ -311,22 +323,47 @@ def _which_count(parts: list[Part]) -> Column:
     return counts & ~file_in_part().isin(without) if without else counts
 
 
-def append_analytics(history: DataFrame, path: str, version: int = 0) -> int:
+def append_analytics(history: DataFrame, path: str, version: int = 0, files: Collection[str] = ()) -> int:
     """Append the whole curated history to the analytics dataset; returns the publish number.
 
     Each publish lands in its own folder ``publish=<n>``, partitioned by ``processed_at``
     inside. Earlier publishes are never touched, and a failed append never counts, so every
     publish number names a fixed set of rows. ``version`` notes which version of the history it is.
+
+    ``files`` may name the history's data files that hold exactly these rows (:func:`batch_files`).
+    In a folder that all machines mount they are copied as they are, which is many times faster than
+    encoding the rows again; on other file systems the rows are written.
     """
     spark = history.sparkSession
     number = (_publish_numbers(spark, path) or [0])[-1] + 1
     held = analytics_parts(spark, path)
-    (history.select(*CURATED_FIELDS).write.mode("errorifexists")
-            .partitionBy(PARTITION_COLUMN).parquet(f"{path}/{PUBLISH_COLUMN}={number}"))
+    folder = f"{path}/{PUBLISH_COLUMN}={number}"
+    mounted = mounted_path(spark, folder)
+    if files and mounted and all(urlsplit(f).scheme == "file" for f in files):
+        _copy_files(spark, files, mounted)
+    else:
+        (history.select(*CURATED_FIELDS).write.mode("errorifexists")
+                .partitionBy(PARTITION_COLUMN).parquet(folder))
     commit(spark, path, [*held, Part(str(number), version=version)])
     return number
 
 
+def _copy_files(spark: SparkSession, files: Collection[str], folder: str) -> None:
+    """Copy data files of the history's batches into the date folders of ``folder``, in parallel."""
+    def copy(file: str) -> None:
+        source = unquote(urlsplit(file).path)
+        date, batch, name = source.split("/")[-3:]
+        os.makedirs(f"{folder}/{date}", exist_ok=True)
+        # Readers skip names with an underscore, so a copy that was cut short is never read.
+        part = f"{folder}/{date}/_{uuid.uuid4().hex}"
+        shutil.copyfile(source, part)
+        # Batches of one date may have files of the same name.
+        os.replace(part, f"{folder}/{date}/{batch.split('=', 1)[1]}-{name}")
+
+    tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+    spark.sparkContext.parallelize(files, tasks).foreach(copy)
+
+
 def _scan_analytics(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
     parts = [p for p in analytics_parts(spark, path) if upto is None or int(p.name) <= upto]
     schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(PUBLISH_COLUMN, T.IntegerType())])

@@ -12,8 +12,8 @@ from repolake.lake import Lake
 from repolake.operators.curate import curate, curate_runs
 from repolake.operators.lookup import bounded_lookup, keep_values
 from repolake.operators.zones import (
-    PARTITION_COLUMN, TARGET_FILE_BYTES, append_analytics, append_history, compact, compact_to_size,
-    has_history, history_files, publish_view, read_history,
+    PARTITION_COLUMN, TARGET_FILE_BYTES, append_analytics, append_history, batch_files, compact,
+    compact_to_size, has_history, history_files, publish_view, read_history,
 )
 from repolake.plans.sql_parts import BACKFILL_CTE_SQL, CURATED_COLUMNS_SQL
 from repolake.schemas import CURATED_FIELDS
@@ -198,15 +198,19 @@ def analytics_replay(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     All runs are curated in one job, each as its own batch of the history. Then the history as of
     each run is appended to the analytics dataset and ``table`` is replaced, run by run, so the
     dataset holds batch ``i`` of ``k`` exactly ``k - i + 1`` times. Returns the per-run summary.
+
+    Each batch is encoded once, in few files, and its copies are made of these files.
     """
     lake = lake or Lake.fresh(spark, "replay")
     snapshots = read_repo_snapshots(spark, data_dir)
     summary = bounded_lookup(batch_copies(snapshots))
-    append_history(backfill(spark, data_dir, keep_run_id=True), lake.history)
-    so_far = []
+    append_history(backfill(spark, data_dir, keep_run_id=True).hint("rebalance", "run_id"), lake.history)
+    of_run = batch_files(spark, lake.history)
+    so_far, files = [], []
     for row in summary.select("run_id").orderBy("run_id").collect():
         so_far.append(row.run_id)
-        number = append_analytics(read_history(spark, lake.history, runs=so_far), lake.analytics)
+        files += of_run[row.run_id]
+        number = append_analytics(read_history(spark, lake.history, runs=so_far), lake.analytics, files=files)
         publish_view(spark, lake.analytics, table, number)
     return summary.select("run_id", "batch_rows", "copies", "dataset_rows")
 

@@ -14,7 +14,7 @@ from repolake.operators.zones import (
     append_analytics, append_history, compact, publish_view, read_analytics, read_history,
     read_raw_snapshot, replace_table, write_raw_snapshot,
 )
-from repolake.schemas import RAW_SCHEMA
+from repolake.schemas import RAW_SCHEMA, SCAN_RUN_SCHEMA, SNAPSHOT_SCHEMA
 
 
 def _raw(spark, ids, language="Go"):
@@ -244,6 +244,39 @@ def test_replayed_dataset_holds_each_batch_once_per_later_publish(spark, sf0001)
         set(map(tuple, backfill(spark, sf0001).distinct().collect()))
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_replay_copies_the_files_of_each_batch(spark, monkeypatch, mounted):
+    """Three runs, two of them on one date. Their rows are encoded once, unless tasks can't open the
+    lake's files; the dataset is the same either way."""
+    from repolake.operators import zones
+    from repolake.plans.history import analytics_replay
+    if not mounted:
+        monkeypatch.setattr(zones, "mounted_path", lambda *_: None)
+    lake, tables = _lake(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = {1: ("2024-01-01", [1, 2]), 2: ("2024-01-02", [1, 2, 3]), 3: ("2024-01-02", [1, 4])}
+    stored = [_raw(spark, ids).withColumn("run_id", F.lit(run)) for run, (_, ids) in runs.items()]
+    dated = spark.createDataFrame([(run, date) for run, (date, _) in runs.items()], "run_id long, run_date string")
+    for name, rows, schema in (("repo_snapshots", stored[0].union(stored[1]).union(stored[2]).coalesce(1), SNAPSHOT_SCHEMA),
+                               ("scan_runs", dated, SCAN_RUN_SCHEMA)):
+        (rows.select([(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+             .write.parquet(f"{tables}/{name}.parquet"))
+
+    summary = analytics_replay(spark, tables, lake=lake, table="repos_replayed")
+    assert sorted(map(tuple, summary.collect())) == [(1, 2, 3, 6), (2, 3, 2, 6), (3, 2, 1, 2)]
+    expected = Counter({("2024-01-01", 1): 3, ("2024-01-01", 2): 3, ("2024-01-02", 1): 3, ("2024-01-02", 2): 2,
+                        ("2024-01-02", 3): 2, ("2024-01-02", 4): 1})
+    for rows in (read_analytics(spark, lake.analytics), spark.table("repos_replayed")):
+        assert Counter((str(r.processed_at), r.id) for r in rows.collect()) == expected
+
+    def contents(root):
+        files = glob.glob(f"{root}/*=*/**/*.parquet", recursive=True)
+        return Counter(open(f, "rb").read() for f in files)
+    batches, copies = contents(lake.history), contents(lake.analytics)
+    assert len(batches) == 3
+    if mounted:
+        assert set(copies) == set(batches) and sorted(copies.values()) == [1, 2, 3]
+
+
 def test_compaction_to_size_of_an_empty_history_is_empty(spark):
     from repolake.operators.zones import compact_to_size
     lake = _lake(spark)
