@@ -7,8 +7,9 @@ word, without its first) are. If one of the border turns out frequent, phrases t
 not counted; a further pass counts it and those, so the result does not depend on the sample.
 
 Most of what is counted belongs to the border and is rare, so border phrases are counted under
-64-bit hashes. Two that share a hash can only look too frequent; what looks frequent is counted
-exactly, by its words, in the next pass.
+hashes, no longer than it takes to tell most of them apart, as their random bytes fill the shuffle.
+Two that share a hash can only look too frequent; what looks frequent is counted exactly, by its
+words, in the next pass.
 
 The proposed phrases reach the tasks as a bitmap, which grows with their number up to a fixed size.
 What it lets through by mistake is counted too, which costs time but changes nothing.
@@ -41,6 +42,8 @@ SAMPLE_SLACK = 0.5
 BITS_PER_PHRASE = 32
 MAX_FILTER_BITS = 1 << 28
 COUNTED_CHARACTERS = 4_000_000
+# Bits of a phrase's hash: a trillion values, where a terabyte of text has some billions of phrases.
+KEY_BITS = 40
 
 # Punctuation and line ends, which no phrase crosses, become line feeds; tabs become spaces.
 _CUTS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
@@ -88,7 +91,7 @@ def _phrase_counts(lang: str, texts: list[str], now: np.ndarray, before: np.ndar
             inside = inside[:-1] & (word[size - 1:] != numbers.get(b"\n", -1))
             fits, fitted = inside & known[:-1] & known[1:], inside & counted[:-1] & counted[1:]
         keys = (polynomial ^ own) * _MIX
-        keys ^= keys >> np.uint64(32)
+        keys = (keys ^ keys >> np.uint64(32)) & np.uint64((1 << KEY_BITS) - 1)
         # Phrases with proposed parts are looked at; those of them that are proposed are known.
         known = _passes(now, keys)
         if exact and before is not None and size > 1:

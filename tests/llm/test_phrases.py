@@ -2,9 +2,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from repolake.llm.phrases import collocations
+from repolake.llm.phrases import KEY_BITS, _phrase_counts, collocations
 
 
 def expected(rows, least, top, max_words=5):
@@ -61,3 +62,9 @@ def test_scores_beyond_64_bits_are_exact(spark):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_rare_phrases_have_short_keys():
+    nothing = np.zeros(16, np.uint64)
+    (_, keys), = [(phrases, keys) for keys, _, phrases, _ in _phrase_counts("en", ["a b a b. É b"], nothing, None, False, 3)]
+    assert len(keys) == 3 and 0 <= min(keys) <= max(keys) < 1 << KEY_BITS
