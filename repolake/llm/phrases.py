@@ -17,11 +17,11 @@ What it lets through by mistake is counted too, which costs time but changes not
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
@@ -63,6 +63,18 @@ def _tally(keys: np.ndarray) -> tuple[list, list, list, np.ndarray]:
     return keys.view(np.int64), [None] * len(keys), [None] * len(keys), n
 
 
+def _distinct(word: np.ndarray, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct phrase among those of ``size`` words that begin at ``places``, and
+    how many of ``places`` have it. ``word`` numbers the words."""
+    codes = pd.factorize(word[places])[0]
+    for step in range(1, size):  # numbers of shorter phrases and of words have 31 bits each
+        codes = pd.factorize(codes << 32 | word[places + step])[0]
+    n = np.bincount(codes)
+    place = np.empty(len(n), np.int64)
+    place[codes] = places
+    return place, n
+
+
 def _phrase_counts(lang: str, texts: list[str], now: np.ndarray, before: np.ndarray | None, exact: bool,
                    max_words: int) -> Iterator[tuple]:
     """Rows of :data:`_COUNTS` for the phrases that ``now`` proposes and their border, without what
@@ -76,10 +88,11 @@ def _phrase_counts(lang: str, texts: list[str], now: np.ndarray, before: np.ndar
     tokens = list(filter(None, joined.translate(_CUTS).replace(b"\n", b" \n ").split(b" ")))
     if not tokens:
         return
-    numbers: dict[bytes, int] = {}
-    word = np.fromiter((numbers.setdefault(t, len(numbers)) for t in tokens), np.int32, len(tokens))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
-    inside = word != numbers.get(b"\n", -1)  # where phrases of the size at hand lie within one piece
+    word, words = pd.factorize(np.array(tokens, object))
+    word = word.astype(np.int32)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    one_piece = (words != b"\n")[word]
+    inside = one_piece  # where phrases of the size at hand lie within one piece
     own = np.uint64(xxhash.xxh64_intdigest(lang))
     if before is None and exact:
         yield [0], [lang], [""], [int(inside.sum())]
@@ -88,7 +101,7 @@ def _phrase_counts(lang: str, texts: list[str], now: np.ndarray, before: np.ndar
     for size in range(1, max_words + 1):
         if size > 1:
             polynomial = polynomial[:-1] * _MIX + hashes[word[size - 1:]]
-            inside = inside[:-1] & (word[size - 1:] != numbers.get(b"\n", -1))
+            inside = inside[:-1] & one_piece[size - 1:]
             fits, fitted = inside & known[:-1] & known[1:], inside & counted[:-1] & counted[1:]
         keys = (polynomial ^ own) * _MIX
         keys = (keys ^ keys >> np.uint64(32)) & np.uint64((1 << KEY_BITS) - 1)
@@ -104,9 +117,9 @@ def _phrase_counts(lang: str, texts: list[str], now: np.ndarray, before: np.ndar
             yield _tally(keys[border])
         places = np.flatnonzero(fresh) if exact else np.zeros(0, np.int64)
         if len(places):
-            phrases = Counter(b" ".join(tokens[i:i + size]) for i in places.tolist())
-            yield ([0] * len(phrases), [lang] * len(phrases), [p.decode("utf-8", "replace") for p in phrases],
-                   list(phrases.values()))
+            places, n = _distinct(word, places, size)
+            phrases = [b" ".join(tokens[i:i + size]).decode("utf-8", "replace") for i in places.tolist()]
+            yield [0] * len(phrases), [lang] * len(phrases), phrases, n
         if not known.any():
             return
 

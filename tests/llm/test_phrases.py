@@ -68,3 +68,10 @@ def test_rare_phrases_have_short_keys():
     nothing = np.zeros(16, np.uint64)
     (_, keys), = [(phrases, keys) for keys, _, phrases, _ in _phrase_counts("en", ["a b a b. É b"], nothing, None, False, 3)]
     assert len(keys) == 3 and 0 <= min(keys) <= max(keys) < 1 << KEY_BITS
+
+
+def test_each_phrase_is_listed_once_with_its_count():
+    everything = np.full(16, ~np.uint64(0))
+    texts = ["a b a b. a b", "a\tb, É b", ""]
+    listed = [dict(zip(phrases, n, strict=True)) for _, _, phrases, n in _phrase_counts("en", texts, everything, None, True, 3)]
+    assert listed == [{"": 10}, {"a": 4, "b": 5, "É": 1}, {"a b": 4, "b a": 1, "É b": 1}, {"a b a": 1, "b a b": 1}]
