Byte-pair encoding: apply each merge rule to all its positions in one step

Symptom: bpe_encoding takes over 900 CPU seconds a GB, nearly all of it in Python.
Evidence: in a profile of 27 million characters, 24 of 34 s went into visiting positions one by one, 4 s into cutting texts into pieces; pieces met often were merged again whenever a worker's list of known pieces was full.
Fix: the index from pairs to positions is kept in arrays, so a rule is applied to all its positions at once. ASCII texts are cut by the standard library's patterns, and a full list keeps the pieces met last.
Effect: at 0.6 GB of input CPU 881 -> 534 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 70 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7656 -> 4136 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 180 -> 106 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 340 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -30,6 +31,9 @@ from repolake.llm.text import text_groups, text_or_empty
 # The pieces that byte-level vocabularies are trained on.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for ASCII texts, which the standard library cuts in less than half the time.
+ASCII_PIECES = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 # Distinct pieces whose ids a worker remembers.
 MAX_REMEMBERED = 300_000
 # Characters of text whose new pieces are merged together.
@@ -53,16 +57,19 @@ class Vocabulary:
         if (model["type"], cut["type"], spec["normalizer"]) != ("BPE", "ByteLevel", None) or cut["add_prefix_space"]:
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         ids, as_byte = model["vocab"], byte_characters()
-        self.rules: dict[tuple[int, int], int] = {}  # pair of ids -> rank
         self.pairs: list[tuple[int, int, int]] = []  # by rank: left, right and merged id
-        for rank, rule in enumerate(model["merges"]):
+        for rule in model["merges"]:
             left, right = rule.split(" ") if isinstance(rule, str) else rule
-            self.rules[ids[left], ids[right]] = rank
             self.pairs.append((ids[left], ids[right], ids[left + right]))
         if len({merged for *_, merged in self.pairs}) != len(self.pairs):
             raise ValueError(f"{path}: several merge rules make the same token")
-        self.first = [0] * 256  # id of each single byte
-        self.bytes = [b""] * (1 + max([*ids.values(), *(t["id"] for t in spec["added_tokens"])]))
+        self.first = np.zeros(256, np.int64)  # id of each single byte
+        self.no_symbol = 1 + max([*ids.values(), *(t["id"] for t in spec["added_tokens"])])
+        self.bytes = [b""] * self.no_symbol
+        # The rules' pairs as single numbers in ascending order, with an end mark, and their ranks.
+        pairs = np.array([left * (self.no_symbol + 1) + right for left, right, _ in self.pairs], np.int64)
+        self.ranks = np.append(np.argsort(pairs), -1)
+        self.rules = np.append(np.sort(pairs), -1)
         for token, number in ids.items():
             self.bytes[number] = bytes(as_byte[c] for c in token)
             if len(token) == 1:
@@ -92,60 +99,68 @@ class Vocabulary:
         for part in self.at_special.split(text) if self.at_special else [text]:
             if part in self.special:
                 found.append(part)
-            elif part.isascii() or all(map(self._same_class, set(part))):
+            elif part.isascii():
+                found += ASCII_PIECES.findall(part)
+            elif all(map(self._same_class, set(part))):
                 found += PIECES.findall(part)
             else:
                 found += [part[lo:hi] for _, (lo, hi) in self.cutter.pre_tokenize_str(part)]
         return found
 
-    def merge(self, pieces: list[str]) -> list[list[int]]:
-        """Token ids of each piece."""
-        symbols, following, previous, starts = [], [], [], []
-        for piece in pieces:
-            start, own = len(symbols), [self.first[b] for b in piece.encode("utf-8", "surrogatepass")]
-            starts.append(start)
-            symbols += own
-            following += range(start + 1, start + len(own) + 1)
-            following[-1] = -1
-            previous += range(start - 1, start + len(own) - 1)
-            previous[start] = -1
-        rules, positions = self.rules, {}  # rank of a pair -> where it occurs
-        for at, after in enumerate(following):
-            if after > 0:
-                rank = rules.get((symbols[at], symbols[after]))
-                if rank is not None:
-                    positions.setdefault(rank, []).append(at)
-        active = list(positions)
-        heapq.heapify(active)
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the rule that merges each pair of symbols, or -1."""
+        pairs = left * (self.no_symbol + 1) + right
+        at = self.rules[:-1].searchsorted(pairs)
+        return np.where(self.rules[at] == pairs, self.ranks[at], -1)
+
+    def merge(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of each piece as little-endian unsigned 32-bit integers."""
+        encoded = [piece.encode("utf-8", "surrogatepass") for piece in pieces]
+        ends = np.cumsum([len(piece) for piece in encoded])
+        starts, end = np.concatenate([[0], ends[:-1]]), ends[-1]
+        # A piece's first symbol follows, and its last one precedes, an end mark that no rule knows.
+        symbols = np.append(self.first[np.frombuffer(b"".join(encoded), np.uint8)], self.no_symbol)
+        following, previous = np.minimum(np.arange(1, end + 2), end), np.arange(-1, end)
+        following[ends - 1] = previous[starts] = end
+        positions: dict[int, list[np.ndarray]] = {}  # rank of a pair -> where it occurs
+        active: list[int] = []
+
+        def note(places: np.ndarray) -> None:
+            """Add the pairs at ``places`` that a rule merges to the index."""
+            ranks = self._ranks(symbols[places], symbols[following[places]])
+            known = ranks >= 0
+            if not known.any():
+                return
+            ranks, places = ranks[known], places[known]
+            order = ranks.argsort()
+            ranks, places = ranks[order], places[order]
+            bounds = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist(), len(ranks)]
+            for lo, hi, rank in zip(bounds, bounds[1:], ranks[bounds[:-1]].tolist()):
+                if rank not in positions:
+                    positions[rank] = []
+                    heapq.heappush(active, rank)
+                positions[rank].append(places[lo:hi])
+
+        note(np.arange(end))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.pairs[rank]
-            places = positions.pop(rank)
-            if left == right:
-                places.sort()  # of overlapping pairs, the first one is merged
-            for at in places:
-                after = following[at]
-                if symbols[at] != left or after < 0 or symbols[after] != right:
-                    continue
-                before, beyond = previous[at], following[after]
-                symbols[at], symbols[after], following[at] = merged, -1, beyond
-                if beyond >= 0:
-                    previous[beyond] = at
-                    changed = rules.get((merged, symbols[beyond]))
-                    if changed is not None:
-                        if changed not in positions:
-                            positions[changed] = []
-                            heapq.heappush(active, changed)
-                        positions[changed].append(at)
-                if before >= 0:
-                    changed = rules.get((symbols[before], merged))
-                    if changed is not None:
-                        if changed not in positions:
-                            positions[changed] = []
-                            heapq.heappush(active, changed)
-                        positions[changed].append(before)
-        ends = [*starts[1:], len(symbols)]
-        return [[s for s in symbols[lo:hi] if s >= 0] for lo, hi in zip(starts, ends)]
+            at = np.concatenate(positions.pop(rank))
+            at = at[(symbols[at] == left) & (symbols[following[at]] == right)]
+            if left == right and len(at):  # of overlapping pairs, the first one is merged
+                at, order = np.sort(at), np.arange(len(at))
+                first = np.append(True, following[at[:-1]] != at[1:])
+                at = at[(order - np.maximum.accumulate(np.where(first, order, 0))) % 2 == 0]
+            after = following[at]
+            beyond = following[after]
+            symbols[at], symbols[after], following[at], previous[beyond] = merged, self.no_symbol, beyond, at
+            before = previous[at]
+            before = before[symbols[before] != merged]  # else the pair is noted as what follows there
+            note(np.concatenate([before, at]))
+        kept = symbols[:-1] != self.no_symbol
+        bounds = np.append(0, 4 * np.cumsum(kept)[ends - 1]).tolist()
+        ids = symbols[:-1][kept].astype("<u4").tobytes()
+        return [ids[lo:hi] for lo, hi in zip(bounds, bounds[1:])]
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -153,11 +168,12 @@ class Vocabulary:
         for group in text_groups(texts, MERGED_CHARACTERS):
             cut = [self.pieces(text) for text in group]
             new = list(set().union(*cut).difference(remembered))
-            for piece, ids in zip(new, self.merge(new) if new else []):
-                remembered[piece] = np.array(ids, "<u4").tobytes()
+            remembered.update(zip(new, self.merge(new) if new else []))
             yield from (b"".join(map(remembered.__getitem__, pieces)) for pieces in cut)
-            if len(remembered) > MAX_REMEMBERED:
-                remembered = {token: remembered[token] for token in self.special}
+            if len(remembered) > MAX_REMEMBERED:  # those met last stay, as most of them come again
+                recent = set().union(*cut)
+                kept = recent.union(self.special) if len(recent) <= MAX_REMEMBERED else self.special
+                remembered = {piece: remembered[piece] for piece in kept}
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD."""

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from repolake.llm.byte_pairs import Vocabulary, decode, encode
+from repolake.llm import byte_pairs
+from repolake.llm.byte_pairs import ASCII_PIECES, PIECES, Vocabulary, decode, encode
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,24 @@ def test_ids_equal_the_librarys(vocabulary_file):
         assert ids == library_ids(tokenizer, text), text[:100]
 
 
+def test_ascii_texts_are_cut_as_all_others():
+    rnd = random.Random(7)
+    characters = [*map(chr, range(128)), *"  \n\n''", "'ll", "'re", "the", "12"]
+    for text in ("".join(rnd.choices(characters, k=rnd.randrange(40))) for _ in range(20_000)):
+        assert ASCII_PIECES.findall(text) == PIECES.findall(text)
+
+
+def test_recent_pieces_are_not_merged_again(vocabulary_file, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "MERGED_CHARACTERS", 20)
+    monkeypatch.setattr(byte_pairs, "MAX_REMEMBERED", 4)
+    vocabulary, merged = Vocabulary(vocabulary_file), []
+    merge = vocabulary.merge
+    monkeypatch.setattr(vocabulary, "merge", lambda pieces: merged.extend(pieces) or merge(pieces))
+    tokenizer, texts = Tokenizer.from_file(vocabulary_file), ["one two three four", "four three six", "one two", "a b c d e f g h i", "a b"]
+    assert list(vocabulary.encode(texts)) == [library_ids(tokenizer, text) for text in texts]
+    assert merged.count(" three") == 1 and merged.count("one") == 2
+
+
 def test_any_ids_decode_as_in_the_library(vocabulary_file):
     tokenizer, vocabulary, rnd = Tokenizer.from_file(vocabulary_file), Vocabulary(vocabulary_file), random.Random(6)
     for _ in range(2000):
